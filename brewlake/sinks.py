@@ -67,4 +67,10 @@ def replace_partitions(df: DataFrame, name: str, partition_by: list[str]) -> Non
         save_table(df, name, "errorifexists", partition_by)
         return
     target = spark.table(name).columns
-    df.select(*target).write.option("partitionOverwriteMode", "dynamic").insertInto(name, overwrite=True)
+    key = "spark.sql.sources.partitionOverwriteMode"
+    previous = spark.conf.get(key)
+    spark.conf.set(key, "dynamic")
+    try:
+        df.select(*target).write.insertInto(name, overwrite=True)
+    finally:
+        spark.conf.set(key, previous)
