@@ -150,3 +150,28 @@ def load_constrained(stored: DataFrame, signups: DataFrame, load_time: Column) -
         "batchId", "rows", "accepted", "first_id", "last_id", "broken"
     )
     return table, report
+
+
+def load_constrained_table(spark, table: str, signups: DataFrame, load_time: Column, truncate: bool = False) -> DataFrame:
+    """Load signup batches into the catalog table ``table`` under its rules.
+
+    Every batch is judged against the stored rows and earlier accepted
+    batches before anything is written; accepted rows are then added with
+    consecutive ids in one append (or, with ``truncate``, replace the rows while
+    the table keeps its definition). Returns the per-batch report; rejected
+    batches leave the table untouched.
+    """
+    from brewlake.sinks import truncate_and_load
+
+    stored = spark.table(table)
+    if truncate:
+        stored = stored.limit(0)
+    final, report = load_constrained(stored, signups, load_time)
+    report = report.checkpoint()
+    added = final.join(spark.table(table).select("id"), "id", "left_anti") if not truncate else final
+    added = added.select(*spark.table(table).columns).checkpoint()
+    if truncate:
+        truncate_and_load(added, table)
+    else:
+        added.write.insertInto(table)
+    return report
