@@ -97,14 +97,22 @@ def silver_days(events: DataFrame, profiles: DataFrame, first_day: dt.date, last
 
 def backfill_days(spark: SparkSession, events: DataFrame, profiles: DataFrame, table: str,
                   first_day: dt.date, last_day: dt.date) -> None:
-    """Recompute silver for the day range and replace exactly those day partitions."""
+    """Recompute silver for the day range and replace exactly those day partitions.
+
+    The recomputed rows are checkpointed, then written with dynamic partition
+    overwrite, which swaps each day present in them at commit; days of the
+    range that no longer have rows are dropped afterwards. Other days are
+    never touched, and re-running a range gives the same table.
+    """
     rows = silver_days(events, profiles, first_day, last_day)
     if not spark.catalog.tableExists(table):
         save_table(rows, table, "errorifexists", ["day"])
         return
-    days = [(first_day + dt.timedelta(days=i)).isoformat() for i in range((last_day - first_day).days + 1)]
-    drop_partitions(spark, table, "day", days)
-    rows.select(*spark.table(table).columns).write.insertInto(table)
+    rows = rows.checkpoint()
+    present = {r.day for r in rows.select("day").distinct().collect()}
+    span = [first_day + dt.timedelta(days=i) for i in range((last_day - first_day).days + 1)]
+    replace_partitions(rows, table, ["day"])
+    drop_partitions(spark, table, "day", [d.isoformat() for d in span if d not in present])
 
 
 def backfill_silver_days(spark: SparkSession, data_dir: str) -> DataFrame:

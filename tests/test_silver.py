@@ -3,6 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
+from brewlake.functions.skew import frequent_keys
 from brewlake.operators import enrich as E
 from brewlake.operators import events as V
 from brewlake.plans import silver as S
@@ -72,6 +73,8 @@ def test_salted_join_equals_plain_join(spark, sf01):
     events = S.bronze(spark, sf01)
     profiles = S.profiles(spark, sf01)
     plain = E.extract_customer_ratings(events, profiles)
-    salted = E.extract_customer_ratings(events, profiles, hot_keys=["C00000000007"])
+    hot = frequent_keys(events.where("eventType = 'CustomerRatingEventType'"), "customerId", 0.05, 0.5)
+    assert hot
+    salted = E.extract_customer_ratings(events, profiles, hot_keys=hot)
     assert salted.columns == plain.columns
     assert salted.exceptAll(plain).count() == 0 and plain.exceptAll(salted).count() == 0
