@@ -214,17 +214,30 @@ def silver_incremental_merge(spark: SparkSession, data_dir: str, increments: int
 
 # Upserts by key: the customer dimension and the relational snapshot.
 
-def upsert(spark: SparkSession, table: str, changes: DataFrame, key: str) -> None:
+KEY_BUCKET = "key_bucket"
+
+
+def key_bucket(key: str, buckets: int):
+    """A stable hash bucket of the key, used as the partition column of upserted tables."""
+    return F.pmod(F.xxhash64(F.col(key)), F.lit(buckets)).cast("int")
+
+
+def upsert(spark: SparkSession, table: str, changes: DataFrame, key: str, buckets: int = 64) -> None:
     """Replace rows of ``table`` whose key appears in ``changes`` and add the new keys.
 
-    The merged table is checkpointed before it overwrites the old one.
+    The table is partitioned by a hash bucket of the key, so only the buckets
+    holding changed keys are rewritten; their new content is checkpointed
+    before it replaces the old partitions, and a re-run gives the same table.
     """
+    staged = changes.withColumn(KEY_BUCKET, key_bucket(key, buckets))
     if not spark.catalog.tableExists(table):
-        save_table(changes, table, "errorifexists")
+        save_table(staged, table, "errorifexists", [KEY_BUCKET])
         return
     current = spark.table(table)
-    merged = current.join(changes.select(key), key, "left_anti").unionByName(changes.select(*current.columns))
-    save_table(merged.checkpoint(), table, "overwrite")
+    touched = staged.select(KEY_BUCKET).distinct()
+    kept = current.join(touched, KEY_BUCKET, "left_semi").join(staged.select(key), key, "left_anti")
+    merged = kept.select(*current.columns).unionByName(staged.select(*current.columns)).checkpoint()
+    replace_partitions(merged, table, [KEY_BUCKET])
 
 
 def latest_profiles(batch: DataFrame) -> DataFrame:
@@ -251,7 +264,7 @@ def customer_dimension_upsert(spark: SparkSession, data_dir: str, batches: int =
     part = F.pmod(F.xxhash64(*[F.col(c) for c in rows.columns]), F.lit(batches))
     for b in range(batches):
         upsert(spark, table, latest_profiles(rows.where(part == F.lit(b))), "customerId")
-    return spark.table(table)
+    return spark.table(table).drop(KEY_BUCKET)
 
 
 def change_time():
@@ -285,7 +298,7 @@ def incremental_crm_snapshot(spark: SparkSession, data_dir: str, runs: int = 2)
     source = read_table(spark, data_dir, "crm_customers")
     for _ in range(runs):
         refresh_snapshot(spark, source, f"{db}.crm_customers", f"{db}.crm_marks")
-    return spark.table(f"{db}.crm_customers")
+    return spark.table(f"{db}.crm_customers").drop(KEY_BUCKET)
 
 
 # Quarantine of malformed events.

@@ -178,3 +178,11 @@ def test_key_profile_counts(spark, sf01):
             c[2] += isinstance(v, str)
     got = {(r.feed, r.path): [r.lines, r.null_lines, r.text_lines] for r in P.json_feed_key_profile(spark, sf01).collect()}
     assert got == want
+
+
+def test_inferred_schemas(spark, sf01):
+    got = {r.feed: r for r in P.json_feed_inferred_schema(spark, sf01).collect()}
+    assert set(got) == {"customers", "customer_ratings"}
+    assert "customerId: STRING" in got["customers"].inferred_schema
+    assert "membership: OBJECT<" in got["customers"].inferred_schema
+    assert "eventType: STRING" in got["customer_ratings"].inferred_schema

@@ -131,7 +131,7 @@ def test_crm_snapshot_picks_up_changes(spark):
                                 (2, None, None, "C", "D", "c@x.test"),
                                 (3, t0 + dt.timedelta(days=2), None, "E", "F", "e@x.test")], schema)
     J.refresh_snapshot(spark, v2, f"{db}.t", f"{db}.m")
-    assert same(spark.table(f"{db}.t"), v2)
+    assert same(spark.table(f"{db}.t").drop(J.KEY_BUCKET), v2)
 
 
 def test_quarantine(spark, sf01):
