@@ -40,6 +40,22 @@ def range_boundaries(df: DataFrame, order_by: Sequence[str], ranges: int, seed:
     return sorted(picked)
 
 
+MAX_RANGES = 4096
+
+
+def range_of(key: Column, bounds: list[Column], lo: int = 0, hi: int | None = None) -> Column:
+    """Number of ``bounds`` (sorted) at or below ``key``, as a balanced comparison tree.
+
+    Each row is compared with about log2(len(bounds)) boundaries, however
+    many ranges there are.
+    """
+    hi = len(bounds) if hi is None else hi
+    if lo >= hi:
+        return F.lit(lo)
+    mid = (lo + hi) // 2
+    return F.when(key < bounds[mid], range_of(key, bounds, lo, mid)).otherwise(range_of(key, bounds, mid + 1, hi))
+
+
 def assign_ids(df: DataFrame, order_by: Sequence[str], start: int = 1, id_col: str = "id",
                rows_per_range: int = 2_000_000, ranges: int | None = None) -> DataFrame:
     """Add ``id_col`` = ``start`` + number of rows before the row in ``order_by`` order.
@@ -50,13 +66,12 @@ def assign_ids(df: DataFrame, order_by: Sequence[str], start: int = 1, id_col: s
     total = df.count()
     if ranges is None:
         ranges = max(1, math.ceil(total / rows_per_range))
+    ranges = min(ranges, MAX_RANGES)
     bounds = range_boundaries(df, order_by, ranges, total=total)
-    key = _key(order_by)
-    range_id = F.lit(0)
-    for b in bounds:
-        literal = F.struct(*[F.lit(v).cast(df.schema[c].dataType).alias(c) for c, v in zip(order_by, b)])
-        range_id = range_id + F.when(key >= literal, F.lit(1)).otherwise(F.lit(0))
-    tagged = df.withColumn("_range", range_id.cast("int"))
+    literals = [
+        F.struct(*[F.lit(v).cast(df.schema[c].dataType).alias(c) for c, v in zip(order_by, b)]) for b in bounds
+    ]
+    tagged = df.withColumn("_range", range_of(_key(order_by), literals).cast("int"))
     counts = tagged.groupBy("_range").agg(F.count(F.lit(1)).alias("_n"))
     # One row per range: the running total is over at most len(bounds) + 1 rows.
     offsets = counts.select(

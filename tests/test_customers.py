@@ -137,3 +137,10 @@ def test_ids_do_not_depend_on_partitioning(spark):
     assert sorted(a.collect()) == sorted(b.collect())
     stats = b.agg(F.min("id"), F.max("id"), F.count("*")).first()
     assert stats[0] == 10 and stats[1] - stats[0] + 1 == stats[2] == 5000
+
+
+def test_many_ranges_give_same_ids(spark):
+    df = spark.range(0, 20000).select((F.col("id") * 7919 % 20000).alias("k"), (F.col("id") % 3).alias("g"))
+    few = assign_ids(df, ["g", "k"], 1, ranges=1)
+    many = assign_ids(df.repartition(9), ["g", "k"], 1, ranges=300)
+    assert sorted(few.collect()) == sorted(many.collect())
