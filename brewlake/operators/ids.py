@@ -71,13 +71,17 @@ def assign_ids(df: DataFrame, order_by: Sequence[str], start: int = 1, id_col: s
     literals = [
         F.struct(*[F.lit(v).cast(df.schema[c].dataType).alias(c) for c, v in zip(order_by, b)]) for b in bounds
     ]
+    local = F.row_number().over(Window.partitionBy("_range").orderBy(*order_by))
+    if not literals:
+        # One range: at most ``rows_per_range`` rows, numbered in one window.
+        numbered = df.withColumn("_range", F.lit(0)).withColumn("_local", local)
+        return numbered.select((F.lit(start) + F.col("_local") - F.lit(1)).cast("bigint").alias(id_col), *df.columns)
     tagged = df.withColumn("_range", range_of(_key(order_by), literals).cast("int"))
     counts = tagged.groupBy("_range").agg(F.count(F.lit(1)).alias("_n"))
     # One row per range: the running total is over at most len(bounds) + 1 rows.
     offsets = counts.select(
         "_range", (F.sum("_n").over(Window.orderBy("_range")) - F.col("_n")).alias("_offset")
     )
-    local = F.row_number().over(Window.partitionBy("_range").orderBy(*order_by))
     numbered = tagged.withColumn("_local", local).join(F.broadcast(offsets), "_range")
     ident = (F.lit(start) + F.col("_offset") + F.col("_local") - F.lit(1)).cast("bigint")
     return numbered.select(ident.alias(id_col), *df.columns)

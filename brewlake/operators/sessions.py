@@ -3,9 +3,15 @@
 A session starts at a customer's first event and whenever the gap to the
 previous event exceeds the limit. A window partitioned by customer alone
 would put all of a dominant customer's events in one task, so events are
-windowed per (customer, time bucket) instead. The gap across a bucket edge
-and the session an earlier bucket carries in come from a per-bucket summary
-(one row per customer and bucket), which is small even for a hot customer.
+shuffled once by (customer, time bucket) and ordered only inside a bucket.
+
+Inside a bucket every event whose gap to the previous event of the bucket
+exceeds the limit starts a session; events before the bucket's first such
+start form the bucket's head. Events are then reduced to fragments, one per
+(customer, bucket, in-bucket start or head). Whether a head opens a new
+session or continues the previous bucket's last session is decided on the
+fragment table, which holds a handful of rows per customer and hour, with
+windows ordered by time per customer.
 """
 
 from __future__ import annotations
@@ -15,51 +21,45 @@ from pyspark.sql import functions as F
 
 
 def sessionize(events: DataFrame, gap_minutes: int = 30, bucket: str = "hour",
-               key: str = "customerId", time: str = "created") -> DataFrame:
+               key: str = "customerId", time: str = "created", distinct: bool = False) -> DataFrame:
     """One row per session: key, session_start, session_end, events, ratings.
 
-    ``events`` must already hold one row per event; a gap of exactly the
-    limit continues a session.
+    Each event counts once; with ``distinct`` repeated rows are collapsed
+    first. A gap of exactly the limit continues a session. Event rows are
+    shuffled once; de-duplication, the in-bucket window and the reduction to
+    fragments all reuse that partitioning.
     """
     gap = F.expr(f"INTERVAL {int(gap_minutes)} MINUTES")
-    ev = events.withColumn("_bucket", F.date_trunc(bucket, time))
-
-    # Per (customer, bucket): first and last event time.
-    buckets = ev.groupBy(key, "_bucket").agg(F.min(time).alias("_first"), F.max(time).alias("_last"))
-    by_customer = Window.partitionBy(key).orderBy("_bucket")
-    buckets = buckets.withColumn("_prev_last", F.lag("_last").over(by_customer))
+    ev = events.withColumn("_bucket", F.date_trunc(bucket, time)).repartition(key, "_bucket")
+    if distinct:
+        ev = ev.dropDuplicates()
 
-    # Gap to the previous event inside the bucket; the first event of a bucket
-    # looks at the last event of the customer's previous bucket.
     in_bucket = Window.partitionBy(key, "_bucket").orderBy(time)
-    marked = ev.join(buckets.select(key, "_bucket", "_prev_last"), [key, "_bucket"]).withColumn(
-        "_prev", F.coalesce(F.lag(time).over(in_bucket), F.col("_prev_last"))
-    ).withColumn("_starts", F.col("_prev").isNull() | (F.col(time) > F.col("_prev") + gap))
-
-    # Latest session start within the bucket so far; NULL before the bucket's
-    # first start, where the session carried in from earlier buckets applies.
-    running = Window.partitionBy(key, "_bucket").orderBy(time).rowsBetween(Window.unboundedPreceding, 0)
-    marked = marked.withColumn("_local_start", F.max(F.when(F.col("_starts"), F.col(time))).over(running))
-    starts = marked.groupBy(key, "_bucket").agg(F.max(F.when(F.col("_starts"), F.col(time))).alias("_bucket_start"))
-    carried = starts.withColumn(
-        "_carry",
-        F.max("_bucket_start").over(by_customer.rowsBetween(Window.unboundedPreceding, -1)),
-    ).select(key, "_bucket", "_carry")
-    assigned = marked.join(carried, [key, "_bucket"]).withColumn(
-        "session_start", F.coalesce("_local_start", "_carry")
+    so_far = in_bucket.rowsBetween(Window.unboundedPreceding, 0)
+    prev = F.lag(time).over(in_bucket)
+    marked = ev.withColumn("_opens", prev.isNotNull() & (F.col(time) > prev + gap))
+    marked = marked.withColumn("_local", F.max(F.when(F.col("_opens"), F.col(time))).over(so_far))
+    fragments = marked.groupBy(key, "_bucket", "_local").agg(
+        F.min(time).alias("_first"), F.max(time).alias("_last"),
+        F.count(F.lit(1)).alias("_events"), F.count("rating").alias("_ratings"),
     )
-    return assigned.groupBy(key, "session_start").agg(
-        F.max(time).alias("session_end"),
-        F.count(F.lit(1)).alias("events"),
-        F.count("rating").alias("ratings"),
+
+    # Per customer, in time order: does a fragment open a session, and which
+    # session does a continuing head belong to?
+    ordered = Window.partitionBy(key).orderBy("_bucket", "_first")
+    before = ordered.rowsBetween(Window.unboundedPreceding, -1)
+    prev_last = F.max("_last").over(before)
+    opens = F.col("_local").isNotNull() | prev_last.isNull() | (F.col("_first") > prev_last + gap)
+    flagged = fragments.withColumn("_own", F.when(opens, F.coalesce("_local", "_first")))
+    sessions = flagged.withColumn("session_start", F.coalesce("_own", F.max("_own").over(before)))
+    return sessions.groupBy(key, "session_start").agg(
+        F.max("_last").alias("session_end"),
+        F.sum("_events").alias("events"),
+        F.sum("_ratings").alias("ratings"),
     )
 
 
 def customer_sessions(bronze: DataFrame, gap_minutes: int = 30) -> DataFrame:
     """Sessions over distinct (customerId, eventId, created, rating) events with a customer."""
-    distinct_events = (
-        bronze.where(F.col("customerId").isNotNull())
-        .select("customerId", "eventId", "created", "rating")
-        .distinct()
-    )
-    return sessionize(distinct_events, gap_minutes)
+    events = bronze.where(F.col("customerId").isNotNull()).select("customerId", "eventId", "created", "rating")
+    return sessionize(events, gap_minutes, distinct=True)
