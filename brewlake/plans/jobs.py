@@ -354,3 +354,19 @@ WHERE e.eventType = 'CustomerRatingEventType'
 INCREMENTAL_CRM_SNAPSHOT_SQL = """
 SELECT id, created, updated, first_name, last_name, email FROM crm_customers
 """
+
+BRONZE_EVENT_QUARANTINE_SQL = """
+SELECT eventId, ingestedAt, created, eventType, list_filter([
+  CASE WHEN eventType IS NULL OR eventType NOT IN ('CustomerRatingEventType', 'RatingEvent', 'CustomerEvent', 'BasicEvent')
+       THEN 'tag_unknown' END,
+  CASE WHEN eventType IN ('CustomerEvent', 'CustomerRatingEventType') AND customerId IS NULL THEN 'customer_missing' END,
+  CASE WHEN eventType IN ('RatingEvent', 'CustomerRatingEventType') AND (rating IS NULL OR ratingType IS NULL)
+       THEN 'rating_missing' END,
+  CASE WHEN eventType IN ('RatingEvent', 'CustomerRatingEventType') AND rating NOT BETWEEN 1 AND 5 THEN 'rating_range' END,
+  CASE WHEN eventType IN ('RatingEvent', 'CustomerRatingEventType')
+            AND (ratingType IS NULL OR ratingType NOT IN ('rating.store', 'rating.item')) THEN 'rating_type_unknown' END,
+  CASE WHEN eventType IN ('RatingEvent', 'CustomerRatingEventType')
+            AND ((ratingType = 'rating.store' AND storeId IS NULL) OR (ratingType = 'rating.item' AND itemId IS NULL))
+       THEN 'target_missing' END], lambda x: x IS NOT NULL) AS reasons
+FROM bronze_events
+"""

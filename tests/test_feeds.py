@@ -186,3 +186,24 @@ def test_inferred_schemas(spark, sf01):
     assert "customerId: STRING" in got["customers"].inferred_schema
     assert "membership: OBJECT<" in got["customers"].inferred_schema
     assert "eventType: STRING" in got["customer_ratings"].inferred_schema
+
+
+@pytest.mark.parametrize("folder", ["sf01", "odd"])
+def test_roast_summary_brute_force(spark, request, folder):
+    data_dir = request.getfixturevalue(folder)
+    rows = P.products(spark, data_dir).collect()
+    groups = {}
+    for r in rows:
+        if r.name is None or not r.name.strip():
+            continue
+        groups.setdefault(r.name.strip(), []).append(r)
+    want = {}
+    for name, rs in groups.items():
+        good = [r.roast for r in rs if r.roast is not None and 1 <= r.roast <= 10]
+        want[name] = (len({r.fileName for r in rs}), len(rs),
+                      round(sum(good) / len(good), 9) if good else None,
+                      min(good) if good else None, max(good) if good else None, len(rs) - len(good))
+    got = {r.name: (r.files, r.rows, round(r.avg_roast, 9) if r.avg_roast is not None else None,
+                    r.min_roast, r.max_roast, r.invalid)
+           for r in P.roast_catalog_summary(spark, data_dir).collect()}
+    assert got == want

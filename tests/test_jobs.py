@@ -134,6 +134,12 @@ def test_crm_snapshot_picks_up_changes(spark):
     assert same(spark.table(f"{db}.t").drop(J.KEY_BUCKET), v2)
 
 
+@pytest.mark.parametrize("folder", ["sf01", "odd"])
+def test_quarantine_matches_sql(spark, request, folder):
+    d = request.getfixturevalue(folder)
+    assert_same_rows(J.bronze_event_quarantine(spark, d), J.BRONZE_EVENT_QUARANTINE_SQL, d)
+
+
 def test_quarantine(spark, sf01):
     out = J.bronze_event_quarantine(spark, sf01)
     events = S.bronze(spark, sf01)
@@ -144,3 +150,18 @@ def test_quarantine(spark, sf01):
     for r in out.where("eventType IS NULL OR eventType NOT IN %s" % (known,)).collect():
         assert r.reasons[0] == "tag_unknown"
     assert out.where("eventType = 'BasicEvent' AND size(reasons) > 0").count() == 0
+
+
+@pytest.mark.parametrize("folder", ["sf01", "odd"])
+def test_dedupe_keeps_first_arrival(spark, request, folder):
+    d = request.getfixturevalue(folder)
+    got = S.dedupe_bronze_events(spark, d)
+    rows = S.bronze(spark, d).collect()
+    first = {}
+    for r in rows:
+        if r.eventId not in first or r.ingestedAt < first[r.eventId]:
+            first[r.eventId] = r.ingestedAt
+    out = got.collect()
+    assert len(out) == len(first) == len({r.eventId for r in out})
+    assert {r.eventId: r.ingestedAt for r in out} == first
+    assert got.exceptAll(S.bronze(spark, d)).count() == 0
