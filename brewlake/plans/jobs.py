@@ -370,3 +370,53 @@ SELECT eventId, ingestedAt, created, eventType, list_filter([
        THEN 'target_missing' END], lambda x: x IS NOT NULL) AS reasons
 FROM bronze_events
 """
+
+
+# Silver to gold.
+
+def gold_tables(silver: DataFrame, stores: DataFrame) -> dict[str, tuple[DataFrame, list[str] | None]]:
+    """The gold tables derived from silver ratings, with their partition columns."""
+    from brewlake.operators import gold as G
+
+    return {
+        "store_rating_summary": (G.summarize_ratings(silver, "storeId"), None),
+        "item_rating_summary": (G.summarize_ratings(silver, "itemId"), None),
+        "customer_rating_summary": (G.customer_rating_summary(silver), None),
+        "daily_store_ratings": (G.daily_store_ratings(silver), ["day"]),
+        "weekly_store_rating_trend": (G.weekly_store_rating_trend(silver), None),
+        "store_rating_histogram": (G.store_rating_histogram(silver), None),
+        "state_city_rating_rollup": (G.state_city_rollup(silver, stores), None),
+        "join_cohort_activity": (G.join_cohort_activity(silver), None),
+    }
+
+
+def silver_to_gold(spark: SparkSession, silver_table: str, stores_table: str, database: str,
+                   mode: str = "overwrite") -> list[str]:
+    """Publish every gold table of ``database`` from the stored silver table.
+
+    Silver is read from its table, so each gold aggregate is a scan of the
+    columns it needs plus one hash aggregation; nothing is recomputed from
+    bronze. Returns the qualified names written.
+    """
+    silver = require_table(spark, silver_table)
+    stores = require_table(spark, stores_table)
+    written = []
+    log.info("silver_to_gold start: %s -> %s", silver_table, database)
+    for name, (df, partition_by) in gold_tables(silver, stores).items():
+        target = f"{database}.{name}"
+        save_table(df, target, mode, partition_by)
+        written.append(target)
+    log.info("silver_to_gold end: %d tables", len(written))
+    return written
+
+
+def gold_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Bronze to silver to gold in one run; one row per gold table with its row count."""
+    db = catalog_raw_tables(spark, data_dir, ("bronze_events", "customer_profiles", "stores"), "gold")
+    silver = bronze_to_silver(spark, f"{db}.bronze_events", f"{db}.customer_profiles", f"{db}.silver_ratings")
+    tables = silver_to_gold(spark, silver, f"{db}.stores", db)
+    counts = None
+    for t in tables:
+        one = spark.table(t).agg(F.count(F.lit(1)).alias("rows")).select(F.lit(t.split(".")[-1]).alias("table"), "rows")
+        counts = one if counts is None else counts.unionByName(one)
+    return counts

@@ -165,3 +165,21 @@ def test_dedupe_keeps_first_arrival(spark, request, folder):
     assert len(out) == len(first) == len({r.eventId for r in out})
     assert {r.eventId: r.ingestedAt for r in out} == first
     assert got.exceptAll(S.bronze(spark, d)).count() == 0
+
+
+def test_gold_refresh_publishes_all_tables(spark, sf01):
+    counts = {r.table: r.rows for r in J.gold_refresh(spark, sf01).collect()}
+    assert set(counts) == {"store_rating_summary", "item_rating_summary", "customer_rating_summary",
+                           "daily_store_ratings", "weekly_store_rating_trend", "store_rating_histogram",
+                           "state_city_rating_rollup", "join_cohort_activity"}
+    from brewlake.plans import gold as G
+    assert counts["store_rating_summary"] == G.store_rating_summary(spark, sf01).count()
+    assert counts["daily_store_ratings"] == G.daily_store_ratings(spark, sf01).count()
+
+
+def test_command_line_runs_bronze_to_silver(spark, raw_db):
+    from brewlake.__main__ import main
+
+    main(["bronze-to-silver", "--source", f"{raw_db}.bronze_events", "--customers", f"{raw_db}.customer_profiles",
+          "--destination", f"{raw_db}.cli_silver", "--mode", "Overwrite"])
+    assert spark.table(f"{raw_db}.cli_silver").count() > 0
