@@ -43,6 +43,10 @@ def range_boundaries(df: DataFrame, order_by: Sequence[str], ranges: int, seed:
 MAX_RANGES = 4096
 
 
+def _start(start: int | Column) -> Column:
+    return start if isinstance(start, Column) else F.lit(start)
+
+
 def range_of(key: Column, bounds: list[Column], lo: int = 0, hi: int | None = None) -> Column:
     """Number of ``bounds`` (sorted) at or below ``key``, as a balanced comparison tree.
 
@@ -56,10 +60,13 @@ def range_of(key: Column, bounds: list[Column], lo: int = 0, hi: int | None = No
     return F.when(key < bounds[mid], range_of(key, bounds, lo, mid)).otherwise(range_of(key, bounds, mid + 1, hi))
 
 
-def assign_ids(df: DataFrame, order_by: Sequence[str], start: int = 1, id_col: str = "id",
+def assign_ids(df: DataFrame, order_by: Sequence[str], start: int | Column = 1, id_col: str = "id",
                rows_per_range: int = 2_000_000, ranges: int | None = None) -> DataFrame:
     """Add ``id_col`` = ``start`` + number of rows before the row in ``order_by`` order.
 
+    ``start`` may be a column expression such as a scalar subquery, so a
+    starting point computed from another table needs no separate job.
+
     ``order_by`` must be a total order (unique keys, no NULLs) for the ids to be
     fixed; ties would be numbered in an arbitrary order.
     """
@@ -75,7 +82,7 @@ def assign_ids(df: DataFrame, order_by: Sequence[str], start: int = 1, id_col: s
     if not literals:
         # One range: at most ``rows_per_range`` rows, numbered in one window.
         numbered = df.withColumn("_range", F.lit(0)).withColumn("_local", local)
-        return numbered.select((F.lit(start) + F.col("_local") - F.lit(1)).cast("bigint").alias(id_col), *df.columns)
+        return numbered.select((_start(start) + F.col("_local") - F.lit(1)).cast("bigint").alias(id_col), *df.columns)
     tagged = df.withColumn("_range", range_of(_key(order_by), literals).cast("int"))
     counts = tagged.groupBy("_range").agg(F.count(F.lit(1)).alias("_n"))
     # One row per range: the running total is over at most len(bounds) + 1 rows.
@@ -83,5 +90,5 @@ def assign_ids(df: DataFrame, order_by: Sequence[str], start: int = 1, id_col: s
         "_range", (F.sum("_n").over(Window.orderBy("_range")) - F.col("_n")).alias("_offset")
     )
     numbered = tagged.withColumn("_local", local).join(F.broadcast(offsets), "_range")
-    ident = (F.lit(start) + F.col("_offset") + F.col("_local") - F.lit(1)).cast("bigint")
+    ident = (_start(start) + F.col("_offset") + F.col("_local") - F.lit(1)).cast("bigint")
     return numbered.select(ident.alias(id_col), *df.columns)

@@ -100,7 +100,7 @@ def batch_verdicts(stored: DataFrame, signups: DataFrame, max_rounds: int = 10_0
             "batchId",
             F.when((F.col("_status") == UNDECIDED) & F.coalesce("_earliest", F.lit(True)), F.lit(ACCEPTED))
             .otherwise(F.col("_status")).alias("_status"),
-        ).checkpoint()
+        )
         # Reject: undecided batches sharing a key with an earlier accepted batch.
         accepted_first = keys.join(status.where(F.col("_status") == ACCEPTED), "batchId").groupBy("_key").agg(
             F.min("batchId").alias("_acc")
@@ -139,8 +139,8 @@ def load_constrained(stored: DataFrame, signups: DataFrame, load_time: Column) -
     Verdicts carry first_id and last_id of accepted batches.
     """
     verdicts = batch_verdicts(stored, signups).checkpoint()
-    top = stored.agg(F.max("id").alias("m")).first()["m"]
-    start = (top or 0) + 1
+    # The next id, as a scalar subquery evaluated inside the id assignment.
+    start = stored.agg((F.coalesce(F.max("id"), F.lit(0)) + F.lit(1)).alias("next")).scalar()
     accepted_rows = signups.join(verdicts.where("accepted").select("batchId"), "batchId", "left_semi")
     with_ids = assign_ids(apply_signup_defaults(accepted_rows, load_time), ["batchId", "lineNo"], start)
     new_rows = with_ids.select(*CRM_COLUMNS)
