@@ -17,11 +17,13 @@ from pyspark.sql import functions as F
 
 from brewlake.catalog import drop_partitions, external_table, qualified_name, quote_ident, scratch_database
 from brewlake.operators import enrich as E
+from brewlake.operators import gold as G
 from brewlake.operators.events import CUSTOMER_RATING_TAG, filter_event_type
 from brewlake.operators.quality import event_quarantine_reasons
+from brewlake.plans.silver import bronze, profiles
 from brewlake.session import checkpoint_root
 from brewlake.sinks import normalize_mode, replace_partitions, save_table
-from brewlake.sources.tables import require_table, scan_table
+from brewlake.sources.tables import read_table, require_table, scan_table
 
 log = logging.getLogger("brewlake.jobs")
 
@@ -117,8 +119,6 @@ def backfill_days(spark: SparkSession, events: DataFrame, profiles: DataFrame, t
 
 def backfill_silver_days(spark: SparkSession, data_dir: str) -> DataFrame:
     """The day-partitioned silver table after backfilling the whole event span."""
-    from brewlake.plans.silver import bronze, profiles
-
     events, dims = bronze(spark, data_dir), profiles(spark, data_dir)
     span = filter_event_type(events, CUSTOMER_RATING_TAG).agg(F.min("created"), F.max("created")).first()
     table = f"{scratch_database(spark, 'backfill')}.silver_by_day"
@@ -198,8 +198,6 @@ def merge_increments(spark: SparkSession, events: DataFrame, profiles: DataFrame
 
 def silver_incremental_merge(spark: SparkSession, data_dir: str, increments: int = 4) -> DataFrame:
     """Silver after merging bronze in equal-time ``ingestedAt`` increments."""
-    from brewlake.plans.silver import bronze, profiles
-
     checkpoint_root(spark)
     events, dims = bronze(spark, data_dir), profiles(spark, data_dir)
     lo, hi = events.agg(F.min("ingestedAt"), F.max("ingestedAt")).first()
@@ -256,8 +254,6 @@ def latest_profiles(batch: DataFrame) -> DataFrame:
 
 def customer_dimension_upsert(spark: SparkSession, data_dir: str, batches: int = 2) -> DataFrame:
     """The current customer dimension after upserting the profiles in ``batches`` deliveries."""
-    from brewlake.plans.silver import profiles
-
     checkpoint_root(spark)
     rows = profiles(spark, data_dir)
     table = f"{scratch_database(spark, 'dimension')}.customers"
@@ -291,8 +287,6 @@ def refresh_snapshot(spark: SparkSession, source: DataFrame, table: str, marks_t
 
 def incremental_crm_snapshot(spark: SparkSession, data_dir: str, runs: int = 2) -> DataFrame:
     """The warehouse copy of the relational customers after a full and then incremental runs."""
-    from brewlake.sources.tables import read_table
-
     checkpoint_root(spark)
     db = scratch_database(spark, "crm")
     source = read_table(spark, data_dir, "crm_customers")
@@ -323,8 +317,6 @@ def quarantine_events(spark: SparkSession, events: DataFrame, validated: str, qu
 
 def bronze_event_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every bronze event with the schema rules it breaks; clean and quarantined rows are stored apart."""
-    from brewlake.plans.silver import bronze
-
     db = scratch_database(spark, "quarantine")
     quarantine_events(spark, bronze(spark, data_dir), f"{db}.events_validated", f"{db}.events_quarantine")
     clean = spark.table(f"{db}.events_validated").withColumn("reasons", F.array().cast("array<string>"))
@@ -376,8 +368,6 @@ FROM bronze_events
 
 def gold_tables(silver: DataFrame, stores: DataFrame) -> dict[str, tuple[DataFrame, list[str] | None]]:
     """The gold tables derived from silver ratings, with their partition columns."""
-    from brewlake.operators import gold as G
-
     return {
         "store_rating_summary": (G.summarize_ratings(silver, "storeId"), None),
         "item_rating_summary": (G.summarize_ratings(silver, "itemId"), None),
