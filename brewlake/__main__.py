@@ -28,6 +28,8 @@ def main(argv: list[str] | None = None) -> None:
     b2s.add_argument("--customers", required=True)
     b2s.add_argument("--destination", required=True)
     b2s.add_argument("--mode", default="errorifexists")
+    b2s.add_argument("--hot-key-share", type=float, default=None,
+                     help="salt customer ids holding at least this share of rating events")
     s2g = sub.add_parser("silver-to-gold", help="publish the gold tables from the silver table")
     s2g.add_argument("--silver", required=True)
     s2g.add_argument("--stores", required=True)
@@ -43,7 +45,7 @@ def main(argv: list[str] | None = None) -> None:
     logging.basicConfig(level=logging.INFO, format="%(asctime)s %(name)s %(levelname)s %(message)s")
     spark = SparkSession.builder.getOrCreate()
     if args.command == "bronze-to-silver":
-        jobs.bronze_to_silver(spark, args.source, args.customers, args.destination, args.mode)
+        jobs.bronze_to_silver(spark, args.source, args.customers, args.destination, args.mode, args.hot_key_share)
     elif args.command == "silver-to-gold":
         jobs.silver_to_gold(spark, args.silver, args.stores, args.database)
     else:

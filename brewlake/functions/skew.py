@@ -15,11 +15,14 @@ from pyspark.sql import functions as F
 
 
 def frequent_keys(df: DataFrame, key: str, min_share: float = 0.01,
-                  sample_fraction: float = 0.01, seed: int = 11) -> list:
+                  sample_fraction: float = 0.01, seed: int = 11, min_count: int = 10) -> list:
     """Keys that hold at least ``min_share`` of the rows, judged on a sample.
 
     At most ``1 / min_share`` keys can reach that share, so the list brought
-    back to the driver has a proven size bound. Keys are compared exactly.
+    back to the driver has a proven size bound. A key must also appear
+    ``min_count`` times in the sample, so a tiny sample flags nothing by
+    chance. Keys are compared exactly; a key wrongly flagged only costs a
+    few copied dimension rows, never a wrong result.
     """
     sampled = df.select(key).where(F.col(key).isNotNull()).sample(fraction=sample_fraction, seed=seed)
     counts = sampled.groupBy(key).count()
@@ -27,7 +30,7 @@ def frequent_keys(df: DataFrame, key: str, min_share: float = 0.01,
     if total == 0:
         return []
     limit = int(math.ceil(1.0 / min_share))
-    rows = (counts.where(F.col("count") >= F.lit(min_share * total))
+    rows = (counts.where((F.col("count") >= F.lit(min_share * total)) & (F.col("count") >= F.lit(min_count)))
             .orderBy(F.col("count").desc()).limit(limit).collect())
     return [r[key] for r in rows]
 

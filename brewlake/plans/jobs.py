@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from brewlake.catalog import drop_partitions, external_table, qualified_name, quote_ident, scratch_database
+from brewlake.functions.skew import frequent_keys
 from brewlake.operators import enrich as E
 from brewlake.operators import gold as G
 from brewlake.operators.events import CUSTOMER_RATING_TAG, filter_event_type
@@ -33,7 +34,7 @@ def _settings_error(source: str, destination: str, why: str) -> RuntimeError:
 
 
 def bronze_to_silver(spark: SparkSession, source: str, customers: str, destination: str,
-                     mode: str = "errorifexists") -> str:
+                     mode: str = "errorifexists", hot_key_share: float | None = None) -> str:
     """Read the bronze table by name, run the flagship extraction and save the silver table.
 
     Settings are checked before any read: both names non-empty, naming
@@ -42,6 +43,10 @@ def bronze_to_silver(spark: SparkSession, source: str, customers: str, destinati
     ``Missing Table: <name>``. With mode overwrite the new rows are written
     beside the old table and swapped in only when complete, so a failed run
     leaves the destination as it was.
+
+    With ``hot_key_share``, customer ids holding at least that share of the
+    tagged events (judged on a sample; at most 1/share of them) are salted
+    across tasks in the join, whatever join strategy the planner picks.
     """
     if not source or not source.strip() or not destination or not destination.strip():
         raise _settings_error(source, destination, "names must not be empty")
@@ -55,7 +60,12 @@ def bronze_to_silver(spark: SparkSession, source: str, customers: str, destinati
         raise _settings_error(source, destination, "source table does not exist")
     dimension = require_table(spark, customers)
     log.info("bronze_to_silver start: %s -> %s (mode %s)", source, destination, m)
-    silver = E.extract_customer_ratings(scan_table(spark, source), dimension)
+    events = scan_table(spark, source)
+    hot = None
+    if hot_key_share:
+        hot = frequent_keys(filter_event_type(events, CUSTOMER_RATING_TAG), "customerId", hot_key_share)
+        log.info("bronze_to_silver: %d hot customer ids salted", len(hot))
+    silver = E.extract_customer_ratings(events, dimension, hot_keys=hot)
     exists = spark.catalog.tableExists(destination)
     if m == "overwrite" and exists:
         staging = f"{destination}__staging_{uuid.uuid4().hex[:8]}"

@@ -183,3 +183,13 @@ def test_command_line_runs_bronze_to_silver(spark, raw_db):
     main(["bronze-to-silver", "--source", f"{raw_db}.bronze_events", "--customers", f"{raw_db}.customer_profiles",
           "--destination", f"{raw_db}.cli_silver", "--mode", "Overwrite"])
     assert spark.table(f"{raw_db}.cli_silver").count() > 0
+
+
+def test_salted_run_equals_plain_run(spark, raw_db):
+    src, cust = f"{raw_db}.bronze_events", f"{raw_db}.customer_profiles"
+    J.bronze_to_silver(spark, src, cust, f"{raw_db}.plain")
+    events = spark.table(src).where("eventType = 'CustomerRatingEventType'")
+    from brewlake.functions.skew import frequent_keys
+    assert frequent_keys(events, "customerId", 0.02, sample_fraction=0.5)
+    J.bronze_to_silver(spark, src, cust, f"{raw_db}.salted", hot_key_share=0.02)
+    assert same(spark.table(f"{raw_db}.plain"), spark.table(f"{raw_db}.salted"))
