@@ -310,19 +310,25 @@ def incremental_crm_snapshot(spark: SparkSession, data_dir: str, runs: int = 2)
 QUARANTINE_COLUMNS = ("eventId", "ingestedAt", "created", "eventType", "reasons")
 
 
-def quarantine_events(spark: SparkSession, events: DataFrame, validated: str, quarantined: str,
-                      mode: str = "errorifexists") -> None:
+def quarantine_events(spark: SparkSession, events: DataFrame, validated: str, quarantined: str) -> None:
     """Write clean events to ``validated`` and events with reasons to ``quarantined``.
 
-    The checked rows are persisted once so the source is read a single time
-    for both tables; lost cached blocks are recomputed from the source.
+    The source is read once: the checked rows are written in one pass into a
+    folder split by outcome (``clean=true`` / ``clean=false``), and the two
+    tables are catalogued over those two halves, so no row is cached or
+    written twice. Both tables must be absent.
     """
-    checked = event_quarantine_reasons(events).persist()
-    try:
-        save_table(checked.where(F.size("reasons") == 0).drop("reasons"), validated, mode)
-        save_table(checked.where(F.size("reasons") > 0), quarantined, mode)
-    finally:
-        checked.unpersist()
+    for name in (validated, quarantined):
+        if spark.catalog.tableExists(name):
+            raise RuntimeError(f"table already exists: {name}")
+    database = validated.split(".")[0] if "." in validated else spark.catalog.currentDatabase()
+    folder = f"{spark.catalog.getDatabase(database).locationUri.rstrip('/')}/checked_{uuid.uuid4().hex[:12]}"
+    checked = event_quarantine_reasons(events).withColumn("clean", F.size("reasons") == 0)
+    checked.write.partitionBy("clean").parquet(folder)
+    clean_schema = events.schema
+    held_schema = checked.drop("clean").schema
+    spark.catalog.createTable(validated, path=f"{folder}/clean=true", source="parquet", schema=clean_schema)
+    spark.catalog.createTable(quarantined, path=f"{folder}/clean=false", source="parquet", schema=held_schema)
 
 
 def bronze_event_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
