@@ -199,3 +199,19 @@ def late_event_audit(events: DataFrame, limit_seconds: int = 3600) -> DataFrame:
         )
         .select("day", "events", "late", "early", floor_div(F.col("_max"), MICROS_PER_SECOND).alias("max_delay_seconds"))
     )
+
+
+def store_item_ratings(silver: DataFrame, items: DataFrame) -> DataFrame:
+    """Per store and menu item: rows, rated rows and mean, with the item's name and price.
+
+    The menu is joined after aggregation, so it meets one row per pair.
+    """
+    pairs = (
+        silver.where(F.col("storeId").isNotNull() & F.col("itemId").isNotNull())
+        .groupBy("storeId", "itemId")
+        .agg(F.count(F.lit(1)).alias("rows"), F.count("rating").alias("ratings"), F.avg("rating").alias("avg_rating"))
+    )
+    menu = items.select("itemId", F.col("name").alias("item_name"), "price")
+    return pairs.join(menu, "itemId", "left").select(
+        "storeId", "itemId", "item_name", "price", "rows", "ratings", "avg_rating"
+    )

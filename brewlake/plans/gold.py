@@ -246,3 +246,16 @@ SELECT CAST(created AS DATE) AS day, count(*) AS events,
        CAST(floor(max(date_diff('microsecond', created, ingestedAt)) / 1000000.0) AS BIGINT) AS max_delay_seconds
 FROM bronze_events GROUP BY 1
 """
+
+
+def store_item_rating_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per store and menu item, rating count and mean with the item's details, for menu decisions."""
+    return G.store_item_ratings(silver_ratings(spark, data_dir), read_table(spark, data_dir, "menu_items"))
+
+
+STORE_ITEM_RATING_MATRIX_SQL = SILVER_CTE + """
+, pairs AS (SELECT storeId, itemId, count(*) AS rows, count(rating) AS ratings, avg(rating) AS avg_rating
+            FROM silver WHERE storeId IS NOT NULL AND itemId IS NOT NULL GROUP BY storeId, itemId)
+SELECT p.storeId, p.itemId, m.name AS item_name, m.price, p.rows, p.ratings, p.avg_rating
+FROM pairs p LEFT JOIN menu_items m ON p.itemId = m.itemId
+"""
