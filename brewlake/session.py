@@ -36,10 +36,10 @@ def checkpoint_root(spark: SparkSession) -> str:
     progress there. It must be storage every executor can reach, so it is
     read from ``spark.checkpoint.dir`` and never invented here.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None)
-    if not root:
-        root = spark.sparkContext.getCheckpointDir()
+    current = spark.sparkContext.getCheckpointDir()
+    root = spark.conf.get("spark.checkpoint.dir", None) or current
     if not root:
         raise RuntimeError("spark.checkpoint.dir is not set for this session")
-    spark.sparkContext.setCheckpointDir(root)
+    if not current:
+        spark.sparkContext.setCheckpointDir(root)
     return root.rstrip("/")
