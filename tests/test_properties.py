@@ -1,4 +1,4 @@
-"""Property tests: sessionization and consecutive ids against plain Python references."""
+"""Property tests: sessionization and consecutive ids against plain Python versions."""
 
 import datetime as dt
 
