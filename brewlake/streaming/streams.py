@@ -69,13 +69,14 @@ def bronze_to_silver_stream(spark: SparkSession, landing: str, customers: DataFr
 
 def customer_rating_counts_stream(spark: SparkSession, landing: str, table: str, checkpoint: str,
                                   available_now: bool = True, files_per_batch: int | None = None) -> StreamingQuery:
-    """Keep a table of running rating counts and means per customer.
-
-    The aggregation state lives in the checkpoint; each micro-batch emits the
-    customers it changed (update mode) and replaces their rows in the table,
-    bucketed by a hash of the customer id so only touched buckets are
-    rewritten. The emitted values are totals, so a redone batch writes the
-    same rows again.
+    """Keep running rating counts and means per customer as rating events arrive.
+
+    The aggregation state lives in the checkpoint. Each micro-batch emits the
+    customers it changed (update mode) with their new totals and appends them
+    to ``table`` in a partition of its own, keyed by the batch id; a batch
+    redone after a restart replaces that partition. Work per batch is
+    proportional to the customers it changed, never to the whole table;
+    ``current_rating_counts`` reads the latest totals per customer.
     """
     events = read_landing(spark, landing, EVENT_SCHEMA, files_per_batch)
     counted = filter_event_type(events, CUSTOMER_RATING_TAG).where(F.col("customerId").isNotNull())
@@ -86,26 +87,30 @@ def customer_rating_counts_stream(spark: SparkSession, landing: str, table: str,
         F.max("created").alias("last_created"),
     )
 
-    def upsert_batch(batch: DataFrame, batch_id: int) -> None:
-        session = batch.sparkSession
-        fresh = batch.select(
+    def write_batch(batch: DataFrame, batch_id: int) -> None:
+        rows = batch.select(
             "customerId", "events", "ratings",
             F.try_divide(F.col("rating_sum"), F.col("ratings")).alias("avg_rating"), "last_created",
-            F.pmod(F.xxhash64("customerId"), F.lit(64)).cast("int").alias("bucket"),
+            F.lit(batch_id).cast("bigint").alias("batch"),
         )
-        if not session.catalog.tableExists(table):
-            fresh.write.partitionBy("bucket").saveAsTable(table)
-            return
-        current = session.table(table)
-        touched = fresh.select("bucket").distinct()
-        kept = current.join(touched, "bucket", "left_semi").join(fresh.select("customerId"), "customerId", "left_anti")
-        merged = kept.select(*current.columns).unionByName(fresh.select(*current.columns)).checkpoint()
-        replace_partitions(merged, table, ["bucket"])
+        if batch.sparkSession.catalog.tableExists(table):
+            replace_partitions(rows, table, ["batch"])
+        else:
+            rows.write.partitionBy("batch").saveAsTable(table)
 
-    writer = totals.writeStream.outputMode("update").option("checkpointLocation", checkpoint).foreachBatch(upsert_batch)
+    writer = totals.writeStream.outputMode("update").option("checkpointLocation", checkpoint).foreachBatch(write_batch)
     return _start(writer, available_now)
 
 
+def current_rating_counts(spark: SparkSession, table: str) -> DataFrame:
+    """The latest totals per customer from the counts changelog (one partial aggregation)."""
+    cols = ["events", "ratings", "avg_rating", "last_created"]
+    latest = spark.table(table).groupBy("customerId").agg(
+        F.max_by(F.struct(*cols), F.col("batch")).alias("_r")
+    )
+    return latest.select("customerId", *[F.col(f"_r.{c}").alias(c) for c in cols])
+
+
 def store_rating_windows_stream(spark: SparkSession, landing: str, out_path: str, checkpoint: str,
                                 lateness_hours: int = 2, clock_skew_hours: int = 1,
                                 available_now: bool = True, files_per_batch: int | None = None,
