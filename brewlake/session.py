@@ -43,3 +43,27 @@ def checkpoint_root(spark: SparkSession) -> str:
     if not current:
         spark.sparkContext.setCheckpointDir(root)
     return root.rstrip("/")
+
+
+def cluster_settings(input_bytes: int, executor_cores: int = 4, target_partition_bytes: int = 256 << 20) -> dict[str, str]:
+    """Suggested session settings for a job reading about ``input_bytes``.
+
+    The shuffle starts wide enough that every partition stays near
+    ``target_partition_bytes`` even before compression savings, and adaptive
+    execution coalesces small ones and splits skewed join partitions at run
+    time. Broadcasts stay size-checked by the planner's statistics. Apply the
+    result to a session builder; nothing here changes a running session.
+    """
+    partitions = max(executor_cores, -(-input_bytes // target_partition_bytes))
+    return {
+        "spark.sql.adaptive.enabled": "true",
+        "spark.sql.adaptive.coalescePartitions.enabled": "true",
+        "spark.sql.shuffle.partitions": str(partitions),
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(target_partition_bytes),
+        "spark.sql.files.maxPartitionBytes": str(target_partition_bytes),
+        "spark.sql.adaptive.skewJoin.enabled": "true",
+        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "3",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": str(2 * target_partition_bytes),
+        "spark.sql.autoBroadcastJoinThreshold": str(64 << 20),
+        "spark.sql.session.timeZone": "UTC",
+    }

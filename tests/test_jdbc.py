@@ -24,3 +24,13 @@ def test_crm_rows_order_and_types(spark):
     out = crm_rows(df)
     assert tuple(out.columns) == CRM_COLUMNS
     assert dict(out.dtypes)["id"] == "bigint"
+
+
+def test_cluster_settings_scale_with_input():
+    from brewlake.session import cluster_settings
+
+    small = cluster_settings(10 << 30)
+    large = cluster_settings(100 * 10**12)
+    assert int(small["spark.sql.shuffle.partitions"]) == 40
+    assert int(large["spark.sql.shuffle.partitions"]) > 300_000
+    assert large["spark.sql.adaptive.skewJoin.enabled"] == "true"
