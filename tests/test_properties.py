@@ -4,7 +4,6 @@ import datetime as dt
 
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
-from pyspark.sql import functions as F
 
 from brewlake.operators.ids import assign_ids
 from brewlake.operators.sessions import sessionize
