@@ -6,8 +6,10 @@ accents, another email of the same batch or of the table so far. Batches are
 taken in ascending id and a batch breaking any rule is rejected whole, so
 whether a batch is accepted can depend on earlier accepted batches.
 
-That dependency is resolved in rounds over (batch, email key) pairs rather
-than batch by batch. In each round, among batches not yet rejected, every
+Valid batches that share no email key with another valid batch are
+accepted at once. The rest depend on each other, and that dependency is
+resolved in rounds over their (batch, email key) pairs rather than batch by
+batch. In each round, among batches not yet rejected, every
 email key names the earliest batch holding it. A batch that is the earliest
 holder of all its keys is accepted (no earlier live batch shares an email);
 a batch sharing a key with an earlier accepted batch is rejected. The
@@ -83,14 +85,24 @@ def batch_verdicts(stored: DataFrame, signups: DataFrame, max_rounds: int = 10_0
     """Per batch: rows, accepted, and the sorted rules broken (ids are added by the caller)."""
     per_batch, pairs = _batch_facts(stored, signups)
     locally_bad = (F.size("_local_rules") > 0) | F.coalesce(F.col("_dup_local"), F.lit(False))
-    status = per_batch.select(
-        "batchId", F.when(locally_bad, F.lit(REJECTED)).otherwise(F.lit(UNDECIDED)).alias("_status")
-    ).checkpoint()
     keys = pairs.select("batchId", "_key").checkpoint()
+    candidates = per_batch.where(~locally_bad).select("batchId")
+    held = keys.join(candidates, "batchId", "left_semi")
+    # Only batches sharing an email key with another valid batch depend on
+    # each other; every other valid batch is accepted at once.
+    shared = held.groupBy("_key").agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") > 1).select("_key")
+    contested = held.join(shared, "_key", "left_semi").select("batchId").distinct().withColumn("_contested", F.lit(True))
+    status = per_batch.join(contested, "batchId", "left").select(
+        "batchId",
+        F.when(locally_bad, F.lit(REJECTED))
+        .when(F.coalesce("_contested", F.lit(False)), F.lit(UNDECIDED))
+        .otherwise(F.lit(ACCEPTED)).alias("_status"),
+    ).checkpoint()
+    rival_keys = held.join(contested, "batchId", "left_semi").checkpoint()
     for _ in range(max_rounds):
         if status.where(F.col("_status") == UNDECIDED).limit(1).count() == 0:
             break
-        live = keys.join(status.where(F.col("_status") != REJECTED), "batchId")
+        live = rival_keys.join(status.where(F.col("_status") != REJECTED), "batchId")
         first = live.groupBy("_key").agg(F.min("batchId").alias("_first"))
         # Accept: undecided batches that are the earliest live holder of every key.
         own = live.join(first, "_key").groupBy("batchId").agg(
@@ -102,10 +114,10 @@ def batch_verdicts(stored: DataFrame, signups: DataFrame, max_rounds: int = 10_0
             .otherwise(F.col("_status")).alias("_status"),
         )
         # Reject: undecided batches sharing a key with an earlier accepted batch.
-        accepted_first = keys.join(status.where(F.col("_status") == ACCEPTED), "batchId").groupBy("_key").agg(
+        accepted_first = rival_keys.join(status.where(F.col("_status") == ACCEPTED), "batchId").groupBy("_key").agg(
             F.min("batchId").alias("_acc")
         )
-        clash = keys.join(accepted_first, "_key").groupBy("batchId").agg(
+        clash = rival_keys.join(accepted_first, "_key").groupBy("batchId").agg(
             F.bool_or(F.col("_acc") < F.col("batchId")).alias("_clash")
         )
         status = status.join(clash, "batchId", "left").select(

@@ -47,3 +47,37 @@ def test_ids_are_rank_in_order(spark, keys, ranges, parts):
     df = spark.createDataFrame(keys, "a int, b int").repartition(parts)
     got = {(r.a, r.b): r.id for r in assign_ids(df, ["a", "b"], 5, ranges=ranges).collect()}
     assert got == {k: 5 + i for i, k in enumerate(sorted(keys))}
+
+
+# Made-up emails: a tiny pool with case and accent variants forces chains of conflicts.
+EMAILS = ["ana@x.test", "ANA@x.test", "aña@x.test", "bo@x.test", "cy@x.test", "Cy@X.test", "dee@x.test", None]
+
+
+@settings(max_examples=12, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(st.lists(st.tuples(st.integers(1, 6), st.sampled_from(EMAILS), st.booleans()), min_size=1, max_size=18),
+       st.lists(st.sampled_from(EMAILS[:-1]), max_size=2))
+def test_constrained_load_matches_sequential_loader(spark, rows, stored_emails):
+    from brewlake.operators.signups import load_constrained
+    from pyspark.sql import functions as F
+    from tests.test_customers import brute_load
+
+    t0 = dt.datetime(2024, 1, 1)
+    stored = [{"id": 10 + i, "created": t0, "updated": t0, "first_name": "S", "last_name": "T", "email": e}
+              for i, e in enumerate(stored_emails)]
+    line = {}
+    signups = []
+    for batch, email, long_name in rows:
+        line[batch] = line.get(batch, 0) + 1
+        signups.append({"batchId": batch, "lineNo": line[batch], "first_name": "x" * (101 if long_name and line[batch] == 3 else 3),
+                        "last_name": "L", "email": email, "created": None})
+    load = dt.datetime(2024, 6, 1)
+    want_table, want_verdicts = brute_load(stored, signups, load)
+    crm = "id bigint, created timestamp_ntz, updated timestamp_ntz, first_name string, last_name string, email string"
+    sig = "batchId bigint, lineNo int, first_name string, last_name string, email string, created timestamp_ntz"
+    stored_df = spark.createDataFrame([tuple(r.values()) for r in stored], crm)
+    signup_df = spark.createDataFrame([tuple(r.values()) for r in signups], sig)
+    table, report = load_constrained(stored_df, signup_df, F.lit(load).cast("timestamp_ntz"))
+    got = {r.batchId: (r.rows, r.accepted, r.first_id, r.last_id, tuple(r.broken)) for r in report.collect()}
+    assert got == want_verdicts
+    cols = ("id", "created", "updated", "first_name", "last_name", "email")
+    assert sorted(tuple(r) for r in table.collect()) == sorted(tuple(r[c] for c in cols) for r in want_table)
