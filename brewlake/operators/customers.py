@@ -87,17 +87,22 @@ def identity_clusters(profiles: DataFrame, checkpoint_every: int = 1, max_rounds
     the smallest label among its ids, then every id the smallest label among
     its emails; labels start as the ids themselves and only decrease, so the
     loop ends when a round changes nothing, with each id labelled by the
-    smallest id of its component. No pairs of ids are ever formed, and the
-    label table is checkpointed to the shared checkpoint folder so the lineage
-    stays short.
+    smallest id of its component. Only ids holding an email key shared with
+    another id take part in the rounds; the rest are clusters of one. No
+    pairs of ids are ever formed, and the label table is checkpointed to the
+    shared checkpoint folder so the lineage stays short.
     """
     ids = profiles.select("customerId").where(F.col("customerId").isNotNull()).distinct()
-    links = (
+    all_links = (
         profiles.where(F.col("customerId").isNotNull() & F.col("email").isNotNull())
         .select("customerId", email_key("email").alias("_key"))
         .distinct()
-    ).checkpoint()
-    labels = ids.select("customerId", F.col("customerId").alias("label")).checkpoint()
+    )
+    # Only email keys held by two or more ids link anything; ids without
+    # such a key are clusters of their own and skip the rounds.
+    shared = all_links.groupBy("_key").agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") > 1).select("_key")
+    links = all_links.join(shared, "_key", "left_semi").checkpoint()
+    labels = links.select("customerId").distinct().select("customerId", F.col("customerId").alias("label")).checkpoint()
     for i in range(max_rounds):
         per_email = links.join(labels, "customerId").groupBy("_key").agg(F.min("label").alias("_elabel"))
         proposed = links.join(per_email, "_key").groupBy("customerId").agg(F.min("_elabel").alias("_new"))
@@ -110,8 +115,11 @@ def identity_clusters(profiles: DataFrame, checkpoint_every: int = 1, max_rounds
         labels = updated.select("customerId", "label")
         if changed == 0:
             break
-    sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("size"))
-    return labels.join(sizes, "label").select("customerId", F.col("label").alias("cluster_id"), "size")
+    everyone = ids.join(labels, "customerId", "left").select(
+        "customerId", F.coalesce("label", F.col("customerId")).alias("label")
+    )
+    sizes = everyone.groupBy("label").agg(F.count(F.lit(1)).alias("size"))
+    return everyone.join(sizes, "label").select("customerId", F.col("label").alias("cluster_id"), "size")
 
 
 def crm_as_customer_dimension(crm: DataFrame) -> DataFrame:

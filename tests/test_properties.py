@@ -81,3 +81,14 @@ def test_constrained_load_matches_sequential_loader(spark, rows, stored_emails):
     assert got == want_verdicts
     cols = ("id", "created", "updated", "first_name", "last_name", "email")
     assert sorted(tuple(r) for r in table.collect()) == sorted(tuple(r[c] for c in cols) for r in want_table)
+
+
+@settings(max_examples=10, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(st.lists(st.tuples(st.sampled_from([f"C{i}" for i in range(9)]), st.sampled_from(EMAILS)), min_size=1, max_size=25))
+def test_identity_clusters_match_union_find(spark, rows):
+    from brewlake.operators.customers import identity_clusters
+    from tests.test_customers import brute_clusters
+
+    df = spark.createDataFrame(rows, "customerId string, email string")
+    got = {r.customerId: (r.cluster_id, r.size) for r in identity_clusters(df).collect()}
+    assert got == brute_clusters(rows)
