@@ -215,3 +215,31 @@ def store_item_ratings(silver: DataFrame, items: DataFrame) -> DataFrame:
     return pairs.join(menu, "itemId", "left").select(
         "storeId", "itemId", "item_name", "price", "rows", "ratings", "avg_rating"
     )
+
+
+def store_rating_alerts(silver: DataFrame, trailing_days: int = 28, min_drop: float = 1.0,
+                        min_day_ratings: int = 5, min_trailing_ratings: int = 20) -> DataFrame:
+    """Store-days whose mean rating is at least ``min_drop`` below the store's trailing mean.
+
+    The trailing mean covers the ``trailing_days`` days before the day, weighted
+    by ratings (sum over count). Windows run over the per-store daily totals,
+    a few rows per store and day, never over raw rows.
+    """
+    daily = (
+        silver.where(F.col("storeId").isNotNull() & F.col("rating").isNotNull())
+        .groupBy("storeId", F.to_date("created").alias("day"))
+        .agg(F.count(F.lit(1)).alias("ratings"), F.sum("rating").alias("_sum"))
+    )
+    day_no = F.unix_date("day")
+    trailing = Window.partitionBy("storeId").orderBy(day_no).rangeBetween(-trailing_days, -1)
+    scored = daily.select(
+        "storeId", "day", "ratings", (F.col("_sum") / F.col("ratings")).alias("avg_rating"),
+        F.sum("ratings").over(trailing).alias("trailing_ratings"),
+        F.sum("_sum").over(trailing).alias("_trailing_sum"),
+    ).withColumn("trailing_avg", F.col("_trailing_sum") / F.col("trailing_ratings"))
+    return scored.where(
+        (F.col("ratings") >= min_day_ratings)
+        & (F.col("trailing_ratings") >= min_trailing_ratings)
+        & (F.col("trailing_avg") - F.col("avg_rating") >= min_drop)
+    ).select("storeId", "day", "ratings", "avg_rating", "trailing_ratings", "trailing_avg",
+             (F.col("trailing_avg") - F.col("avg_rating")).alias("drop"))

@@ -259,3 +259,25 @@ STORE_ITEM_RATING_MATRIX_SQL = SILVER_CTE + """
 SELECT p.storeId, p.itemId, m.name AS item_name, m.price, p.rows, p.ratings, p.avg_rating
 FROM pairs p LEFT JOIN menu_items m ON p.itemId = m.itemId
 """
+
+
+def store_rating_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store-days rated well below the store's own trailing 28-day mean, for operations follow-up."""
+    return G.store_rating_alerts(silver_ratings(spark, data_dir))
+
+
+STORE_RATING_ALERTS_SQL = SILVER_CTE + """
+, daily AS (SELECT storeId, CAST(created AS DATE) AS day, count(*) AS ratings, sum(rating) AS s
+            FROM silver WHERE storeId IS NOT NULL AND rating IS NOT NULL GROUP BY 1, 2),
+scored AS (
+  SELECT d.storeId, d.day, d.ratings, d.s / d.ratings AS avg_rating,
+         (SELECT sum(p.ratings) FROM daily p WHERE p.storeId = d.storeId
+            AND p.day BETWEEN d.day - INTERVAL 28 DAY AND d.day - INTERVAL 1 DAY) AS trailing_ratings,
+         (SELECT sum(p.s) FROM daily p WHERE p.storeId = d.storeId
+            AND p.day BETWEEN d.day - INTERVAL 28 DAY AND d.day - INTERVAL 1 DAY) AS trailing_sum
+  FROM daily d)
+SELECT storeId, day, ratings, avg_rating, trailing_ratings, trailing_sum / trailing_ratings AS trailing_avg,
+       trailing_sum / trailing_ratings - avg_rating AS drop
+FROM scored
+WHERE ratings >= 5 AND trailing_ratings >= 20 AND trailing_sum / trailing_ratings - avg_rating >= 1.0
+"""
