@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Iterator
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -148,10 +149,7 @@ def store_rating_windows_stream(spark: SparkSession, landing: str, out_path: str
 
 
 MEMORY_STATE = T.StructType([T.StructField("lastKept", T.LongType())])
-
-
-def _micros(ts: pd.Series) -> pd.Series:
-    return (ts - pd.Timestamp(0)) // pd.Timedelta(microseconds=1)
+EVENT_COLUMNS = [f.name for f in EVENT_SCHEMA.fields]
 
 
 def keep_first_in_window(memory_hours: int):
@@ -162,18 +160,27 @@ def keep_first_in_window(memory_hours: int):
         if state.hasTimedOut:
             state.remove()
             return
-        rows = pd.concat(list(batches), ignore_index=True).sort_values("ingestedAt", kind="stable")
+        frames = list(batches)
+        rows = frames[0] if len(frames) == 1 else pd.concat(frames, ignore_index=True)
+        arrival = rows["ingestedAt"].to_numpy(dtype="datetime64[us]").astype("int64")
         last = state.get[0] if state.exists else None
-        keep = []
-        for t in _micros(rows["ingestedAt"]).tolist():
-            if last is None or t - last > memory:
-                keep.append(True)
-                last = t
-            else:
-                keep.append(False)
+        if len(arrival) == 1:
+            keep = last is None or int(arrival[0]) - last > memory
+            if keep:
+                last = int(arrival[0])
+            kept = rows if keep else rows.iloc[0:0]
+        else:
+            order = np.argsort(arrival, kind="stable")
+            mask = np.zeros(len(arrival), dtype=bool)
+            for i in order:
+                t = int(arrival[i])
+                if last is None or t - last > memory:
+                    mask[i] = True
+                    last = t
+            kept = rows[mask]
         state.update((last,))
         state.setTimeoutTimestamp(last // 1000 + memory // 1000 + 1)
-        yield rows[keep].drop(columns=["_arrival"])
+        yield kept[EVENT_COLUMNS]
 
     return step
 
@@ -185,7 +192,9 @@ def dedup_events_stream(spark: SparkSession, landing: str, out_path: str, checkp
 
     State per event id is the arrival time of its last emitted copy; it times
     out once the arrival-time watermark is ``memory_hours`` past that, so
-    memory holds only ids seen within the window.
+    memory holds only ids seen within the window. The per-id step is a few
+    numpy operations; most ids arrive once per micro-batch and take the short
+    path.
     """
     events = read_landing(spark, landing, EVENT_SCHEMA, files_per_batch)
     timed = events.withColumn("_arrival", as_instant("ingestedAt")).withWatermark("_arrival", "1 hour")
