@@ -141,8 +141,7 @@ def check_unique(df: DataFrame, keys: Sequence[str], collation: str | None = Non
     """
     if collation is None:
         return df.groupBy(*keys).count().where(F.col("count") > F.lit(1))
-    keyed = df.select(*[F.collate(F.col(k), collation).alias(f"_k_{k}") if collation else F.col(k) for k in keys],
-                      *[F.col(k) for k in keys])
+    keyed = df.select(*[F.collate(F.col(k), collation).alias(f"_k_{k}") for k in keys], *[F.col(k) for k in keys])
     return (
         keyed.groupBy(*[f"_k_{k}" for k in keys])
         .agg(*[F.min(k).alias(k) for k in keys], F.count(F.lit(1)).alias("count"))
