@@ -97,19 +97,27 @@ def top_items_per_store(silver: DataFrame, k: int = 3) -> DataFrame:
     )
 
 
-def weekly_store_rating_trend(silver: DataFrame) -> DataFrame:
-    """Weekly (Monday-start) mean per store and its change from the store's previous week."""
+def weekly_rating_trend(silver: DataFrame, by: str) -> DataFrame:
+    """Weekly (Monday-start) mean per ``by`` and its change from that key's previous rated week.
+
+    The window runs over the weekly totals, a few rows per key.
+    """
     weekly = (
-        silver.where(F.col("storeId").isNotNull() & F.col("rating").isNotNull())
-        .groupBy("storeId", F.to_date(F.date_trunc("week", "created")).alias("week_start"))
+        silver.where(F.col(by).isNotNull() & F.col("rating").isNotNull())
+        .groupBy(by, F.to_date(F.date_trunc("week", "created")).alias("week_start"))
         .agg(F.count(F.lit(1)).alias("ratings"), F.avg("rating").alias("avg_rating"))
     )
-    w = Window.partitionBy("storeId").orderBy("week_start")
+    w = Window.partitionBy(by).orderBy("week_start")
     return weekly.withColumn("change", F.col("avg_rating") - F.lag("avg_rating").over(w)).select(
-        "storeId", "week_start", "ratings", "avg_rating", "change"
+        by, "week_start", "ratings", "avg_rating", "change"
     )
 
 
+def weekly_store_rating_trend(silver: DataFrame) -> DataFrame:
+    """Weekly mean per store and its change from the store's previous rated week."""
+    return weekly_rating_trend(silver, "storeId")
+
+
 def join_cohort_activity(silver: DataFrame) -> DataFrame:
     """Distinct raters and rows per (join-month cohort, event month)."""
     return (

@@ -281,3 +281,18 @@ SELECT storeId, day, ratings, avg_rating, trailing_ratings, trailing_sum / trail
 FROM scored
 WHERE ratings >= 5 AND trailing_ratings >= 20 AND trailing_sum / trailing_ratings - avg_rating >= 1.0
 """
+
+
+def item_rating_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Weekly mean rating per menu item and its change from the item's previous rated week."""
+    return G.weekly_rating_trend(silver_ratings(spark, data_dir), "itemId")
+
+
+ITEM_RATING_TREND_SQL = SILVER_CTE + """
+, weekly AS (SELECT itemId, CAST(date_trunc('week', created) AS DATE) AS week_start,
+                    count(*) AS ratings, avg(rating) AS avg_rating
+             FROM silver WHERE itemId IS NOT NULL AND rating IS NOT NULL GROUP BY 1, 2)
+SELECT itemId, week_start, ratings, avg_rating,
+       avg_rating - lag(avg_rating) OVER (PARTITION BY itemId ORDER BY week_start) AS change
+FROM weekly
+"""

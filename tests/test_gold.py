@@ -10,7 +10,7 @@ NAMES = [
     "state_city_rating_rollup", "store_rating_histogram", "top_rated_stores", "top_items_per_store",
     "weekly_store_rating_trend", "join_cohort_activity", "membership_summary", "store_member_share",
     "inactive_customer_ratings", "events_before_joining", "customer_last_activity", "late_event_audit",
-    "store_item_rating_matrix", "store_rating_alerts",
+    "store_item_rating_matrix", "store_rating_alerts", "item_rating_trend",
 ]
 
 
