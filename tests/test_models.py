@@ -46,3 +46,65 @@ def test_segments_cover_customers(spark, sf01):
     shares = seg.select((F.col("morning_share") + F.col("afternoon_share") + F.col("evening_share")
                          + F.col("night_share")).alias("s")).collect()
     assert all(abs(r.s - 1.0) < 1e-9 for r in shares)
+
+
+def test_recommendations_recover_held_out_taste(spark):
+    from brewlake.operators.models import recommend_items
+
+    # Made-up ratings: customers a* like items 0-4 and dislike 5-9, customers b* the opposite.
+    rows = []
+    held_out = set()
+    for g, liked in (("a", range(0, 5)), ("b", range(5, 10))):
+        for c in range(12):
+            cid = f"{g}{c}"
+            for i in range(10):
+                if i in liked and (c + i) % 5 == 0:
+                    held_out.add((cid, f"I{i}"))
+                    continue
+                rows.append((cid, f"I{i}", 5 if i in liked else 1))
+    ratings = spark.createDataFrame(rows, "customerId string, itemId string, rating int")
+    items = spark.createDataFrame([(f"I{i}", f"item {i}") for i in range(10)], "itemId string, name string")
+    recs = recommend_items(ratings, items, k=10, max_iter=15, reg=0.05)
+    scores = {(r.customerId, r.itemId): (r.score, r.already_rated) for r in recs.collect()}
+    # Every held-out liked item is predicted close to the liked score and
+    # above every item the customer disliked.
+    good = 0
+    for cid, item in held_out:
+        score, rated = scores[(cid, item)]
+        assert not rated
+        disliked = [scores[(cid, f"I{i}")][0] for i in range(10) if scores[(cid, f"I{i}")][0] < 3]
+        good += score >= 4 and all(score > d for d in disliked)
+    assert good / len(held_out) >= 0.9
+
+
+def test_segments_recover_planted_groups(spark):
+    import datetime as dt
+
+    from brewlake.operators.models import segment_customers
+
+    # Made-up silver rows: four planted behaviours (volume, score, store/item mix, time of day).
+    rows = []
+    plans = [(2, 5, "rating.store", 8), (2, 1, "rating.item", 20), (30, 3, "rating.store", 13), (30, 4, "rating.item", 2)]
+    for g, (n, score, kind, hour) in enumerate(plans):
+        for c in range(10):
+            for k in range(n):
+                rows.append((f"g{g}c{c}", dt.datetime(2024, 1, 1 + k % 28, hour), score, kind))
+    silver = spark.createDataFrame(rows, "customerId string, created timestamp_ntz, rating int, ratingType string")
+    seg = {r.customerId: r.segment for r in segment_customers(silver, k=4, seed=3).collect()}
+    for g in range(4):
+        assert len({seg[f"g{g}c{c}"] for c in range(10)}) == 1
+    assert len({seg[f"g{g}c0"] for g in range(4)}) == 4
+
+
+def test_history_as_of_every_rating(spark, sf01):
+    got = {(r.eventId, r.created, r.customerId): r.valid_from
+           for r in M.rating_history_by_customer_version(spark, sf01).select("eventId", "created", "customerId", "valid_from").distinct().collect()}
+    joins = defaultdict(set)
+    for p in S.profiles(spark, sf01).select("customerId", "created").collect():
+        joins[p.customerId].add(p.created)
+    ratings = S.bronze(spark, sf01).where("eventType = 'CustomerRatingEventType' AND customerId IS NOT NULL").collect()
+    for r in ratings:
+        if r.customerId not in joins:
+            continue
+        earlier = [c for c in joins[r.customerId] if c <= r.created]
+        assert got[(r.eventId, r.created, r.customerId)] == (max(earlier) if earlier else min(joins[r.customerId]))
