@@ -78,3 +78,9 @@ def test_salted_join_equals_plain_join(spark, sf01):
     salted = E.extract_customer_ratings(events, profiles, hot_keys=hot)
     assert salted.columns == plain.columns
     assert salted.exceptAll(plain).count() == 0 and plain.exceptAll(salted).count() == 0
+
+
+@pytest.mark.parametrize("folder", ["sf01", "odd"])
+def test_preview_matches_sql(spark, request, folder):
+    data_dir = request.getfixturevalue(folder)
+    assert_same_rows(S.preview_latest_events(spark, data_dir), S.PREVIEW_LATEST_EVENTS_SQL, data_dir)
