@@ -25,12 +25,24 @@ def save_table(df: DataFrame, name: str, mode: str = "errorifexists",
     name, no deduplication); overwrite replaces rows and schema; ignore
     writes only when the table is absent.
     """
+    if partition_by:
+        df = rebalanced(df, partition_by)
     writer = df.write.mode(normalize_mode(mode)).format(fmt)
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.saveAsTable(name)
 
 
+def rebalanced(df: DataFrame, partition_by: list[str]) -> DataFrame:
+    """Group rows by their output partition before a partitioned write.
+
+    The rebalance hint lets adaptive execution merge small groups and split
+    large ones, so each partition gets a few well-sized files rather than one
+    file per task, and a huge partition is still written by many tasks.
+    """
+    return df.hint("rebalance", *partition_by)
+
+
 def save_error_if_exists(df: DataFrame, name: str) -> None:
     save_table(df, name, "errorifexists")
 
@@ -71,6 +83,6 @@ def replace_partitions(df: DataFrame, name: str, partition_by: list[str]) -> Non
     previous = spark.conf.get(key)
     spark.conf.set(key, "dynamic")
     try:
-        df.select(*target).write.insertInto(name, overwrite=True)
+        rebalanced(df.select(*target), partition_by).write.insertInto(name, overwrite=True)
     finally:
         spark.conf.set(key, previous)
