@@ -182,13 +182,19 @@ def merge_increment(spark: SparkSession, silver_table: str, increment: DataFrame
         return
     current = spark.table(silver_table)
     touched = copies.select("eventId")
+    # The days to rewrite: where touched ids live now, and where the new rows
+    # go. At most one entry per calendar day, so the list is small.
     days = current.join(touched, "eventId", "left_semi").select("day").unionByName(rows.select("day")).distinct()
-    days = days.checkpoint()
-    kept = current.join(days, "day", "left_semi").join(touched, "eventId", "left_anti").select(*current.columns)
+    touched_days = [r.day for r in days.collect()]
+    kept = (
+        current.where(F.col("day").isin(touched_days))
+        .join(touched, "eventId", "left_anti")
+        .select(*current.columns)
+    )
     fresh = kept.unionByName(rows.select(*current.columns)).checkpoint()
-    emptied = days.join(fresh.select("day").distinct(), "day", "left_anti").collect()
+    present = {r.day for r in fresh.select("day").distinct().collect()}
     replace_partitions(fresh, silver_table, ["day"])
-    drop_partitions(spark, silver_table, "day", [r.day.isoformat() for r in emptied])
+    drop_partitions(spark, silver_table, "day", [d.isoformat() for d in touched_days if d not in present])
 
 
 def merge_increments(spark: SparkSession, events: DataFrame, profiles: DataFrame, silver_table: str,
