@@ -186,18 +186,21 @@ def keep_first_in_window(memory_hours: int):
 
 
 def dedup_events_stream(spark: SparkSession, landing: str, out_path: str, checkpoint: str,
-                        memory_hours: int = 24, available_now: bool = True,
+                        memory_hours: int = 24, disorder_hours: int = 24, available_now: bool = True,
                         files_per_batch: int | None = None) -> StreamingQuery:
     """Drop events whose id was emitted at most ``memory_hours`` of arrival time before.
 
     State per event id is the arrival time of its last emitted copy; it times
     out once the arrival-time watermark is ``memory_hours`` past that, so
-    memory holds only ids seen within the window. The per-id step is a few
-    numpy operations; most ids arrive once per micro-batch and take the short
-    path.
+    memory holds only ids seen within the window. Files may land out of
+    arrival order by up to ``disorder_hours``: the watermark trails the newest
+    arrival by that much, and Spark discards rows older than the watermark,
+    so the bound must cover the feed's worst disorder. The per-id step is a
+    few numpy operations; most ids arrive once per micro-batch and take the
+    short path.
     """
     events = read_landing(spark, landing, EVENT_SCHEMA, files_per_batch)
-    timed = events.withColumn("_arrival", as_instant("ingestedAt")).withWatermark("_arrival", "1 hour")
+    timed = events.withColumn("_arrival", as_instant("ingestedAt")).withWatermark("_arrival", f"{disorder_hours} hours")
     kept = timed.groupBy("eventId").applyInPandasWithState(
         keep_first_in_window(memory_hours), EVENT_SCHEMA, MEMORY_STATE, "append", GroupStateTimeout.EventTimeTimeout
     )
