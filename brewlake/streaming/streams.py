@@ -113,7 +113,7 @@ def current_rating_counts(spark: SparkSession, table: str) -> DataFrame:
 
 
 def store_rating_windows_stream(spark: SparkSession, landing: str, out_path: str, checkpoint: str,
-                                lateness_hours: int = 2, clock_skew_hours: int = 1,
+                                lateness_hours: int = 2, clock_skew_hours: int = 1, disorder_hours: int = 0,
                                 available_now: bool = True, files_per_batch: int | None = None,
                                 interval: str = "1 minute") -> StreamingQuery:
     """Hourly rating counts and means per store, each window written once it is final.
@@ -121,14 +121,15 @@ def store_rating_windows_stream(spark: SparkSession, landing: str, out_path: str
     A row counts when it arrives at most ``lateness_hours`` after its event
     time. The watermark trails the largest event time seen by that lateness
     plus ``clock_skew_hours``, the most an event time may run ahead of its
-    arrival, so no counted row ever falls behind it; windows are emitted in
+    arrival, so no counted row ever falls behind it while files land in
+    arrival order (``disorder_hours`` widens it for feeds that do not); windows are emitted in
     append mode when the watermark passes their end. Windows close in the
     micro-batch after the one that moved the watermark, which a continuous
     trigger runs by itself; an ``available_now`` run stops before it, so a
     scheduled run's last windows are written by the next run.
     """
     events = read_landing(spark, landing, EVENT_SCHEMA, files_per_batch)
-    delay = f"{lateness_hours + clock_skew_hours} hours"
+    delay = f"{lateness_hours + clock_skew_hours + disorder_hours} hours"
     on_time = F.timestamp_diff("MICROSECOND", F.col("created"), F.col("ingestedAt")) <= F.lit(lateness_hours * 3_600_000_000)
     timed = events.withColumn("_eventTime", as_instant("created")).withWatermark("_eventTime", delay)
     # The rule is applied inside the aggregate rather than as a filter: a
