@@ -82,3 +82,28 @@ def test_window_stream_counts_on_time_rows(spark):
         key = (e[7], e[1].replace(minute=0, second=0))
         want[key] = want.get(key, 0) + 1
     assert got == sorted((k[0], k[1], v) for k, v in want.items())
+
+
+def test_json_ingest_stream_counts_each_line_once(spark):
+    from brewlake.streaming.streams import JSON_LINE_SCHEMA
+
+    # Made-up feed lines, including a truncated object and a JSON array.
+    first = [(1, "customers", '{"customerId": "C1", "created": "2024-01-01T00:00:00.000Z"}'),
+             (2, "customer_ratings", '{"customerId": "C1", "rating": 4, "eventType": "CustomerRatingEventType"}'),
+             (3, "customers", '{"customerId": "C2", "created": ')]
+    second = [(4, "customer_ratings", '  {"customerId": "C2", "rating": "x"}  '), (5, "customers", "[1, 2]")]
+    folder, ckpt = tempfile.mkdtemp(prefix="json-"), tempfile.mkdtemp()
+    db = scratch_database(spark, "jst")
+
+    def start():
+        return St.json_ingest_stream(spark, folder, db, ckpt, files_per_batch=1)
+
+    spark.createDataFrame(first, JSON_LINE_SCHEMA).coalesce(1).write.mode("append").parquet(folder)
+    start().awaitTermination()
+    spark.createDataFrame(second, JSON_LINE_SCHEMA).coalesce(1).write.mode("append").parquet(folder)
+    start().awaitTermination()
+    start().awaitTermination()
+    got = {(r.feed, r.outcome): r.lines for r in St.json_ingest_counts(spark, db).collect()}
+    assert got == {("customers", "parsed"): 1, ("customers", "quarantined"): 2,
+                   ("customer_ratings", "parsed"): 2}
+    assert spark.table(f"{db}.ratings").where("lineId = 4").first().rating is None
