@@ -251,3 +251,33 @@ def store_rating_alerts(silver: DataFrame, trailing_days: int = 28, min_drop: fl
         & (F.col("trailing_avg") - F.col("avg_rating") >= min_drop)
     ).select("storeId", "day", "ratings", "avg_rating", "trailing_ratings", "trailing_avg",
              (F.col("trailing_avg") - F.col("avg_rating")).alias("drop"))
+
+
+def customer_rating_drift(silver: DataFrame, recent_days: int = 14, min_drift: float = 1.0,
+                          min_recent: int = 3, min_total: int = 10) -> DataFrame:
+    """Customers whose recent mean rating moved at least ``min_drift`` from their long-run mean.
+
+    "Recent" is the ``recent_days`` days ending on the customer's last rating
+    day. Everything is computed from per-customer daily totals, so a customer
+    with a huge share of events is a few dozen rows here.
+    """
+    daily = (
+        silver.where(F.col("rating").isNotNull())
+        .groupBy("customerId", F.to_date("created").alias("day"))
+        .agg(F.count(F.lit(1)).alias("_n"), F.sum("rating").alias("_s"))
+    )
+    last = F.max("day").over(Window.partitionBy("customerId"))
+    recent = F.col("day") > F.date_sub(F.col("_last"), recent_days)
+    totals = daily.withColumn("_last", last).groupBy("customerId").agg(
+        F.sum("_n").alias("ratings"), F.sum("_s").alias("_sum"),
+        F.sum(F.when(recent, F.col("_n")).otherwise(F.lit(0))).alias("recent_ratings"),
+        F.sum(F.when(recent, F.col("_s"))).alias("_recent_sum"),
+        F.max("_last").alias("last_day"),
+    )
+    scored = totals.select(
+        "customerId", "last_day", "ratings", (F.col("_sum") / F.col("ratings")).alias("avg_rating"),
+        "recent_ratings", (F.col("_recent_sum") / F.col("recent_ratings")).alias("recent_avg"),
+    ).withColumn("drift", F.col("recent_avg") - F.col("avg_rating"))
+    return scored.where(
+        (F.col("ratings") >= min_total) & (F.col("recent_ratings") >= min_recent) & (F.abs("drift") >= min_drift)
+    )

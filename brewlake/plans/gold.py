@@ -296,3 +296,25 @@ SELECT itemId, week_start, ratings, avg_rating,
        avg_rating - lag(avg_rating) OVER (PARTITION BY itemId ORDER BY week_start) AS change
 FROM weekly
 """
+
+
+def customer_rating_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Customers whose last two weeks of ratings moved a point or more from their own mean."""
+    return G.customer_rating_drift(silver_ratings(spark, data_dir))
+
+
+CUSTOMER_RATING_DRIFT_SQL = SILVER_CTE + """
+, daily AS (SELECT customerId, CAST(created AS DATE) AS day, count(*) AS n, sum(rating) AS s
+            FROM silver WHERE rating IS NOT NULL GROUP BY 1, 2),
+marked AS (SELECT *, max(day) OVER (PARTITION BY customerId) AS last_day FROM daily),
+totals AS (
+  SELECT customerId, max(last_day) AS last_day, sum(n) AS ratings, sum(s) AS total,
+         sum(CASE WHEN day > last_day - INTERVAL 14 DAY THEN n ELSE 0 END) AS recent_ratings,
+         sum(CASE WHEN day > last_day - INTERVAL 14 DAY THEN s END) AS recent_total
+  FROM marked GROUP BY customerId)
+SELECT customerId, CAST(last_day AS DATE) AS last_day, CAST(ratings AS BIGINT) AS ratings, total / ratings AS avg_rating,
+       CAST(recent_ratings AS BIGINT) AS recent_ratings, recent_total / recent_ratings AS recent_avg,
+       recent_total / recent_ratings - total / ratings AS drift
+FROM totals
+WHERE ratings >= 10 AND recent_ratings >= 3 AND abs(recent_total / recent_ratings - total / ratings) >= 1.0
+"""

@@ -10,7 +10,7 @@ NAMES = [
     "state_city_rating_rollup", "store_rating_histogram", "top_rated_stores", "top_items_per_store",
     "weekly_store_rating_trend", "join_cohort_activity", "membership_summary", "store_member_share",
     "inactive_customer_ratings", "events_before_joining", "customer_last_activity", "late_event_audit",
-    "store_item_rating_matrix", "store_rating_alerts", "item_rating_trend",
+    "store_item_rating_matrix", "store_rating_alerts", "item_rating_trend", "customer_rating_drift",
 ]
 
 
@@ -30,3 +30,12 @@ def test_store_rating_alerts_at_larger_scale(spark, data_root):
     got = Q.store_rating_alerts(spark, data_dir)
     assert got.count() > 0
     assert_same_rows(got, Q.STORE_RATING_ALERTS_SQL, data_dir)
+
+
+def test_customer_rating_drift_at_larger_scale(spark, data_root):
+    import os
+
+    data_dir = os.path.join(data_root, "sf0.1")
+    got = Q.customer_rating_drift(spark, data_dir)
+    assert got.count() > 0
+    assert_same_rows(got, Q.CUSTOMER_RATING_DRIFT_SQL, data_dir)
