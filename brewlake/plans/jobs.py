@@ -11,6 +11,7 @@ from __future__ import annotations
 import datetime as dt
 import logging
 import uuid
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -403,21 +404,28 @@ def gold_tables(silver: DataFrame, stores: DataFrame) -> dict[str, tuple[DataFra
 
 
 def silver_to_gold(spark: SparkSession, silver_table: str, stores_table: str, database: str,
-                   mode: str = "overwrite") -> list[str]:
+                   mode: str = "overwrite", concurrent_jobs: int = 4) -> list[str]:
     """Publish every gold table of ``database`` from the stored silver table.
 
     Silver is read from its table, so each gold aggregate is a scan of the
     columns it needs plus one hash aggregation; nothing is recomputed from
-    bronze. Returns the qualified names written.
+    bronze. The tables are independent, so up to ``concurrent_jobs`` of them
+    are written at once and small jobs share the cluster instead of queueing.
+    Returns the qualified names written.
     """
     silver = require_table(spark, silver_table)
     stores = require_table(spark, stores_table)
-    written = []
     log.info("silver_to_gold start: %s -> %s", silver_table, database)
-    for name, (df, partition_by) in gold_tables(silver, stores).items():
+    tables = gold_tables(silver, stores)
+
+    def write(item):
+        name, (df, partition_by) = item
         target = f"{database}.{name}"
         save_table(df, target, mode, partition_by)
-        written.append(target)
+        return target
+
+    with ThreadPoolExecutor(max_workers=max(1, concurrent_jobs)) as pool:
+        written = list(pool.map(write, tables.items()))
     log.info("silver_to_gold end: %d tables", len(written))
     return written
 
