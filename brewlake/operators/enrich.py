@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from brewlake.functions.skew import salted_join
 from brewlake.operators.events import CUSTOMER_RATING_TAG, filter_event_type
+from brewlake.operators.gold import points_band
 
 DIMENSION_COLUMNS = ("customerId", "firstName", "lastName", "email")
 
@@ -55,6 +56,12 @@ def rating_customer_facts(events: DataFrame, profiles: DataFrame) -> DataFrame:
     return enrich(filter_event_type(events, CUSTOMER_RATING_TAG), dim)
 
 
+def rating_band_facts(events: DataFrame, profiles: DataFrame) -> DataFrame:
+    """Flagship rows carrying the matched profile's loyalty band."""
+    dim = customer_dimension(profiles, (points_band(F.col("membership.points")).alias("band"),))
+    return enrich(filter_event_type(events, CUSTOMER_RATING_TAG), dim)
+
+
 def dropped_rating_events(events: DataFrame, profiles: DataFrame) -> DataFrame:
     """Customer-rating events the flagship drops, with reason customer_null or customer_unknown."""
     tagged = filter_event_type(events, CUSTOMER_RATING_TAG)

@@ -281,3 +281,25 @@ def customer_rating_drift(silver: DataFrame, recent_days: int = 14, min_drift: f
     return scored.where(
         (F.col("ratings") >= min_total) & (F.col("recent_ratings") >= min_recent) & (F.abs("drift") >= min_drift)
     )
+
+
+def points_band(points: Column) -> Column:
+    """Loyalty band of a points balance: none, under_1000, 1000_to_10000 or over_10000."""
+    return (
+        F.when(points.isNull(), F.lit("none"))
+        .when(points < 1000, F.lit("under_1000"))
+        .when(points <= 10000, F.lit("1000_to_10000"))
+        .otherwise(F.lit("over_10000"))
+    )
+
+
+def ratings_by_points_band(facts: DataFrame) -> DataFrame:
+    """Per store and loyalty band: rows, rated rows and mean rating.
+
+    ``facts`` are flagship rows carrying the matched profile's ``band``.
+    """
+    return (
+        facts.where(F.col("storeId").isNotNull())
+        .groupBy("storeId", "band")
+        .agg(F.count(F.lit(1)).alias("rows"), F.count("rating").alias("ratings"), F.avg("rating").alias("avg_rating"))
+    )

@@ -318,3 +318,22 @@ SELECT customerId, CAST(last_day AS DATE) AS last_day, CAST(ratings AS BIGINT) A
 FROM totals
 WHERE ratings >= 10 AND recent_ratings >= 3 AND abs(recent_total / recent_ratings - total / ratings) >= 1.0
 """
+
+
+def points_band_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rating count and mean per store and loyalty points band, to see whether members rate differently."""
+    return G.ratings_by_points_band(E.rating_band_facts(bronze(spark, data_dir), profiles(spark, data_dir)))
+
+
+POINTS_BAND_RATINGS_SQL = """
+WITH facts AS (
+  SELECT e.storeId, e.rating,
+         CASE WHEN p.membership.points IS NULL THEN 'none'
+              WHEN p.membership.points < 1000 THEN 'under_1000'
+              WHEN p.membership.points <= 10000 THEN '1000_to_10000'
+              ELSE 'over_10000' END AS band
+  FROM customer_profiles p JOIN bronze_events e ON p.customerId = e.customerId
+  WHERE e.eventType = 'CustomerRatingEventType' AND e.storeId IS NOT NULL)
+SELECT storeId, band, count(*) AS rows, count(rating) AS ratings, avg(rating) AS avg_rating
+FROM facts GROUP BY storeId, band
+"""

@@ -11,6 +11,7 @@ NAMES = [
     "weekly_store_rating_trend", "join_cohort_activity", "membership_summary", "store_member_share",
     "inactive_customer_ratings", "events_before_joining", "customer_last_activity", "late_event_audit",
     "store_item_rating_matrix", "store_rating_alerts", "item_rating_trend", "customer_rating_drift",
+    "points_band_ratings",
 ]
 
 
