@@ -36,6 +36,8 @@ from brewlake.operators.enrich import (  # the enrichment join
     enrich_all_events,
     enrich_store_item,
     extract_customer_ratings,
+    rating_band_facts,
+    rating_customer_facts,
 )
 from brewlake.operators.events import (  # event log
     conform_event_kinds,
@@ -52,18 +54,23 @@ from brewlake.operators.events import (  # event log
 )
 from brewlake.operators.gold import (  # gold aggregates
     customer_last_activity,
+    customer_rating_drift,
     customer_rating_summary,
     daily_store_ratings,
     join_cohort_activity,
     late_event_audit,
     membership_summary,
+    points_band,
+    ratings_by_points_band,
     state_city_rollup,
     store_item_ratings,
     store_member_share,
+    store_rating_alerts,
     store_rating_histogram,
     summarize_ratings,
     top_items_per_store,
     top_rated_stores,
+    weekly_rating_trend,
     weekly_store_rating_trend,
 )
 from brewlake.operators.history import profile_versions, ratings_with_profile_version  # profile history
