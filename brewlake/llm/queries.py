@@ -7,7 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from brewlake.llm import decontamination, packing, simhash, substrings, vectors
+from brewlake.llm import decontamination, languages, packing, pages, simhash, substrings, toxicity, vectors
+from brewlake.llm.samples import held_out
 from brewlake.session import checkpoint_root
 from brewlake.sources.tables import read_table
 
@@ -46,3 +47,23 @@ def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Groups of documents whose SimHash fingerprints differ in at most 4 bits."""
     marks = simhash.near_duplicates(_table(spark, data_dir, "documents"), 4, 4)
     return marks.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))
+
+
+def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Language of every document, learned from three quarters of those that name theirs."""
+    documents = _table(spark, data_dir, "documents")
+    model = languages.train(documents, ~held_out(4, 2))
+    return languages.identify(documents, model).select("doc_id", held_out(4, 2).alias("held_out"), "lang_pred", "score")
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Toxicity of every document, learned from four fifths of the labels."""
+    documents = _table(spark, data_dir, "documents")
+    model = toxicity.train(documents, _table(spark, data_dir, "labels").where(~held_out(5, 0)))
+    return toxicity.score(documents.select("doc_id", "text"), model, "score").select(
+        "doc_id", held_out(5, 0).alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
+
+
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Main text of every web page."""
+    return pages.main_text(_table(spark, data_dir, "pages"))
