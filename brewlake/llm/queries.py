@@ -7,13 +7,20 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from brewlake.llm import decontamination, languages, packing, pages, simhash, substrings, toxicity, vectors
+from brewlake.llm import decontamination, languages, licenses, packing, pages, personal, simhash, substrings, toxicity, vectors
 from brewlake.llm.samples import held_out
 from brewlake.session import checkpoint_root
 from brewlake.sources.tables import read_table
 
 #: Tokens of one training sequence.
 SEQUENCE_TOKENS = 4096
+#: Words of a SimHash shingle, and bits in which near-duplicates may differ.
+SHINGLE_WORDS, FINGERPRINT_BITS = 4, 4
+
+
+def tokenizer_file() -> str:
+    """The vocabulary that documents are packed with, in the folder that ``TOKENIZER_DIR`` names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -28,8 +35,7 @@ def leaking_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pieces of the tokenised documents and their places in sequences of ``SEQUENCE_TOKENS`` tokens."""
-    tokenizer_file = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
-    pieces = packing.token_pieces(_table(spark, data_dir, "documents"), tokenizer_file, SEQUENCE_TOKENS)
+    pieces = packing.token_pieces(_table(spark, data_dir, "documents"), tokenizer_file(), SEQUENCE_TOKENS)
     return packing.pack(pieces, SEQUENCE_TOKENS)
 
 
@@ -44,8 +50,8 @@ def near_duplicate_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Groups of documents whose SimHash fingerprints differ in at most 4 bits."""
-    marks = simhash.near_duplicates(_table(spark, data_dir, "documents"), 4, 4)
+    """Groups of documents whose SimHash fingerprints differ in a few bits at most."""
+    marks = simhash.near_duplicates(_table(spark, data_dir, "documents"), SHINGLE_WORDS, FINGERPRINT_BITS)
     return marks.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))
 
 
@@ -67,3 +73,20 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Main text of every web page."""
     return pages.main_text(_table(spark, data_dir, "pages"))
+
+
+def licensed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Licences that documents name or quote."""
+    return licenses.license_matches(_table(spark, data_dir, "documents"))
+
+
+def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Personal data in every document: counts by kind, a digest of the well-formed spans, and all spans.
+
+    Spans read ``kind:start:end``, joined by commas in the order of kinds, then of starts.
+    """
+    found = personal.personal_data(_table(spark, data_dir, "documents"))
+    listed = lambda spans: F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+    count = lambda kind: F.size(F.filter("base", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+    return found.select("doc_id", *map(count, personal.FORMS), F.sha2(listed("base"), 256).alias("base_sha256"),
+                        listed(F.concat("base", "found")).alias("spans"))
