@@ -20,9 +20,12 @@ from brewlake.llm.words import RangeHasher, lower_table, text_bytes, text_chunks
 
 #: Corpus passages are pairs of neighbouring blocks of this many words.
 BLOCK_WORDS = 16
-#: Benchmark passages searched for in one pass over the corpus; more take more passes.
-ITEMS_AT_ONCE = 20_000
-RANK, OVERSAMPLING, POWER_STEPS = 64, 8, 3
+#: Benchmark passages searched for in one pass over the corpus; more take more passes. They share few words,
+#: so the latent space needs about as many dimensions as there are passages.
+ITEMS_AT_ONCE = 256
+POWER_STEPS = 3
+#: Words in over a tenth of the documents (and this many) are left out, unless an item would keep fewer than MIN_WORDS.
+COMMON_DOCUMENTS, MIN_WORDS = 1000, 5
 #: Least cosine in the latent space, and least share of the benchmark passage's weight, of a candidate.
 NEAR, COVERED = 0.4, 0.3
 
@@ -71,7 +74,12 @@ def _search(texts: DataFrame, items: DataFrame, min_overlap: float, min_answer:
         else:
             frequency[r.word] = r.n
     weight = np.log((1 + total) / (1 + np.minimum(frequency, total))) + 1e-3
-    index.latent = _randomised_svd(texts.sparkSession, index, weight) * weight[:, None]
+    rare = frequency <= max(COMMON_DOCUMENTS, total / 10)
+    for item in index.items:
+        if rare[item].sum() < MIN_WORDS:
+            rare[item] = True
+    index.weight = np.where(rare, weight, 0)
+    index.latent = _randomised_svd(texts.sparkSession, index, index.weight) * index.weight[:, None]
     return texts.mapInArrow(lambda batches: _leaks(batches, index, min_overlap, min_answer), LEAKS)
 
 
@@ -94,7 +102,7 @@ class _Index:
         self.answers = []
         for item, a, b in zip(self.items, given_first[:-1], given_first[1:]):
             self.answers.append(numbers[len(hashes) + a:len(hashes) + b] if b > a else item[-max(1, len(item) // 4):])
-        self.latent = np.zeros((len(self.vocabulary), 0))
+        self.weight, self.latent = np.zeros(len(self.vocabulary)), np.zeros((len(self.vocabulary), 0))
 
 
 def find(hashes: np.ndarray, vocabulary: np.ndarray) -> np.ndarray:
@@ -145,7 +153,7 @@ def _randomised_svd(spark, index: _Index, weight: np.ndarray) -> np.ndarray:
     hold rows of the matrix and add up their shares; only the narrow basis comes back.
     """
     size = len(index.vocabulary)
-    rank = min(RANK + OVERSAMPLING, size)
+    rank = min(len(index.items), size)
     basis = np.linalg.qr(np.random.default_rng(0).normal(size=(size, rank)))[0]
     rows = spark.createDataFrame([(x.tolist(),) for x in index.items if len(x)], "words array<int>").repartition(
         max(1, len(index.items) // 2000)
@@ -167,7 +175,7 @@ def _randomised_svd(spark, index: _Index, weight: np.ndarray) -> np.ndarray:
         parts = rows.mapInArrow(lambda batches, b=basis: share(batches, b), "share binary").toLocalIterator()
         basis = np.linalg.qr(sum(np.frombuffer(r.share).reshape(basis.shape) for r in parts))[0]
     rows.unpersist()
-    return basis[:, :RANK]
+    return basis
 
 
 def common_words(one: np.ndarray, other: np.ndarray) -> int:
@@ -184,10 +192,15 @@ def common_words(one: np.ndarray, other: np.ndarray) -> int:
 
 
 def _leaks(batches: Iterator[pa.RecordBatch], index: _Index, min_overlap: float, min_answer: float) -> Iterator[pa.RecordBatch]:
-    finder, latent = _Finder(index.vocabulary), index.latent.astype(np.float32)
-    own = np.array([latent[x].sum(axis=0) if len(x) else np.zeros(latent.shape[1]) for x in index.items], np.float32)
-    norm = np.maximum(np.linalg.norm(own, axis=1), 1e-9)
+    used = np.flatnonzero(index.weight)
+    finder, latent = _Finder(index.vocabulary[used]), index.latent[used].astype(np.float32)
+    own = np.array([index.latent[x].sum(axis=0) if len(x) else np.zeros(latent.shape[1]) for x in index.items], np.float32)
+    norm = np.linalg.norm(own, axis=1)
+    norm[norm == 0] = np.inf
     own = (own / norm[:, None]).T
+    # A word adds at most this to a passage's product with any item, so light passages need no projection.
+    most = np.max([np.bincount(x, minlength=len(index.vocabulary)) for x in index.items], axis=0)[used] * index.weight[used] ** 2
+    least = COVERED * norm.min() ** 2
     for batch in batches:
         for chunk in text_chunks(batch):
             ids = chunk.column("doc_id").to_numpy()
@@ -198,19 +211,26 @@ def _leaks(batches: Iterator[pa.RecordBatch], index: _Index, min_overlap: float,
             doc = np.searchsorted(first_word, place, side="right") - 1
             block = (place - first_word[doc]) // BLOCK_WORDS + first_word[doc]  # unique: a text has fewer blocks than words
             head = np.flatnonzero(np.append(True, block[1:] != block[:-1]))
-            sums = np.add.reduceat(latent[number], head, axis=0)
+            own_block = np.repeat(np.arange(len(head)), np.diff(np.append(head, len(block))))
             block, doc = block[head], doc[head]
-            follows = np.flatnonzero((block[1:] == block[:-1] + 1) & (doc[1:] == doc[:-1]))
-            passage = sums.copy()
-            passage[follows] += sums[follows + 1]
-            length = np.maximum(np.linalg.norm(passage, axis=1), 1e-9)
-            # Too light a passage can't cover its share of even the lightest item.
-            heavy = np.flatnonzero(length >= COVERED * norm.min())
+            follows = np.append((block[1:] == block[:-1] + 1) & (doc[1:] == doc[:-1]), False)
+            weight = np.add.reduceat(most[number], head)
+            heavy = weight + np.where(follows, np.append(weight[1:], 0), 0) >= least
+            needed = heavy | np.append(False, (heavy & follows)[:-1])
+            if not heavy.any():
+                continue
+            row = np.cumsum(needed) - 1
+            within = needed[own_block]
+            number = number[within]
+            sums = np.add.reduceat(latent[number], np.flatnonzero(np.diff(own_block[within], prepend=-1)), axis=0)
+            heavy = np.flatnonzero(heavy)
             rows: dict[tuple[int, int], tuple] = {}
             for at in range(0, len(heavy), 8192):
                 some = heavy[at:at + 8192]
-                dots = passage[some] @ own
-                a, b = np.nonzero(dots >= np.maximum(NEAR * length[some, None], COVERED * norm[None, :]))
+                passage = sums[row[some]]
+                passage[follows[some]] += sums[row[some[follows[some]] + 1]]
+                length = np.linalg.norm(passage, axis=1)
+                a, b = np.nonzero(passage @ own >= np.maximum(NEAR * length[:, None], COVERED * norm[None, :]))
                 for p, i in zip(some[a].tolist(), b.tolist()):
                     d, item = doc[p], index.items[i]
                     first = first_word[d] + (block[p] - first_word[d]) * BLOCK_WORDS

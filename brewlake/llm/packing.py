@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
+import os
 import zlib
 from collections.abc import Iterator
+from functools import lru_cache
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -13,8 +16,10 @@ from pyspark.sql import functions as F
 from brewlake.llm.links import sorted_groups
 from brewlake.llm.words import RangeHasher, text_bytes, text_chunks, white_space_table, word_ranges
 
-#: Words whose token ids a task keeps; it starts afresh beyond that.
-KNOWN_WORDS = 1_000_000
+#: Words whose token ids a Python worker keeps; it starts afresh beyond that.
+KNOWN_WORDS = 2_000_000
+#: A control character that is one token by itself; it stands between words that are tokenised together.
+MARK = "\x01"
 #: Pieces that are packed together. Packing leaves a few part-filled sequences a group.
 GROUP_PIECES = 20_000
 
@@ -69,6 +74,7 @@ class _WordIds:
     """Token ids of words seen so far, found by the words' hashes."""
 
     def __init__(self, tokenizer_file: str):
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # a task has one core; Spark runs tasks side by side
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(tokenizer_file)
@@ -78,32 +84,53 @@ class _WordIds:
         self.hashes, self.number = np.zeros(0, np.uint64), np.zeros(0, np.int64)
         self.ids, self.begin = np.zeros(0, np.uint32), np.zeros(1, np.int64)
 
-    def numbers(self, hashes: np.ndarray, words) -> np.ndarray:
-        """Number of each distinct word; ``words(i)`` gives the text of those not seen before."""
+    def numbers(self, hashes: np.ndarray, data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+        """Number of each distinct word, given by its hash and its range in ``data``."""
         if len(self.hashes) > KNOWN_WORDS:
             self._clear()
         at = np.minimum(np.searchsorted(self.hashes, hashes), max(0, len(self.hashes) - 1))
         new = np.flatnonzero(self.hashes[at] != hashes) if len(self.hashes) else np.arange(len(hashes))
         if len(new):
-            coded = [e.ids for e in self.tokenizer.encode_batch_fast([words(i) for i in new.tolist()], add_special_tokens=False)]
+            size = ends[new] - starts[new]
+            edges = np.append(0, np.cumsum(size))
+            letters = data[np.repeat(starts[new] - edges[:-1], size) + np.arange(edges[-1])]
+            words = pa.Array.from_buffers(pa.large_string(), len(new), [None, pa.py_buffer(edges), pa.py_buffer(letters)])
+            ids, sizes = self._coded(words.to_pylist(), bool((letters == ord(MARK)).any()))
             first = len(self.begin) - 1
-            self.begin = np.append(self.begin, self.begin[-1] + np.cumsum([len(x) for x in coded]))
-            self.ids = np.append(self.ids, np.array([i for x in coded for i in x], np.uint32))
+            self.begin = np.append(self.begin, self.begin[-1] + np.cumsum(sizes))
+            self.ids = np.append(self.ids, ids)
             hashes_now = np.append(self.hashes, hashes[new])
             order = np.argsort(hashes_now, kind="stable")
             self.hashes, self.number = hashes_now[order], np.append(self.number, np.arange(first, first + len(new)))[order]
         return self.number[np.searchsorted(self.hashes, hashes)]
 
+    def _coded(self, words: list[str], marked: bool) -> tuple[np.ndarray, np.ndarray]:
+        """Ids of all words in one array, and the number of each. Many words a call cost less than one."""
+        code = lambda texts: [e.ids for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+        if marked or len(mark := code([MARK])[0]) != 1:
+            ids = code(words)
+            return np.fromiter(chain.from_iterable(ids), np.uint32), np.array([len(x) for x in ids])
+        lines = [f" {MARK} ".join([*words[i:i + 100], ""]) for i in range(0, len(words), 100)]
+        ids = np.fromiter(chain.from_iterable(code(lines)), np.uint32)
+        ends = np.flatnonzero(ids == mark[0])
+        return np.delete(ids, ends), np.diff(ends, prepend=-1) - 1
+
+
+@lru_cache(maxsize=1)
+def _word_ids(tokenizer_file: str) -> _WordIds:
+    """Kept by a Python worker for its next task."""
+    return _WordIds(tokenizer_file)
+
 
 def _pieces(batches: Iterator[pa.RecordBatch], tokenizer_file: str, max_tokens: int, end_id: int,
             with_ids: bool) -> Iterator[pa.RecordBatch]:
-    known, separators = _WordIds(tokenizer_file), white_space_table()
+    known, separators = _word_ids(tokenizer_file), white_space_table()
     for batch in batches:
         for chunk in text_chunks(batch):
             data, offsets = text_bytes(chunk.column("text"))
             starts, ends, first_word = word_ranges(data, offsets, separators)
             distinct, example, word = np.unique(RangeHasher(data)(starts, ends), return_index=True, return_inverse=True)
-            number = known.numbers(distinct, lambda i: data[starts[example[i]]:ends[example[i]]].tobytes().decode())[word]
+            number = known.numbers(distinct, data, starts[example], ends[example])[word]
             # The end token stands behind the last word of each text like one more word.
             size = known.begin[number + 1] - known.begin[number]
             total = np.concatenate([[0], np.cumsum(size)])

@@ -19,7 +19,7 @@ def tokenizer_file():
 
 def test_pieces_and_sequences_rebuild_every_text(documents, tokenizer_file):
     rng = random.Random(4)
-    texts = [None, "", "  ", "don't STOP<|endoftext|>now", "é ́x\x85y\xa0z ΑΣ", "A\x1cb İ 12345", "x " * 300]
+    texts = [None, "", "  ", "don't STOP<|endoftext|>now", "é ́x\x85y\xa0z ΑΣ", "A\x1cb İ 12345", "a\x01b \x01 ā", "x " * 300]
     texts += [" ".join(rng.choices(["lorem", "Ipsum's", "dolör,", "7%", "\n"], k=rng.randrange(90))) for _ in range(80)]
     encode = Tokenizer.from_file(tokenizer_file).encode
     want = {i: [*encode(t or "", add_special_tokens=False).ids, 1] for i, t in enumerate(texts)}
