@@ -87,18 +87,17 @@ def qualified_name(spark: SparkSession, name: str) -> str:
     if not name or not name.strip():
         raise ValueError("empty table name")
     parts = name.strip().split(".")
+    if len(parts) == 3 and parts[0].strip("`").lower() == "spark_catalog":
+        parts = parts[1:]
     if len(parts) == 1:
         parts = [spark.catalog.currentDatabase(), parts[0]]
     return ".".join(p.strip("`").lower() for p in parts)
 
 
-def table_exists(spark: SparkSession, name: str) -> bool:
-    return spark.catalog.tableExists(name)
-
-
 def drop_table(spark: SparkSession, name: str) -> None:
     """Drop a table if present; a session view is never touched."""
-    spark.sql(f"DROP TABLE IF EXISTS {quote_ident(name)}")
+    # With its database, the name can't mean a session view.
+    spark.sql(f"DROP TABLE IF EXISTS {quote_ident(qualified_name(spark, name))}")
 
 
 def _column_ddl(field: T.StructField, defaults: Mapping[str, str], lengths: Mapping[str, int]) -> str:

@@ -2,20 +2,16 @@
 
 Distinct counts use HyperLogLog++ (``approx_count_distinct``) and quantiles
 use Spark's mergeable quantile summaries (``percentile_approx``); both
-combine per-task sketches instead of shuffling raw rows. Heavy hitters use
-a Misra-Gries summary per task, built on Arrow batches with pandas, whose
-counters are then summed across tasks.
+combine per-task sketches instead of shuffling raw rows, and so do heavy
+hitters (``approx_top_k``).
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
 
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 
 def daily_active_customers(events: DataFrame, rsd: float = 0.01) -> DataFrame:
@@ -47,49 +43,19 @@ def rating_quantiles_per_item(ratings: DataFrame, accuracy: int = 10_000) -> Dat
     )
 
 
-SUMMARY_SCHEMA = T.StructType([
-    T.StructField("key", T.StringType()),
-    T.StructField("count", T.LongType()),
-])
-
-
-def misra_gries(batches: Iterator[pd.DataFrame], counters: int) -> Iterator[pd.DataFrame]:
-    """Misra-Gries summary of one task's keys, plus its row total under key NULL.
-
-    Each Arrow batch is counted with pandas and merged into at most
-    ``counters`` counters; when more survive, the (counters+1)-th largest count
-    is subtracted from all and non-positive ones are dropped. A kept count is
-    at most the true count and at least the true count minus rows/(counters+1).
-    """
-    summary = pd.Series(dtype="int64")
-    total = 0
-    for batch in batches:
-        keys = batch["key"].dropna()
-        total += len(keys)
-        summary = summary.add(keys.value_counts(), fill_value=0).astype("int64")
-        if len(summary) > counters:
-            cut = summary.nlargest(counters + 1).iloc[-1]
-            summary = summary - cut
-            summary = summary[summary > 0]
-    out = pd.DataFrame({"key": summary.index.astype(object), "count": summary.values.astype("int64")})
-    yield pd.concat([out, pd.DataFrame({"key": [None], "count": [total]})], ignore_index=True)
-
-
 def heavy_hitters(df: DataFrame, key: str, share: float = 0.001, error: float = 0.0005) -> DataFrame:
     """Keys holding at least ``share`` of the non-NULL rows, with counts within ``error`` of the total.
 
     Returned: every key whose count is at least share * N and no key below
-    (share - error) * N; estimates are at most ``error * N`` below the truth.
-    Memory per task is bounded by the counter budget, whatever the key count.
+    (share - error) * N. One sketch a task, of a size set by ``error`` alone, is
+    merged into one; its estimates are never below the true count.
     """
-    counters = int(math.ceil(1.0 / error))
-    summaries = df.select(F.col(key).cast("string").alias("key")).mapInPandas(
-        lambda it: misra_gries(it, counters), SUMMARY_SCHEMA
-    )
-    # The merged summary has at most ``counters`` rows per task; it is
-    # checkpointed so the row total can be read without a second pass.
-    merged = summaries.groupBy("key").agg(F.sum("count").alias("count")).checkpoint()
-    total = merged.where(F.col("key").isNull()).agg(F.sum("count")).first()[0] or 0
-    return merged.where(F.col("key").isNotNull() & (F.col("count") >= F.lit((share - error) * total))).select(
-        F.col("key").alias(key), F.col("count").alias("events_est")
+    # The sketch is off by at most 3.5 / tracked of the total.
+    tracked = math.ceil(8 / error)
+    top = df.where(F.col(key).isNotNull()).agg(
+        F.call_function("approx_top_k", F.col(key).cast("string"), F.lit(math.ceil(1 / (share - error))), F.lit(tracked)).alias("_top"),
+        F.count(F.lit(1)).alias("_total"),
     )
+    return top.select("_total", F.inline("_top").alias(key, "events_est")).where(
+        F.col("events_est") >= F.lit(share) * F.col("_total")
+    ).select(key, F.col("events_est").cast("bigint").alias("events_est"))

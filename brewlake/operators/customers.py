@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from brewlake.functions.emails import email_key
+from brewlake.operators.components import connected_components
 
 PROFILE_FIELDS = ("active", "created", "firstName", "lastName", "email", "nickname", "membership", "preferences")
 
@@ -80,41 +81,23 @@ def reconcile_emails(crm: DataFrame, profiles: DataFrame) -> DataFrame:
     )
 
 
-def identity_clusters(profiles: DataFrame, checkpoint_every: int = 1, max_rounds: int = 1000) -> DataFrame:
+def identity_clusters(profiles: DataFrame) -> DataFrame:
     """Connected components of customer ids linked by shared emails.
 
-    Ids and email keys form a bipartite graph. Each round every email takes
-    the smallest label among its ids, then every id the smallest label among
-    its emails; labels start as the ids themselves and only decrease, so the
-    loop ends when a round changes nothing, with each id labelled by the
-    smallest id of its component. Only ids holding an email key shared with
-    another id take part in the rounds; the rest are clusters of one. No
-    pairs of ids are ever formed, and the label table is checkpointed to the
-    shared checkpoint folder so the lineage stays short.
+    Every id is linked with the smallest id that has the same email key, so an
+    email used by very many ids gives one link each and no pairs. Ids that share
+    no email are clusters of one.
     """
     ids = profiles.select("customerId").where(F.col("customerId").isNotNull()).distinct()
-    all_links = (
+    links = (
         profiles.where(F.col("customerId").isNotNull() & F.col("email").isNotNull())
         .select("customerId", email_key("email").alias("_key"))
         .distinct()
     )
-    # Only email keys held by two or more ids link anything; ids without
-    # such a key are clusters of their own and skip the rounds.
-    shared = all_links.groupBy("_key").agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") > 1).select("_key")
-    links = all_links.join(shared, "_key", "left_semi").checkpoint()
-    labels = links.select("customerId").distinct().select("customerId", F.col("customerId").alias("label")).checkpoint()
-    for i in range(max_rounds):
-        per_email = links.join(labels, "customerId").groupBy("_key").agg(F.min("label").alias("_elabel"))
-        proposed = links.join(per_email, "_key").groupBy("customerId").agg(F.min("_elabel").alias("_new"))
-        updated = labels.join(proposed, "customerId", "left").select(
-            "customerId", F.least(F.col("label"), F.coalesce("_new", F.col("label"))).alias("label"),
-            (F.col("_new") < F.col("label")).alias("_changed"),
-        )
-        updated = updated.checkpoint() if (i + 1) % checkpoint_every == 0 else updated
-        changed = updated.where(F.col("_changed")).limit(1).count()
-        labels = updated.select("customerId", "label")
-        if changed == 0:
-            break
+    first = links.groupBy("_key").agg(F.min("customerId").alias("_first"))
+    labels = connected_components(links.join(first, "_key"), "customerId", "_first").select(
+        F.col("node").alias("customerId"), F.col("component").alias("label")
+    )
     everyone = ids.join(labels, "customerId", "left").select(
         "customerId", F.coalesce("label", F.col("customerId")).alias("label")
     )

@@ -54,12 +54,14 @@ def state_city_rollup(silver: DataFrame, stores: DataFrame) -> DataFrame:
     ``level`` is 3 for store rows down to 0 for the grand total; states are
     compared upper-cased and trimmed.
     """
-    located = silver.where(F.col("rating").isNotNull()).select("storeId", "rating").join(
-        stores.select("storeId", F.upper(F.trim("state")).alias("state"), "city"), "storeId", "inner"
+    # Totals per store first: the rollup then copies a row a store, not a row a rating.
+    totals = silver.where(F.col("rating").isNotNull()).groupBy("storeId").agg(
+        F.count(F.lit(1)).alias("_n"), F.sum("rating").alias("_sum")
     )
+    located = totals.join(stores.select("storeId", F.upper(F.trim("state")).alias("state"), "city"), "storeId", "inner")
     level = (F.lit(3) - F.grouping("state") - F.grouping("city") - F.grouping("storeId")).cast("int")
     return located.rollup("state", "city", "storeId").agg(
-        level.alias("level"), F.count(F.lit(1)).alias("ratings"), F.avg("rating").alias("avg_rating")
+        level.alias("level"), F.sum("_n").alias("ratings"), (F.sum("_sum") / F.sum("_n")).alias("avg_rating")
     ).select("level", "state", "city", "storeId", "ratings", "avg_rating")
 
 

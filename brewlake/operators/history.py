@@ -19,7 +19,7 @@ def profile_versions(profiles: DataFrame) -> DataFrame:
     """Distinct profile rows per customer with version number and validity range."""
     rows = profiles.where(F.col("customerId").isNotNull()).distinct()
     others = [c for c in rows.columns if c not in ("customerId", "created")]
-    order = [F.col("created").asc_nulls_first()] + [F.col(c).asc_nulls_first() for c in others if c not in ("membership", "preferences")]
+    order = [F.col("created").asc_nulls_first()] + [F.col(c).asc_nulls_first() for c in others]
     w = Window.partitionBy("customerId").orderBy(*order)
     return rows.select(
         "*",

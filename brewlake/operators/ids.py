@@ -1,94 +1,43 @@
 """Consecutive ids in a fixed total order, computed in parallel.
 
 A global ``row_number()`` without a partition funnels every row through one
-task, and ``monotonically_increasing_id`` leaves gaps. Instead the sort keys
-are cut into ranges by boundaries taken once from a bounded sample; rows are
-numbered within each range by a window partitioned by range, and each range
-adds the row count of the ranges before it. The ids depend only on the
+task, and ``monotonically_increasing_id`` leaves gaps. Here rows are dealt into
+ranges of the order and sorted within them; a row's place within its range and
+the sizes of the ranges before it give its id. The ids depend only on the
 order, never on how the input happens to be split.
 """
 
 from __future__ import annotations
 
-import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from brewlake.session import checkpoint_root
 
-def _key(cols: Sequence[str]) -> Column:
-    return F.struct(*[F.col(c) for c in cols])
-
-
-def range_boundaries(df: DataFrame, order_by: Sequence[str], ranges: int, seed: int = 3,
-                     total: int | None = None) -> list[tuple]:
-    """Up to ``ranges - 1`` sort-key boundaries taken from a sample of ``df``.
-
-    The sample is sized to about 20 keys per range, so what reaches the
-    driver is bounded by the number of ranges, not by the table.
-    """
-    total = df.count() if total is None else total
-    if ranges <= 1 or total == 0:
-        return []
-    fraction = min(1.0, 20.0 * ranges / total)
-    keys = df.select(*order_by).sample(fraction=fraction, seed=seed).orderBy(*order_by).collect()
-    if not keys:
-        return []
-    step = len(keys) / ranges
-    picked = {tuple(keys[min(len(keys) - 1, int(step * i))]) for i in range(1, ranges)}
-    return sorted(picked)
-
-
-MAX_RANGES = 4096
-
-
-def _start(start: int | Column) -> Column:
-    return start if isinstance(start, Column) else F.lit(start)
-
-
-def range_of(key: Column, bounds: list[Column], lo: int = 0, hi: int | None = None) -> Column:
-    """Number of ``bounds`` (sorted) at or below ``key``, as a balanced comparison tree.
-
-    Each row is compared with about log2(len(bounds)) boundaries, however
-    many ranges there are.
-    """
-    hi = len(bounds) if hi is None else hi
-    if lo >= hi:
-        return F.lit(lo)
-    mid = (lo + hi) // 2
-    return F.when(key < bounds[mid], range_of(key, bounds, lo, mid)).otherwise(range_of(key, bounds, mid + 1, hi))
+# monotonically_increasing_id puts the partition above this many bits and the row below.
+ROW_BITS = 33
 
 
 def assign_ids(df: DataFrame, order_by: Sequence[str], start: int | Column = 1, id_col: str = "id",
-               rows_per_range: int = 2_000_000, ranges: int | None = None) -> DataFrame:
+               ranges: int | None = None) -> DataFrame:
     """Add ``id_col`` = ``start`` + number of rows before the row in ``order_by`` order.
 
     ``start`` may be a column expression such as a scalar subquery, so a
-    starting point computed from another table needs no separate job.
+    starting point computed from another table needs no separate job. ``ranges``
+    is the number of ranges, by default the session's number of shuffle partitions.
 
     ``order_by`` must be a total order (unique keys, no NULLs) for the ids to be
     fixed; ties would be numbered in an arbitrary order.
     """
-    total = df.count()
-    if ranges is None:
-        ranges = max(1, math.ceil(total / rows_per_range))
-    ranges = min(ranges, MAX_RANGES)
-    bounds = range_boundaries(df, order_by, ranges, total=total)
-    literals = [
-        F.struct(*[F.lit(v).cast(df.schema[c].dataType).alias(c) for c, v in zip(order_by, b)]) for b in bounds
-    ]
-    local = F.row_number().over(Window.partitionBy("_range").orderBy(*order_by))
-    if not literals:
-        # One range: at most ``rows_per_range`` rows, numbered in one window.
-        numbered = df.withColumn("_range", F.lit(0)).withColumn("_local", local)
-        return numbered.select((_start(start) + F.col("_local") - F.lit(1)).cast("bigint").alias(id_col), *df.columns)
-    tagged = df.withColumn("_range", range_of(_key(order_by), literals).cast("int"))
-    counts = tagged.groupBy("_range").agg(F.count(F.lit(1)).alias("_n"))
-    # One row per range: the running total is over at most len(bounds) + 1 rows.
-    offsets = counts.select(
-        "_range", (F.sum("_n").over(Window.orderBy("_range")) - F.col("_n")).alias("_offset")
-    )
-    numbered = tagged.withColumn("_local", local).join(F.broadcast(offsets), "_range")
-    ident = (_start(start) + F.col("_offset") + F.col("_local") - F.lit(1)).cast("bigint")
-    return numbered.select(ident.alias(id_col), *df.columns)
+    checkpoint_root(df.sparkSession)
+    dealt = df.repartitionByRange(ranges, *order_by) if ranges else df.repartitionByRange(*order_by)
+    placed = dealt.sortWithinPartitions(*order_by).withColumn("_place", F.monotonically_increasing_id()).checkpoint()
+    part = F.shiftright("_place", ROW_BITS)
+    sizes = placed.groupBy(part.alias("_part")).agg(F.count(F.lit(1)).alias("_n"))
+    # One row per range, so the running total is short and every task can hold it.
+    before = sizes.select("_part", (F.sum("_n").over(Window.orderBy("_part")) - F.col("_n")).alias("_before"))
+    first = start if isinstance(start, Column) else F.lit(start)
+    ident = (first + F.col("_before") + F.col("_place").bitwiseAND(F.lit((1 << ROW_BITS) - 1))).cast("bigint")
+    return placed.withColumn("_part", part).join(F.broadcast(before), "_part").select(ident.alias(id_col), *df.columns)

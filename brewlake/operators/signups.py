@@ -33,15 +33,8 @@ CRM_COLUMNS = ("id", "created", "updated", "first_name", "last_name", "email")
 
 
 def apply_defaults(df: DataFrame, defaults: dict[str, Column]) -> DataFrame:
-    """Fill columns the sender omitted: absent columns are added, NULLs in present
-    columns listed here are replaced."""
-    out = df
-    for name, value in defaults.items():
-        if name in out.columns:
-            out = out.withColumn(name, F.coalesce(F.col(name), value))
-        else:
-            out = out.withColumn(name, value)
-    return out
+    """Add the columns the sender omitted. A column that was sent stays as it is, NULLs included."""
+    return df.withColumns({name: value for name, value in defaults.items() if name not in df.columns})
 
 
 def apply_signup_defaults(signups: DataFrame, load_time: Column) -> DataFrame:
@@ -81,7 +74,7 @@ def _batch_facts(stored: DataFrame, signups: DataFrame) -> tuple[DataFrame, Data
     return per_batch, pair_flags
 
 
-def batch_verdicts(stored: DataFrame, signups: DataFrame, max_rounds: int = 10_000) -> DataFrame:
+def batch_verdicts(stored: DataFrame, signups: DataFrame) -> DataFrame:
     """Per batch: rows, accepted, and the sorted rules broken (ids are added by the caller)."""
     per_batch, pairs = _batch_facts(stored, signups)
     locally_bad = (F.size("_local_rules") > 0) | F.coalesce(F.col("_dup_local"), F.lit(False))
@@ -99,9 +92,8 @@ def batch_verdicts(stored: DataFrame, signups: DataFrame, max_rounds: int = 10_0
         .otherwise(F.lit(ACCEPTED)).alias("_status"),
     ).checkpoint()
     rival_keys = held.join(contested, "batchId", "left_semi").checkpoint()
-    for _ in range(max_rounds):
-        if status.where(F.col("_status") == UNDECIDED).limit(1).count() == 0:
-            break
+    # Every round decides at least the earliest undecided batch, so the loop ends.
+    while status.where(F.col("_status") == UNDECIDED).limit(1).count() > 0:
         live = rival_keys.join(status.where(F.col("_status") != REJECTED), "batchId")
         first = live.groupBy("_key").agg(F.min("batchId").alias("_first"))
         # Accept: undecided batches that are the earliest live holder of every key.
@@ -143,8 +135,8 @@ def batch_verdicts(stored: DataFrame, signups: DataFrame, max_rounds: int = 10_0
     )
 
 
-def load_constrained(stored: DataFrame, signups: DataFrame, load_time: Column) -> tuple[DataFrame, DataFrame]:
-    """Final table rows and per-batch verdicts of loading ``signups`` after ``stored``.
+def accepted_signups(stored: DataFrame, signups: DataFrame, load_time: Column) -> tuple[DataFrame, DataFrame]:
+    """The rows that loading ``signups`` adds to ``stored``, and per-batch verdicts.
 
     Accepted rows get ids continuing from the stored maximum, in (batchId,
     lineNo) order; created defaults to the load time, updated is the load time.
@@ -155,13 +147,17 @@ def load_constrained(stored: DataFrame, signups: DataFrame, load_time: Column) -
     start = stored.agg((F.coalesce(F.max("id"), F.lit(0)) + F.lit(1)).alias("next")).scalar()
     accepted_rows = signups.join(verdicts.where("accepted").select("batchId"), "batchId", "left_semi")
     with_ids = assign_ids(apply_signup_defaults(accepted_rows, load_time), ["batchId", "lineNo"], start)
-    new_rows = with_ids.select(*CRM_COLUMNS)
-    table = stored.select(*CRM_COLUMNS).unionByName(new_rows)
     spans = with_ids.groupBy("batchId").agg(F.min("id").alias("first_id"), F.max("id").alias("last_id"))
     report = verdicts.join(spans, "batchId", "left").select(
         "batchId", "rows", "accepted", "first_id", "last_id", "broken"
     )
-    return table, report
+    return with_ids.select(*CRM_COLUMNS), report
+
+
+def load_constrained(stored: DataFrame, signups: DataFrame, load_time: Column) -> tuple[DataFrame, DataFrame]:
+    """Final table rows and per-batch verdicts of loading ``signups`` after ``stored``."""
+    added, report = accepted_signups(stored, signups, load_time)
+    return stored.select(*CRM_COLUMNS).unionByName(added), report
 
 
 def load_constrained_table(spark, table: str, signups: DataFrame, load_time: Column, truncate: bool = False) -> DataFrame:
@@ -170,17 +166,18 @@ def load_constrained_table(spark, table: str, signups: DataFrame, load_time: Col
     Every batch is judged against the stored rows and earlier accepted
     batches before anything is written; accepted rows are then added with
     consecutive ids in one append (or, with ``truncate``, replace the rows while
-    the table keeps its definition). Returns the per-batch report; rejected
-    batches leave the table untouched.
+    the table keeps its definition). Returns the per-batch report. Rejected
+    batches leave the table untouched: with none accepted, ``truncate`` removes nothing.
     """
     from brewlake.sinks import truncate_and_load
 
     stored = spark.table(table)
     if truncate:
         stored = stored.limit(0)
-    final, report = load_constrained(stored, signups, load_time)
+    added, report = accepted_signups(stored, signups, load_time)
     report = report.checkpoint()
-    added = final.join(spark.table(table).select("id"), "id", "left_anti") if not truncate else final
+    if report.where("accepted").limit(1).count() == 0:
+        return report
     added = added.select(*spark.table(table).columns).checkpoint()
     if truncate:
         truncate_and_load(added, table)

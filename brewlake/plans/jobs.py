@@ -11,12 +11,13 @@ from __future__ import annotations
 import datetime as dt
 import logging
 import uuid
+from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from brewlake.catalog import drop_partitions, external_table, qualified_name, quote_ident, scratch_database
+from brewlake.catalog import drop_partitions, external_table, qualified_name, quote_ident, quote_literal, scratch_database
 from brewlake.functions.skew import frequent_keys
 from brewlake.operators import enrich as E
 from brewlake.operators import gold as G
@@ -67,14 +68,7 @@ def bronze_to_silver(spark: SparkSession, source: str, customers: str, destinati
         hot = frequent_keys(filter_event_type(events, CUSTOMER_RATING_TAG), "customerId", hot_key_share)
         log.info("bronze_to_silver: %d hot customer ids salted", len(hot))
     silver = E.extract_customer_ratings(events, dimension, hot_keys=hot)
-    exists = spark.catalog.tableExists(destination)
-    if m == "overwrite" and exists:
-        staging = f"{destination}__staging_{uuid.uuid4().hex[:8]}"
-        save_table(silver, staging, "errorifexists")
-        spark.sql(f"DROP TABLE {quote_ident(destination)}")
-        spark.sql(f"ALTER TABLE {quote_ident(staging)} RENAME TO {quote_ident(destination)}")
-    else:
-        save_table(silver, destination, m)
+    save_table(silver, destination, m)
     log.info("bronze_to_silver end: %s written", destination)
     return destination
 
@@ -237,21 +231,41 @@ def key_bucket(key: str, buckets: int):
     return F.pmod(F.xxhash64(F.col(key)), F.lit(buckets)).cast("int")
 
 
-def upsert(spark: SparkSession, table: str, changes: DataFrame, key: str, buckets: int = 64) -> None:
+# Rows a bucket holds when its table is created, and the table property that keeps the number of buckets.
+BUCKET_ROWS = 1_000_000
+BUCKETS_PROPERTY = "key_buckets"
+
+
+def upsert(spark: SparkSession, table: str, changes: DataFrame, key: str, buckets: int | None = None,
+           pick: Callable[[DataFrame], DataFrame] | None = None) -> None:
     """Replace rows of ``table`` whose key appears in ``changes`` and add the new keys.
 
     The table is partitioned by a hash bucket of the key, so only the buckets
     holding changed keys are rewritten; their new content is checkpointed
     before it replaces the old partitions, and a re-run gives the same table.
+    The number of buckets is set from the first rows, or by ``buckets``, and kept
+    with the table; asking for another number later is an error.
+
+    ``pick`` chooses one row a key from stored and changed rows together, so that
+    the result doesn't depend on the order of deliveries. Without it a change wins.
     """
-    staged = changes.withColumn(KEY_BUCKET, key_bucket(key, buckets))
     if not spark.catalog.tableExists(table):
-        save_table(staged, table, "errorifexists", [KEY_BUCKET])
+        buckets = buckets or 1 + changes.count() // BUCKET_ROWS
+        save_table(changes.withColumn(KEY_BUCKET, key_bucket(key, buckets)), table, "errorifexists", [KEY_BUCKET])
+        spark.sql(f"ALTER TABLE {quote_ident(table)} SET TBLPROPERTIES ({quote_literal(BUCKETS_PROPERTY)} = '{buckets}')")
         return
+    properties = {r.key: r.value for r in spark.sql(f"SHOW TBLPROPERTIES {quote_ident(table)}").collect()}
+    stored = int(properties[BUCKETS_PROPERTY])
+    if buckets not in (None, stored):
+        raise ValueError(f"{table} has {stored} key buckets, not {buckets}")
+    staged = changes.withColumn(KEY_BUCKET, key_bucket(key, stored))
     current = spark.table(table)
-    touched = staged.select(KEY_BUCKET).distinct()
-    kept = current.join(touched, KEY_BUCKET, "left_semi").join(staged.select(key), key, "left_anti")
-    merged = kept.select(*current.columns).unionByName(staged.select(*current.columns)).checkpoint()
+    touched = current.join(staged.select(KEY_BUCKET).distinct(), KEY_BUCKET, "left_semi")
+    if pick:
+        merged = pick(touched.select(*current.columns).unionByName(staged.select(*current.columns)))
+    else:
+        merged = touched.join(staged.select(key), key, "left_anti").select(*current.columns).unionByName(staged.select(*current.columns))
+    merged = merged.checkpoint()
     replace_partitions(merged, table, [KEY_BUCKET])
 
 
@@ -276,7 +290,7 @@ def customer_dimension_upsert(spark: SparkSession, data_dir: str, batches: int =
     table = f"{scratch_database(spark, 'dimension')}.customers"
     part = F.pmod(F.xxhash64(*[F.col(c) for c in rows.columns]), F.lit(batches))
     for b in range(batches):
-        upsert(spark, table, latest_profiles(rows.where(part == F.lit(b))), "customerId")
+        upsert(spark, table, latest_profiles(rows.where(part == F.lit(b))), "customerId", pick=latest_profiles)
     return spark.table(table).drop(KEY_BUCKET)
 
 

@@ -6,16 +6,30 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
+from brewlake.catalog import create_table, scratch_database
 from brewlake.operators import quality as Q
 from brewlake.operators import signups as L
 from brewlake.operators.ids import assign_ids
 from brewlake.session import checkpoint_root
+from brewlake.sinks import save_table
 from brewlake.sources.tables import read_table
 
 # Load time used by the registered queries, so that their results are repeatable.
 DEFAULT_LOAD_TIME = dt.datetime(2024, 4, 1, 0, 0, 0)
 
+# Definition of the relational customer table.
+CUSTOMER_TABLE = (
+    T.StructType()
+    .add("id", T.LongType(), metadata={"comment": "Key, given at loading without gaps"})
+    .add("created", T.TimestampNTZType(), metadata={"comment": "When the customer signed up"})
+    .add("updated", T.TimestampNTZType(), metadata={"comment": "When the row last changed"})
+    .add("first_name", T.StringType())
+    .add("last_name", T.StringType())
+    .add("email", T.StringType(), metadata={"comment": "Unique, ignoring case and accents"})
+)
+
 
 def _signups(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "crm_signups")
@@ -62,12 +76,20 @@ FROM crm_signups
 
 def load_constrained_signups(spark: SparkSession, data_dir: str,
                              load_time: dt.datetime = DEFAULT_LOAD_TIME) -> DataFrame:
-    """The relational customer table after loading every signup batch under its rules."""
+    """The relational customer table after loading every signup batch under its rules.
+
+    The table is created with its definition and filled with the stored customers; the
+    load appends to it, and the verdict on every batch is kept in ``signup_verdicts`` beside it.
+    """
     checkpoint_root(spark)
-    table, _ = L.load_constrained(
-        read_table(spark, data_dir, "crm_customers"), _signups(spark, data_dir), F.lit(load_time).cast("timestamp_ntz")
-    )
-    return table
+    database = scratch_database(spark, "signups")
+    table = f"{database}.customers"
+    create_table(spark, table, CUSTOMER_TABLE, defaults={"created": "localtimestamp()", "updated": "localtimestamp()"},
+                 lengths={"first_name": Q.NAME_LIMIT, "last_name": Q.NAME_LIMIT, "email": Q.EMAIL_LIMIT})
+    read_table(spark, data_dir, "crm_customers").select(*L.CRM_COLUMNS).write.insertInto(table)
+    report = L.load_constrained_table(spark, table, _signups(spark, data_dir), F.lit(load_time).cast("timestamp_ntz"))
+    save_table(report, f"{database}.signup_verdicts")
+    return spark.table(table)
 
 
 def signup_batch_verdicts(spark: SparkSession, data_dir: str,

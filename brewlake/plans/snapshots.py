@@ -24,7 +24,7 @@ def snapshot_jdbc(spark: SparkSession, conn: JdbcConnection, table: str, databas
     its database, so a session view of the same name neither hides nor
     receives it, and the session's current database is restored afterwards.
     """
-    create_database(spark, database, comment, properties=properties or {"source": conn.url.split(";")[0]})
+    create_database(spark, database, comment, properties=properties or {"source": conn.address})
     target = f"{database}.{name}"
     log.info("snapshot start: %s -> %s via %s", table, target, conn)
     with use_database(spark, database):

@@ -2,8 +2,12 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
+from brewlake.catalog import qualified_name, quote_ident
+
 SAVE_MODES = ("errorifexists", "append", "overwrite", "ignore")
 
 
@@ -22,15 +26,37 @@ def save_table(df: DataFrame, name: str, mode: str = "errorifexists",
     """Write ``df`` as the catalog table ``name`` under the given save mode.
 
     errorifexists fails when the table exists; append adds rows (matched by
-    name, no deduplication); overwrite replaces rows and schema; ignore
-    writes only when the table is absent.
+    name, no deduplication); overwrite replaces rows and schema, and leaves the
+    old table as it was if writing fails; ignore writes only when the table is absent.
     """
+    mode = normalize_mode(mode)
+    target = qualified_name(df.sparkSession, name)
+    if mode == "overwrite" and df.sparkSession.catalog.tableExists(target):
+        _swap_in(df, target, partition_by, fmt)
+        return
     if partition_by:
         df = rebalanced(df, partition_by)
-    writer = df.write.mode(normalize_mode(mode)).format(fmt)
+    writer = df.write.mode(mode).format(fmt)
     if partition_by:
         writer = writer.partitionBy(*partition_by)
-    writer.saveAsTable(name)
+    writer.saveAsTable(target)
+
+
+def _swap_in(df: DataFrame, name: str, partition_by: list[str] | None, fmt: str) -> None:
+    """Write a new table beside the old one and exchange them once it is complete.
+
+    The old rows stay readable until the new ones are, and are put back if the exchange fails.
+    """
+    spark, run = df.sparkSession, uuid.uuid4().hex[:8]
+    fresh, old = f"{name}__new_{run}", f"{name}__old_{run}"
+    save_table(df, fresh, "errorifexists", partition_by, fmt)
+    spark.sql(f"ALTER TABLE {quote_ident(name)} RENAME TO {quote_ident(old)}")
+    try:
+        spark.sql(f"ALTER TABLE {quote_ident(fresh)} RENAME TO {quote_ident(name)}")
+    except Exception:
+        spark.sql(f"ALTER TABLE {quote_ident(old)} RENAME TO {quote_ident(name)}")
+        raise
+    spark.sql(f"DROP TABLE {quote_ident(old)}")
 
 
 def rebalanced(df: DataFrame, partition_by: list[str]) -> DataFrame:

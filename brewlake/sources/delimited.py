@@ -20,6 +20,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 CSV_OPTIONS = {"ignoreLeadingWhiteSpace": "true", "quote": '"', "escape": '"'}
+# A plain decimal number; a cast alone would also take "7d" and "nan".
+NUMBER = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
 SCHEMA_FILE = os.path.join(os.path.dirname(__file__), "product_schema.json")
 
 
@@ -46,7 +48,7 @@ def parse_product_lines(lines: DataFrame, header: bool) -> DataFrame:
     fields = F.from_csv(F.col("line"), "name STRING, roast STRING", CSV_OPTIONS)
     return rows.select("fileName", "lineNo", fields.alias("_f")).select(
         "fileName", "lineNo", F.col("_f.name").alias("name"),
-        F.trim(F.col("_f.roast")).try_cast("double").alias("roast"),
+        F.when(F.trim("_f.roast").rlike(NUMBER), F.trim("_f.roast").try_cast("double")).alias("roast"),
     )
 
 

@@ -6,6 +6,7 @@ connection's text form hides the password so it cannot reach logs.
 
 from __future__ import annotations
 
+import re
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,7 +17,7 @@ from pyspark.sql import functions as F
 class JdbcConnection:
     """Where and how to reach a database."""
 
-    url: str
+    url: str = field(repr=False)
     driver: str
     user: str | None = None
     password: str | None = field(default=None, repr=False)
@@ -29,8 +30,13 @@ class JdbcConnection:
             opts["password"] = self.password
         return opts
 
+    @property
+    def address(self) -> str:
+        """The URL without user information and parameters, which may hold a password."""
+        return re.sub(r"//[^/@]*@", "//", re.split(r"[?;]", self.url)[0])
+
     def __str__(self) -> str:
-        return f"JdbcConnection(url={self.url!r}, driver={self.driver!r}, user={self.user!r})"
+        return f"JdbcConnection(url={self.address!r}, driver={self.driver!r}, user={self.user!r})"
 
 
 @dataclass(frozen=True)

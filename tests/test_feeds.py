@@ -207,3 +207,11 @@ def test_roast_summary_brute_force(spark, request, folder):
                     r.min_roast, r.max_roast, r.invalid)
            for r in P.roast_catalog_summary(spark, data_dir).collect()}
     assert got == want
+
+
+def test_roasts_that_are_no_numbers_are_null(spark):
+    # Made-up delivery lines for the test.
+    texts = ["7d", "7f", "nan", "Infinity", "0x1p3", " 7.50 ", "7", ".5", "-1e1", ""]
+    lines = spark.createDataFrame([("a.txt", i, f"x, {t}") for i, t in enumerate(texts)], "fileName string, lineNo int, line string")
+    got = {r.lineNo: r.roast for r in D.parse_product_lines(lines, header=False).collect()}
+    assert got == {0: None, 1: None, 2: None, 3: None, 4: None, 5: 7.5, 6: 7.0, 7: 0.5, 8: -10.0, 9: None}

@@ -34,3 +34,12 @@ def test_cluster_settings_scale_with_input():
     assert int(small["spark.sql.shuffle.partitions"]) == 40
     assert int(large["spark.sql.shuffle.partitions"]) > 300_000
     assert large["spark.sql.adaptive.skewJoin.enabled"] == "true"
+
+
+def test_password_in_the_url_never_in_text():
+    # Made-up credentials for the test.
+    for url in ("jdbc:mysql://db.invalid/shop?user=a&password=s3cret", "jdbc:sqlserver://db.invalid;password=s3cret",
+                "jdbc:mysql://a:s3cret@db.invalid/shop"):
+        conn = JdbcConnection(url, "some.Driver")
+        assert "s3cret" not in f"{conn} {conn!r} {conn.address}" and "db.invalid" in conn.address
+        assert conn.options()["url"] == url

@@ -193,3 +193,36 @@ def test_salted_run_equals_plain_run(spark, raw_db):
     assert frequent_keys(events, "customerId", 0.02, sample_fraction=0.5)
     J.bronze_to_silver(spark, src, cust, f"{raw_db}.salted", hot_key_share=0.02)
     assert same(spark.table(f"{raw_db}.plain"), spark.table(f"{raw_db}.salted"))
+
+
+def test_the_newest_profile_wins_whatever_the_delivery_order(spark, odd):
+    one = J.customer_dimension_upsert(spark, odd, batches=1)
+    assert same(one, J.customer_dimension_upsert(spark, odd, batches=3))
+
+
+def test_upsert_keeps_its_number_of_buckets(spark):
+    table = f"{catalog.scratch_database(spark, 'buckets')}.t"
+    rows = spark.range(100).selectExpr("id", "'old' as v")
+    J.upsert(spark, table, rows, "id", buckets=8)
+    with pytest.raises(ValueError, match="8 key buckets"):
+        J.upsert(spark, table, rows, "id", buckets=5)
+    J.upsert(spark, table, rows.where("id < 3").selectExpr("id", "'new' as v"), "id")
+    assert {(r.v, r["count"]) for r in spark.table(table).groupBy("v").count().collect()} == {("old", 97), ("new", 3)}
+
+
+def test_a_failed_overwrite_leaves_the_old_table(spark):
+    from brewlake.sinks import save_table
+
+    table = f"{catalog.scratch_database(spark, 'swap')}.t"
+    save_table(spark.range(5), table)
+    with pytest.raises(Exception, match="stop here"):
+        save_table(spark.range(9).selectExpr("if(id = 8, raise_error('stop here'), id) as id"), table, "overwrite")
+    assert spark.table(table).count() == 5
+    save_table(spark.table(table).where("id > 1"), table, "overwrite")
+    assert spark.table(table).count() == 3
+
+
+def test_three_part_names_are_the_same_table(spark, raw_db):
+    source = f"{raw_db}.bronze_events"
+    with pytest.raises(RuntimeError, match="same table"):
+        J.bronze_to_silver(spark, source, f"{raw_db}.customer_profiles", f"spark_catalog.{source}", "append")

@@ -119,3 +119,30 @@ def test_load_constrained_table_rejects_whole_batch(spark):
     rows = sorted(tuple(r) for r in spark.table(table).collect())
     assert [r[0] for r in rows] == [7, 8, 9, 10]
     assert rows[1][1] == dt.datetime(2024, 5, 1) and rows[2][1] == t0
+
+
+def test_rejected_truncating_load_changes_nothing(spark):
+    from brewlake.plans.signups import CUSTOMER_TABLE
+
+    table = f"{catalog.scratch_database(spark, 'crm')}.customers"
+    catalog.create_table(spark, table, CUSTOMER_TABLE)
+    t0 = dt.datetime(2024, 1, 1)
+    # Made-up stored customer and signup batch for the test.
+    spark.createDataFrame([(7, t0, t0, "Ann", "Lee", "ann@x.test")], CUSTOMER_TABLE).write.insertInto(table)
+    bad = spark.createDataFrame([(1, 1, None, "Ng", "bo@x.test", None)],
+                                "batchId bigint, lineNo int, first_name string, last_name string, email string, created timestamp_ntz")
+    report = L.load_constrained_table(spark, table, bad, F.lit(t0).cast("timestamp_ntz"), truncate=True).collect()
+    assert [r.accepted for r in report] == [False] and spark.table(table).count() == 1
+
+
+def test_defaults_fill_only_what_was_not_sent(spark):
+    df = spark.createDataFrame([(1, None)], "id int, a string")
+    assert L.apply_defaults(df, {"a": F.lit("x"), "b": F.lit("y")}).first() == (1, None, "y")
+
+
+def test_drop_table_leaves_a_view_of_the_same_name(spark):
+    spark.range(3).write.mode("overwrite").saveAsTable("default.twice_named")
+    spark.range(5).createOrReplaceTempView("twice_named")
+    catalog.drop_table(spark, "twice_named")
+    assert spark.table("twice_named").count() == 5 and not spark.catalog.tableExists("default.twice_named")
+    spark.catalog.dropTempView("twice_named")
