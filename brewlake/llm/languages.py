@@ -24,6 +24,8 @@ BLOCK_BYTES = 2048
 #: Columns into which n-grams are hashed.
 GRAMS = 8192
 UNKNOWN = "und"
+#: Tasks that share the fit; each returns one small matrix.
+TRAINING_TASKS = 12
 
 
 @dataclass
@@ -41,7 +43,8 @@ def train(documents: DataFrame, usable: Column, landmarks: int = 128, training_r
     blocks of them; both bounds hold whatever the size of the corpus.
     """
     rows = documents.where(usable & F.col("lang").isNotNull() & (F.length("text") > 0)).select("doc_id", "text", "lang")
-    sample = about(rows, training_rows, "language training")
+    # Dealt to a fixed number of tasks, so what they return together is bounded too.
+    sample = about(rows, training_rows, "language training").repartition(TRAINING_TASKS).checkpoint()
     languages = sorted(r.lang for r in sample.select("lang").distinct().collect())
     if not languages:
         return LanguageModel([], np.zeros((GRAMS, 0), np.float32), np.zeros((0, 0), np.float32))
