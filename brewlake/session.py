@@ -45,7 +45,7 @@ def checkpoint_root(spark: SparkSession) -> str:
     return root.rstrip("/")
 
 
-def cluster_settings(input_bytes: int, executor_cores: int = 4, target_partition_bytes: int = 256 << 20) -> dict[str, str]:
+def cluster_settings(input_bytes: int, executor_cores: int = 4, target_partition_bytes: int = 1 << 30) -> dict[str, str]:
     """Suggested session settings for a job reading about ``input_bytes``.
 
     The shuffle starts wide enough that every partition stays near
