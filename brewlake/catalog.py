@@ -133,11 +133,3 @@ def external_table(spark: SparkSession, name: str, path: str, fmt: str = "parque
     """Catalog existing files as a table without copying them."""
     spark.catalog.createTable(name, path=path, source=fmt)
     return name
-
-
-def drop_partitions(spark: SparkSession, name: str, column: str, values: list) -> None:
-    """Drop the listed partitions of a partitioned table, where present."""
-    for value in values:
-        spark.sql(
-            f"ALTER TABLE {quote_ident(name)} DROP IF EXISTS PARTITION ({quote_ident(column)} = {quote_literal(value)})"
-        )

@@ -1,9 +1,9 @@
 """Batch jobs that publish warehouse tables: bronze to silver, backfills, merges, snapshots.
 
 Each job takes table names and DataFrames, validates its settings before it
-reads anything, and writes through the catalog. Plain Parquet tables have no
-transactions, so jobs are written to be safe to re-run: a failed run can be
-repeated and gives the same table.
+reads anything, and writes through the catalog. New rows are published in one
+step once they are complete, so a failed run leaves the old table readable and
+can be repeated.
 """
 
 from __future__ import annotations
@@ -17,7 +17,7 @@ from concurrent.futures import ThreadPoolExecutor
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from brewlake.catalog import drop_partitions, external_table, qualified_name, quote_ident, quote_literal, scratch_database
+from brewlake.catalog import external_table, qualified_name, quote_ident, quote_literal, scratch_database
 from brewlake.functions.skew import frequent_keys
 from brewlake.operators import enrich as E
 from brewlake.operators import gold as G
@@ -25,7 +25,7 @@ from brewlake.operators.events import CUSTOMER_RATING_TAG, filter_event_type
 from brewlake.operators.quality import event_quarantine_reasons
 from brewlake.plans.silver import bronze, profiles
 from brewlake.session import checkpoint_root
-from brewlake.sinks import normalize_mode, replace_partitions, save_table
+from brewlake.sinks import normalize_mode, publish_partitions, save_table, stored_rows
 from brewlake.sources.tables import read_table, require_table, scan_table
 
 log = logging.getLogger("brewlake.jobs")
@@ -104,22 +104,13 @@ def silver_days(events: DataFrame, profiles: DataFrame, first_day: dt.date, last
 
 def backfill_days(spark: SparkSession, events: DataFrame, profiles: DataFrame, table: str,
                   first_day: dt.date, last_day: dt.date) -> None:
-    """Recompute silver for the day range and replace exactly those day partitions.
+    """Recompute silver for the day range and replace exactly those day partitions, all at once.
 
-    The recomputed rows are checkpointed, then written with dynamic partition
-    overwrite, which swaps each day present in them at commit; days of the
-    range that no longer have rows are dropped afterwards. Other days are
-    never touched, and re-running a range gives the same table.
+    Other days are never touched, days of the range without rows become
+    empty, and re-running a range gives the same table.
     """
-    rows = silver_days(events, profiles, first_day, last_day)
-    if not spark.catalog.tableExists(table):
-        save_table(rows, table, "errorifexists", ["day"])
-        return
-    rows = rows.checkpoint()
-    present = {r.day for r in rows.select("day").distinct().collect()}
     span = [first_day + dt.timedelta(days=i) for i in range((last_day - first_day).days + 1)]
-    replace_partitions(rows, table, ["day"])
-    drop_partitions(spark, table, "day", [d.isoformat() for d in span if d not in present])
+    publish_partitions(silver_days(events, profiles, first_day, last_day), table, "day", span)
 
 
 def backfill_silver_days(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -127,10 +118,8 @@ def backfill_silver_days(spark: SparkSession, data_dir: str) -> DataFrame:
     events, dims = bronze(spark, data_dir), profiles(spark, data_dir)
     span = filter_event_type(events, CUSTOMER_RATING_TAG).agg(F.min("created"), F.max("created")).first()
     table = f"{scratch_database(spark, 'backfill')}.silver_by_day"
-    if span[0] is not None:
-        backfill_days(spark, events, dims, table, span[0].date(), span[1].date())
-    else:
-        save_table(silver_days(events, dims, dt.date(1970, 1, 1), dt.date(1970, 1, 1)), table, "errorifexists", ["day"])
+    first, last = (t.date() if t else dt.date(1970, 1, 1) for t in span)
+    backfill_days(spark, events, dims, table, first, last)
     return spark.table(table)
 
 
@@ -165,15 +154,14 @@ def merge_increment(spark: SparkSession, silver_table: str, increment: DataFrame
     """Merge one bronze increment: its event ids replace earlier rows, new ids are added.
 
     Only the day partitions holding a touched event id (or receiving new rows)
-    are rewritten. The new content of those days is checkpointed before the
-    overwrite, so the table is never read while it is replaced, and a re-run
-    of the same increment gives the same table.
+    are written, once, and published together. A re-run of the same increment
+    gives the same table.
     """
     copies = latest_copies(increment).checkpoint()
     rows = E.enrich(copies, E.customer_dimension(profiles)).withColumn("day", F.to_date("created"))
     rows = rows.select(*MERGE_COLUMNS, "day")
     if not spark.catalog.tableExists(silver_table):
-        save_table(rows, silver_table, "errorifexists", ["day"])
+        publish_partitions(rows, silver_table, "day")
         return
     current = spark.table(silver_table)
     touched = copies.select("eventId")
@@ -181,15 +169,10 @@ def merge_increment(spark: SparkSession, silver_table: str, increment: DataFrame
     # go. At most one entry per calendar day, so the list is small.
     days = current.join(touched, "eventId", "left_semi").select("day").unionByName(rows.select("day")).distinct()
     touched_days = [r.day for r in days.collect()]
-    kept = (
-        current.where(F.col("day").isin(touched_days))
-        .join(touched, "eventId", "left_anti")
-        .select(*current.columns)
-    )
-    fresh = kept.unionByName(rows.select(*current.columns)).checkpoint()
-    present = {r.day for r in fresh.select("day").distinct().collect()}
-    replace_partitions(fresh, silver_table, ["day"])
-    drop_partitions(spark, silver_table, "day", [d.isoformat() for d in touched_days if d not in present])
+    dated = F.col("day").isin([d for d in touched_days if d is not None])
+    here = F.coalesce(dated, F.lit(None in touched_days))
+    kept = current.where(here).join(touched, "eventId", "left_anti")
+    publish_partitions(kept.unionByName(rows), silver_table, "day", touched_days)
 
 
 def merge_increments(spark: SparkSession, events: DataFrame, profiles: DataFrame, silver_table: str,
@@ -241,20 +224,20 @@ def upsert(spark: SparkSession, table: str, changes: DataFrame, key: str, bucket
     """Replace rows of ``table`` whose key appears in ``changes`` and add the new keys.
 
     The table is partitioned by a hash bucket of the key, so only the buckets
-    holding changed keys are rewritten; their new content is checkpointed
-    before it replaces the old partitions, and a re-run gives the same table.
-    The number of buckets is set from the first rows, or by ``buckets``, and kept
-    with the table; asking for another number later is an error.
+    holding changed keys are written, and all are published at once; a re-run
+    gives the same table. The number of buckets is set from the first rows, or by
+    ``buckets``, and kept with the table; asking for another number later is an error.
 
     ``pick`` chooses one row a key from stored and changed rows together, so that
     the result doesn't depend on the order of deliveries. Without it a change wins.
     """
+    store = quote_ident(stored_rows(table))
     if not spark.catalog.tableExists(table):
         buckets = buckets or 1 + changes.count() // BUCKET_ROWS
-        save_table(changes.withColumn(KEY_BUCKET, key_bucket(key, buckets)), table, "errorifexists", [KEY_BUCKET])
-        spark.sql(f"ALTER TABLE {quote_ident(table)} SET TBLPROPERTIES ({quote_literal(BUCKETS_PROPERTY)} = '{buckets}')")
+        publish_partitions(changes.withColumn(KEY_BUCKET, key_bucket(key, buckets)), table, KEY_BUCKET)
+        spark.sql(f"ALTER TABLE {store} SET TBLPROPERTIES ({quote_literal(BUCKETS_PROPERTY)} = '{buckets}')")
         return
-    properties = {r.key: r.value for r in spark.sql(f"SHOW TBLPROPERTIES {quote_ident(table)}").collect()}
+    properties = {r.key: r.value for r in spark.sql(f"SHOW TBLPROPERTIES {store}").collect()}
     stored = int(properties[BUCKETS_PROPERTY])
     if buckets not in (None, stored):
         raise ValueError(f"{table} has {stored} key buckets, not {buckets}")
@@ -262,11 +245,10 @@ def upsert(spark: SparkSession, table: str, changes: DataFrame, key: str, bucket
     current = spark.table(table)
     touched = current.join(staged.select(KEY_BUCKET).distinct(), KEY_BUCKET, "left_semi")
     if pick:
-        merged = pick(touched.select(*current.columns).unionByName(staged.select(*current.columns)))
+        merged = pick(touched.unionByName(staged))
     else:
-        merged = touched.join(staged.select(key), key, "left_anti").select(*current.columns).unionByName(staged.select(*current.columns))
-    merged = merged.checkpoint()
-    replace_partitions(merged, table, [KEY_BUCKET])
+        merged = touched.join(staged.select(key), key, "left_anti").unionByName(staged)
+    publish_partitions(merged, table, KEY_BUCKET)
 
 
 def latest_profiles(batch: DataFrame) -> DataFrame:

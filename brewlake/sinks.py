@@ -1,12 +1,15 @@
-"""Writing tables: the four save modes, definition-keeping loads and partition replacement."""
+"""Writing tables: the four save modes, definition-keeping loads and partition replacement in one step."""
 
 from __future__ import annotations
 
+import datetime as dt
 import uuid
+from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from brewlake.catalog import qualified_name, quote_ident
+from brewlake.catalog import qualified_name, quote_ident, quote_literal
 
 SAVE_MODES = ("errorifexists", "append", "overwrite", "ignore")
 
@@ -112,3 +115,44 @@ def replace_partitions(df: DataFrame, name: str, partition_by: list[str]) -> Non
         rebalanced(df.select(*target), partition_by).write.insertInto(name, overwrite=True)
     finally:
         spark.conf.set(key, previous)
+
+
+#: Partition column that names the run which wrote a partition.
+RUN = "written_by"
+
+
+def stored_rows(name: str) -> str:
+    """The table behind the view ``name`` that holds the rows of all its versions."""
+    return f"{name}__rows"
+
+
+def publish_partitions(df: DataFrame, name: str, column: str, replaced: Iterable = ()) -> None:
+    """Replace the partitions of ``name`` that ``df`` has rows for, and those ``replaced`` lists, in one step.
+
+    ``name`` is a view over the current ones among the stored partitions. New rows go to partitions of their
+    own, so ``df`` may read ``name`` itself, and the view is switched to them once they are complete: readers
+    see all of a run or nothing, and a run that fails can be repeated. Partitions that are no longer current
+    stay in ``stored_rows(name)`` for queries still reading them, until the table's owner drops them.
+    """
+    spark, store, current, run = df.sparkSession, stored_rows(name), f"{name}__current", uuid.uuid4().hex[:12]
+    before = spark.table(current).select(column, RUN).distinct().collect() if spark.catalog.tableExists(current) else []
+    save_table(df.withColumn(RUN, F.lit(run)), store, "append", [column, RUN])
+    rows = spark.table(store)
+    fresh = [r[0] for r in rows.where(F.col(RUN) == run).select(column).distinct().collect()]
+    live, gone = {run: fresh}, {*fresh, *replaced}
+    for value, writer in before:
+        if value not in gone:
+            live.setdefault(writer, []).append(value)
+    listed = " OR ".join(_partitions_of(writer, column, values) for writer, values in live.items())
+    spark.sql(f"CREATE OR REPLACE VIEW {quote_ident(current)} AS SELECT * FROM {quote_ident(store)} WHERE {listed}")
+    if not spark.catalog.tableExists(name):
+        columns = ", ".join(quote_ident(c) for c in rows.columns if c != RUN)
+        spark.sql(f"CREATE VIEW {quote_ident(name)} AS SELECT {columns} FROM {quote_ident(current)}")
+
+
+def _partitions_of(run: str, column: str, values: list) -> str:
+    """SQL condition for partitions that one run wrote; the value of a partition may be NULL."""
+    literal = lambda v: str(v) if isinstance(v, int) else f"DATE '{v}'" if isinstance(v, dt.date) else quote_literal(v)
+    known = ", ".join(literal(v) for v in values if v is not None)
+    tests = [f"{quote_ident(column)} IN ({known})"] * bool(known) + [f"{quote_ident(column)} IS NULL"] * (None in values)
+    return f"({quote_ident(RUN)} = {quote_literal(run)} AND ({' OR '.join(tests) or 'false'}))"

@@ -226,3 +226,39 @@ def test_three_part_names_are_the_same_table(spark, raw_db):
     source = f"{raw_db}.bronze_events"
     with pytest.raises(RuntimeError, match="same table"):
         J.bronze_to_silver(spark, source, f"{raw_db}.customer_profiles", f"spark_catalog.{source}", "append")
+
+
+def test_partitions_are_published_together_or_not_at_all(spark):
+    from brewlake.sinks import publish_partitions
+
+    table = f"{catalog.scratch_database(spark, 'publish')}.t"
+    rows = lambda: sorted((r.day or 0, r.v) for r in spark.table(table).collect())
+    publish_partitions(spark.range(4).selectExpr("nullif(id, 0) as day", "'old' as v"), table, "day")
+    assert rows() == [(d, "old") for d in range(4)]
+    with pytest.raises(Exception, match="stop here"):
+        publish_partitions(spark.table(table).selectExpr("day", "if(day = 3, raise_error('stop here'), 'new') as v"), table, "day")
+    assert rows() == [(d, "old") for d in range(4)]
+    # The new rows may come from the table they replace; day 2 is emptied.
+    publish_partitions(spark.table(table).where("day is null or day = 1").selectExpr("day", "v || '+' as v"), table, "day", [1, 2])
+    assert rows() == [(0, "old+"), (1, "old+"), (3, "old")]
+
+
+def test_a_failed_merge_changes_nothing_and_can_be_repeated(spark, odd, monkeypatch):
+    events, profiles = S.bronze(spark, odd), S.profiles(spark, odd)
+    db = catalog.scratch_database(spark, "again")
+    lo, hi = events.agg(F.min("ingestedAt"), F.max("ingestedAt")).first()
+    mid = lo + (hi - lo) / 2
+    J.merge_increments(spark, events, profiles, f"{db}.s", f"{db}.m", [mid])
+    before = spark.table(f"{db}.s").checkpoint()
+
+    def fail(*_):
+        raise OSError("lost")
+
+    with monkeypatch.context() as m:
+        m.setattr(J, "record_mark", fail)
+        with pytest.raises(OSError):
+            J.merge_increments(spark, events, profiles, f"{db}.s", f"{db}.m", [mid, hi])
+    assert J.read_mark(spark, f"{db}.m") == mid and before.count() <= spark.table(f"{db}.s").count()
+    J.merge_increments(spark, events, profiles, f"{db}.s", f"{db}.m", [mid, hi])
+    key = ["eventId", "customerId", "ingestedAt"]
+    assert same(spark.table(f"{db}.s").select(*key), J.silver_incremental_merge(spark, odd, increments=1).select(*key))
