@@ -54,6 +54,7 @@ from brewlake.operators.events import (  # event log
 )
 from brewlake.operators.gold import (  # gold aggregates
     customer_last_activity,
+    customer_rating_days,
     customer_rating_drift,
     customer_rating_summary,
     daily_store_ratings,

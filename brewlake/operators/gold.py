@@ -31,6 +31,18 @@ def summarize_ratings(silver: DataFrame, by: str) -> DataFrame:
     return silver.where(F.col(by).isNotNull()).groupBy(by).agg(*_rating_stats())
 
 
+def per_matching_profile(totals: DataFrame, profiles: DataFrame, counts: tuple[str, ...]) -> DataFrame:
+    """Totals per customer over plain events, turned into those over enriched ratings.
+
+    Enrichment repeats an event for every profile row of its customer, so ``counts`` are multiplied by these
+    rows, and customers without a profile disappear. Summing up before the join keeps a customer with a
+    large share of all events from landing in one task.
+    """
+    copies = profiles.groupBy("customerId").agg(F.count(F.lit(1)).alias("_copies"))
+    return totals.join(copies, "customerId").select(
+        *[(F.col(c) * F.col("_copies")).alias(c) if c in counts else F.col(c) for c in totals.columns])
+
+
 def customer_rating_summary(silver: DataFrame) -> DataFrame:
     """Per customer: rating statistics plus first and last rating time."""
     return silver.groupBy("customerId").agg(
@@ -159,11 +171,10 @@ def store_member_share(facts: DataFrame) -> DataFrame:
     )
 
 
-def inactive_customer_ratings(facts: DataFrame) -> DataFrame:
-    """Rating rows and mean per customer whose matched profile has active = false."""
-    return facts.where(F.col("active") == F.lit(False)).groupBy("customerId").agg(
-        F.count(F.lit(1)).alias("ratings"), F.avg("rating").alias("avg_rating")
-    )
+def inactive_customer_ratings(ratings: DataFrame, profiles: DataFrame) -> DataFrame:
+    """Rating rows and mean per customer whose matched profile has active = false, from plain rating events."""
+    totals = ratings.groupBy("customerId").agg(F.count(F.lit(1)).alias("ratings"), F.avg("rating").alias("avg_rating"))
+    return per_matching_profile(totals, profiles.where(~F.col("active")), ("ratings",))
 
 
 def events_before_joining(silver: DataFrame) -> DataFrame:
@@ -255,19 +266,21 @@ def store_rating_alerts(silver: DataFrame, trailing_days: int = 28, min_drop: fl
              (F.col("trailing_avg") - F.col("avg_rating")).alias("drop"))
 
 
-def customer_rating_drift(silver: DataFrame, recent_days: int = 14, min_drift: float = 1.0,
+def customer_rating_days(ratings: DataFrame) -> DataFrame:
+    """Per customer and day: number and sum of ratings."""
+    return ratings.where(F.col("rating").isNotNull()).groupBy("customerId", F.to_date("created").alias("day")).agg(
+        F.count(F.lit(1)).alias("ratings"), F.sum("rating").alias("rating_sum"))
+
+
+def customer_rating_drift(daily: DataFrame, recent_days: int = 14, min_drift: float = 1.0,
                           min_recent: int = 3, min_total: int = 10) -> DataFrame:
     """Customers whose recent mean rating moved at least ``min_drift`` from their long-run mean.
 
     "Recent" is the ``recent_days`` days ending on the customer's last rating
-    day. Everything is computed from per-customer daily totals, so a customer
+    day. ``daily`` holds the totals of ``customer_rating_days``, so a customer
     with a huge share of events is a few dozen rows here.
     """
-    daily = (
-        silver.where(F.col("rating").isNotNull())
-        .groupBy("customerId", F.to_date("created").alias("day"))
-        .agg(F.count(F.lit(1)).alias("_n"), F.sum("rating").alias("_s"))
-    )
+    daily = daily.withColumnsRenamed({"ratings": "_n", "rating_sum": "_s"})
     last = F.max("day").over(Window.partitionBy("customerId"))
     recent = F.col("day") > F.date_sub(F.col("_last"), recent_days)
     totals = daily.withColumn("_last", last).groupBy("customerId").agg(

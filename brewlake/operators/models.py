@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from brewlake.operators.events import ITEM_RATING, STORE_RATING
+from brewlake.operators.gold import per_matching_profile
 from brewlake.operators.ids import assign_ids
 
 
@@ -73,12 +74,18 @@ def customer_behaviour(silver: DataFrame) -> DataFrame:
         (F.count_if(hour.between(12, 17)) / n).alias("afternoon_share"),
         (F.count_if(hour.between(18, 23)) / n).alias("evening_share"),
         (F.count_if(hour.between(0, 5)) / n).alias("night_share"),
-    ).withColumn("log_ratings", F.log1p("ratings")).withColumn("avg_rating", F.coalesce("avg_rating", F.lit(0.0)))
+    ).withColumn("avg_rating", F.coalesce("avg_rating", F.lit(0.0)))
 
 
-def segment_customers(silver: DataFrame, k: int = 4, seed: int = 7) -> DataFrame:
-    """Cluster customers into ``k`` segments on standardised behaviour features."""
-    features = customer_behaviour(silver)
+def segment_customers(ratings: DataFrame, k: int = 4, seed: int = 7, profiles: DataFrame | None = None) -> DataFrame:
+    """Cluster customers into ``k`` segments on standardised behaviour features.
+
+    ``ratings`` are enriched ratings, or plain rating events if ``profiles`` is given.
+    """
+    features = customer_behaviour(ratings)
+    if profiles is not None:
+        features = per_matching_profile(features, profiles, ("ratings",))
+    features = features.withColumn("log_ratings", F.log1p("ratings"))
     pipeline = Pipeline(stages=[
         VectorAssembler(inputCols=list(SEGMENT_FEATURES), outputCol="_raw"),
         StandardScaler(inputCol="_raw", outputCol="_features", withMean=True, withStd=True),

@@ -9,8 +9,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from brewlake.catalog import scratch_database
+from brewlake.functions.skew import frequent_keys
 from brewlake.operators import enrich as E
 from brewlake.operators import gold as G
+from brewlake.operators.events import filter_event_type
 from brewlake.plans.silver import EXTRACT_CUSTOMER_RATINGS_SQL, bronze, profiles, silver_ratings
 from brewlake.sinks import save_table
 from brewlake.sources.tables import read_table
@@ -28,6 +30,11 @@ def publish(spark: SparkSession, df: DataFrame, name: str, partition_by: list[st
 SILVER_CTE = f"WITH silver AS ({EXTRACT_CUSTOMER_RATINGS_SQL})"
 
 
+def customer_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Customer-rating events before they meet the profiles, for totals per customer."""
+    return filter_event_type(bronze(spark, data_dir))
+
+
 def store_rating_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rating count, mean, minimum and maximum per store (gold table)."""
     return publish(spark, G.summarize_ratings(silver_ratings(spark, data_dir), "storeId"), "store_rating_summary")
@@ -54,7 +61,8 @@ FROM silver WHERE itemId IS NOT NULL GROUP BY itemId
 
 def customer_rating_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per customer rating statistics with first and last rating time (gold table)."""
-    return publish(spark, G.customer_rating_summary(silver_ratings(spark, data_dir)), "customer_rating_summary")
+    totals = G.customer_rating_summary(customer_ratings(spark, data_dir))
+    return publish(spark, G.per_matching_profile(totals, profiles(spark, data_dir), ("rows", "ratings")), "customer_rating_summary")
 
 
 CUSTOMER_RATING_SUMMARY_SQL = SILVER_CTE + """
@@ -197,7 +205,7 @@ FROM facts GROUP BY storeId
 
 def inactive_customer_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ratings left by customers whose matched profile is inactive."""
-    return G.inactive_customer_ratings(E.rating_customer_facts(bronze(spark, data_dir), profiles(spark, data_dir)))
+    return G.inactive_customer_ratings(customer_ratings(spark, data_dir), profiles(spark, data_dir))
 
 
 INACTIVE_CUSTOMER_RATINGS_SQL = """
@@ -210,7 +218,10 @@ GROUP BY p.customerId
 
 def events_before_joining(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per customer, flagship rows dated before the customer joined."""
-    return G.events_before_joining(silver_ratings(spark, data_dir))
+    # Each event meets its profiles here, so frequent customers are spread over tasks in the join.
+    ratings = customer_ratings(spark, data_dir)
+    hot = frequent_keys(ratings, "customerId")
+    return G.events_before_joining(E.extract_customer_ratings(ratings, profiles(spark, data_dir), hot_keys=hot))
 
 
 EVENTS_BEFORE_JOINING_SQL = SILVER_CTE + """
@@ -300,7 +311,8 @@ FROM weekly
 
 def customer_rating_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Customers whose last two weeks of ratings moved a point or more from their own mean."""
-    return G.customer_rating_drift(silver_ratings(spark, data_dir))
+    daily = G.customer_rating_days(customer_ratings(spark, data_dir))
+    return G.customer_rating_drift(G.per_matching_profile(daily, profiles(spark, data_dir), ("ratings", "rating_sum")))
 
 
 CUSTOMER_RATING_DRIFT_SQL = SILVER_CTE + """

@@ -28,4 +28,5 @@ def item_recommendations(spark: SparkSession, data_dir: str, k: int = 5) -> Data
 
 def customer_rating_segments(spark: SparkSession, data_dir: str, k: int = 4) -> DataFrame:
     """Customers clustered by rating volume, mean, store/item mix and time of day."""
-    return segment_customers(silver_ratings(spark, data_dir), k)
+    ratings = filter_event_type(bronze(spark, data_dir), CUSTOMER_RATING_TAG)
+    return segment_customers(ratings, k, profiles=profiles(spark, data_dir))

@@ -42,3 +42,31 @@ def test_sessions_shuffle_events_once(spark, sf01):
     plan = executed_plan(customers.sessionize_customer_events(spark, sf01))
     assert len(re.findall(r"FileScan parquet|Scan parquet", plan)) == 1
     assert len(re.findall(r"REPARTITION_BY_COL", plan)) == 1
+
+
+@pytest.mark.parametrize("query", [
+    gold.customer_rating_summary, gold.inactive_customer_ratings, gold.customer_rating_drift], ids=lambda q: q.__name__)
+def test_events_are_summed_up_before_they_meet_profiles(spark, sf01, query, monkeypatch):
+    """One customer's events must not land in one task: every join has aggregates on both sides."""
+    monkeypatch.setattr(gold, "publish", lambda spark, df, *_: df)
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plan = query(spark, sf01)._jdf.queryExecution().optimizedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+    below = plan[plan.index("Join Inner"):]
+    assert below.count("Aggregate [") == 2 and below.count("Relation [") == 2
+
+
+def test_a_frequent_customer_is_spread_over_tasks(spark, sf01):
+    from brewlake.operators import enrich as E
+
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        rows = E.extract_customer_ratings(silver.bronze(spark, sf01), silver.profiles(spark, sf01), hot_keys=["C00000000007"])
+        plan = G.events_before_joining(rows)._jdf.queryExecution().sparkPlan().toString()
+        executed = executed_plan(G.events_before_joining(rows))
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert "_salt" in plan and len(re.findall(r"ENSURE_REQUIREMENTS", executed.split("Initial Plan")[0])) == 3
