@@ -3,18 +3,15 @@
 from __future__ import annotations
 
 import datetime as dt
-from collections.abc import Iterator
 
-import numpy as np
-import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from brewlake.operators import enrich as E
 from brewlake.operators.events import CUSTOMER_RATING_TAG, EVENT_SCHEMA, RATING_KINDS, filter_event_type
+from brewlake.plans.jobs import KEY_BUCKET, upsert
 from brewlake.sinks import replace_partitions
 from brewlake.sources import json_feed as J
 
@@ -25,20 +22,6 @@ JSON_LINE_SCHEMA = T.StructType([
 ])
 
 
-EPOCH = dt.datetime(1970, 1, 1)
-
-
-def as_instant(col: str):
-    """A zone-less time read as UTC, as an instant; watermarks need instants."""
-    micros = F.timestamp_diff("MICROSECOND", F.lit(EPOCH).cast("timestamp_ntz"), F.col(col))
-    return F.timestamp_micros(micros)
-
-
-def as_wall_clock(col):
-    """The inverse of ``as_instant``: the UTC wall-clock time of an instant."""
-    return F.timestamp_add("MICROSECOND", F.unix_micros(col), F.lit(EPOCH).cast("timestamp_ntz"))
-
-
 def read_landing(spark: SparkSession, path: str, schema: T.StructType, files_per_batch: int | None = None) -> DataFrame:
     """A stream of the Parquet files landing in ``path``, oldest first."""
     reader = spark.readStream.schema(schema).option("latestFirst", "false")
@@ -47,8 +30,8 @@ def read_landing(spark: SparkSession, path: str, schema: T.StructType, files_per
     return reader.parquet(path)
 
 
-def _start(writer, available_now: bool, interval: str = "1 minute") -> StreamingQuery:
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=interval)
+def _start(writer, available_now: bool) -> StreamingQuery:
+    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
     return writer.start()
 
 
@@ -72,118 +55,94 @@ def customer_rating_counts_stream(spark: SparkSession, landing: str, table: str,
                                   available_now: bool = True, files_per_batch: int | None = None) -> StreamingQuery:
     """Keep running rating counts and means per customer as rating events arrive.
 
-    The aggregation state lives in the checkpoint. Each micro-batch emits the
-    customers it changed (update mode) with their new totals and appends them
-    to ``table`` in a partition of its own, keyed by the batch id; a batch
-    redone after a restart replaces that partition. Work per batch is
-    proportional to the customers it changed, never to the whole table;
-    ``current_rating_counts`` reads the latest totals per customer.
+    The aggregation state lives in the checkpoint. Each micro-batch gives the new
+    totals of the customers it changed, which replace their rows in ``table``. A batch
+    redone after a restart gives the same totals again.
     """
     events = read_landing(spark, landing, EVENT_SCHEMA, files_per_batch)
     counted = filter_event_type(events, CUSTOMER_RATING_TAG).where(F.col("customerId").isNotNull())
     totals = counted.groupBy("customerId").agg(
         F.count(F.lit(1)).alias("events"),
         F.count("rating").alias("ratings"),
-        F.sum("rating").alias("rating_sum"),
+        F.try_divide(F.sum("rating"), F.count("rating")).alias("avg_rating"),
         F.max("created").alias("last_created"),
     )
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        rows = batch.select(
-            "customerId", "events", "ratings",
-            F.try_divide(F.col("rating_sum"), F.col("ratings")).alias("avg_rating"), "last_created",
-            F.lit(batch_id).cast("bigint").alias("batch"),
-        )
-        if batch.sparkSession.catalog.tableExists(table):
-            replace_partitions(rows, table, ["batch"])
-        else:
-            rows.write.partitionBy("batch").saveAsTable(table)
+        changed = batch.persist()
+        try:
+            upsert(batch.sparkSession, table, changed, "customerId")
+        finally:
+            changed.unpersist()
 
     writer = totals.writeStream.outputMode("update").option("checkpointLocation", checkpoint).foreachBatch(write_batch)
     return _start(writer, available_now)
 
 
 def current_rating_counts(spark: SparkSession, table: str) -> DataFrame:
-    """The latest totals per customer from the counts changelog (one partial aggregation)."""
-    cols = ["events", "ratings", "avg_rating", "last_created"]
-    latest = spark.table(table).groupBy("customerId").agg(
-        F.max_by(F.struct(*cols), F.col("batch")).alias("_r")
-    )
-    return latest.select("customerId", *[F.col(f"_r.{c}").alias(c) for c in cols])
+    """The totals per customer that the counts stream keeps, one row each."""
+    return spark.table(table).drop(KEY_BUCKET)
 
 
 def store_rating_windows_stream(spark: SparkSession, landing: str, out_path: str, checkpoint: str,
-                                lateness_hours: int = 2, clock_skew_hours: int = 1, disorder_hours: int = 0,
-                                available_now: bool = True, files_per_batch: int | None = None,
-                                interval: str = "1 minute") -> StreamingQuery:
-    """Hourly rating counts and means per store, each window written once it is final.
-
-    A row counts when it arrives at most ``lateness_hours`` after its event
-    time. The watermark trails the largest event time seen by that lateness
-    plus ``clock_skew_hours``, the most an event time may run ahead of its
-    arrival, so no counted row ever falls behind it while files land in
-    arrival order (``disorder_hours`` widens it for feeds that do not); windows are emitted in
-    append mode when the watermark passes their end. Windows close in the
-    micro-batch after the one that moved the watermark, which a continuous
-    trigger runs by itself; an ``available_now`` run stops before it, so a
-    scheduled run's last windows are written by the next run.
+                                lateness_hours: int = 2, available_now: bool = True,
+                                files_per_batch: int | None = None) -> StreamingQuery:
+    """Keep hourly rating counts per store, of rows arriving at most ``lateness_hours`` after their event.
+
+    Each micro-batch adds its own counts in a folder of its own, so neither files out of order
+    nor misdated events close a window too early. ``store_rating_windows`` sums them up.
     """
     events = read_landing(spark, landing, EVENT_SCHEMA, files_per_batch)
-    delay = f"{lateness_hours + clock_skew_hours + disorder_hours} hours"
     on_time = F.timestamp_diff("MICROSECOND", F.col("created"), F.col("ingestedAt")) <= F.lit(lateness_hours * 3_600_000_000)
-    timed = events.withColumn("_eventTime", as_instant("created")).withWatermark("_eventTime", delay)
-    # The rule is applied inside the aggregate rather than as a filter: a
-    # filter would be pushed below the watermark, and then only rating rows
-    # would move it. Every arriving event advances event time.
-    counted = (
-        F.col("eventType").isin(list(RATING_KINDS)) & F.col("storeId").isNotNull()
-        & F.col("rating").isNotNull() & on_time
-    )
-    windows = (
-        timed.groupBy("storeId", F.window("_eventTime", "1 hour"))
-        .agg(F.count_if(counted).alias("ratings"), F.avg(F.when(counted, F.col("rating"))).alias("avg_rating"))
-        .where(F.col("ratings") > 0)
-        .select("storeId", as_wall_clock(F.col("window.start")).alias("window_start"), "ratings", "avg_rating")
-    )
-    writer = windows.writeStream.format("parquet").outputMode("append").option("checkpointLocation", checkpoint)
-    return _start(writer.option("path", out_path), available_now, interval)
-
-
-MEMORY_STATE = T.StructType([T.StructField("lastKept", T.LongType())])
-EVENT_COLUMNS = [f.name for f in EVENT_SCHEMA.fields]
-
-
-def keep_first_in_window(memory_hours: int):
-    """Per event id: emit a row unless a kept copy arrived at most ``memory_hours`` before it."""
-    memory = memory_hours * 3_600_000_000
-
-    def step(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        if state.hasTimedOut:
-            state.remove()
-            return
-        frames = list(batches)
-        rows = frames[0] if len(frames) == 1 else pd.concat(frames, ignore_index=True)
-        arrival = rows["ingestedAt"].to_numpy(dtype="datetime64[us]").astype("int64")
-        last = state.get[0] if state.exists else None
-        if len(arrival) == 1:
-            keep = last is None or int(arrival[0]) - last > memory
-            if keep:
-                last = int(arrival[0])
-            kept = rows if keep else rows.iloc[0:0]
-        else:
-            order = np.argsort(arrival, kind="stable")
-            mask = np.zeros(len(arrival), dtype=bool)
-            for i in order:
-                t = int(arrival[i])
-                if last is None or t - last > memory:
-                    mask[i] = True
-                    last = t
-            kept = rows[mask]
-        state.update((last,))
-        state.setTimeoutTimestamp(last // 1000 + memory // 1000 + 1)
-        yield kept[EVENT_COLUMNS]
-
-    return step
+    counted = events.where(F.col("eventType").isin(list(RATING_KINDS)) & F.col("storeId").isNotNull()
+                           & F.col("rating").isNotNull() & on_time)
+
+    def write_batch(batch: DataFrame, batch_id: int) -> None:
+        hour = F.date_trunc("hour", "created").cast("timestamp_ntz").alias("window_start")
+        batch.groupBy("storeId", hour).agg(F.count(F.lit(1)).alias("ratings"), F.sum("rating").alias("rating_sum")).write.mode(
+            "overwrite").parquet(f"{out_path}/batch={batch_id}")
+
+    return _start(counted.writeStream.option("checkpointLocation", checkpoint).foreachBatch(write_batch), available_now)
+
+
+def store_rating_windows(spark: SparkSession, out_path: str, arrived_until: dt.datetime | None = None,
+                         lateness_hours: int = 2) -> DataFrame:
+    """Hourly rating counts and means per store from the windows stream.
+
+    With ``arrived_until``, the arrival time up to which all events are in, only windows
+    that can no longer change are returned: those that ended ``lateness_hours`` before it.
+    """
+    parts = spark.read.parquet(out_path)
+    if arrived_until is not None:
+        last_start = arrived_until - dt.timedelta(hours=lateness_hours + 1)
+        parts = parts.where(F.col("window_start") <= F.lit(last_start).cast("timestamp_ntz"))
+    return parts.groupBy("storeId", "window_start").agg(
+        F.sum("ratings").alias("ratings"), (F.sum("rating_sum") / F.sum("ratings")).alias("avg_rating"))
+
+
+LAST_KEPT_SCHEMA = "eventId string, last timestamp_ntz"
+
+
+def first_copies(events: DataFrame, last_kept: DataFrame, memory_hours: int) -> DataFrame:
+    """Per event id, the copies to keep and when the last kept one arrived: ``eventId, kept, last``.
+
+    A copy is kept unless a kept one arrived at most ``memory_hours`` before it. ``last_kept``
+    (``eventId, last``) tells of earlier events; its ids come back too.
+    """
+    copy = F.struct("ingestedAt", *[c for c in events.columns if c != "ingestedAt"])
+    arrived = events.groupBy("eventId").agg(F.sort_array(F.collect_set(copy)).alias("_copies"))
+    known = last_kept.select(F.col("eventId").alias("_id"), F.col("last").alias("_last"))
+
+    def step(done: Column, copy: Column) -> Column:
+        free = done["last"].isNull() | (copy["ingestedAt"] > done["last"] + F.make_dt_interval(hours=F.lit(memory_hours)))
+        return F.struct(F.when(free, copy["ingestedAt"]).otherwise(done["last"]).alias("last"),
+                        F.when(free, F.array_append(done["kept"], copy)).otherwise(done["kept"]).alias("kept"))
+
+    none = F.filter("_copies", lambda _: F.lit(False))
+    judged = F.aggregate("_copies", F.struct(F.col("_last").alias("last"), none.alias("kept")), step)
+    return arrived.join(known, F.col("eventId").eqNullSafe(F.col("_id")), "full").withColumn("_judged", judged).select(
+        F.coalesce("eventId", "_id").alias("eventId"), F.col("_judged.kept").alias("kept"),
+        F.coalesce("_judged.last", "_last").alias("last"))
 
 
 def dedup_events_stream(spark: SparkSession, landing: str, out_path: str, checkpoint: str,
@@ -191,22 +150,36 @@ def dedup_events_stream(spark: SparkSession, landing: str, out_path: str, checkp
                         files_per_batch: int | None = None) -> StreamingQuery:
     """Drop events whose id was emitted at most ``memory_hours`` of arrival time before.
 
-    State per event id is the arrival time of its last emitted copy; it times
-    out once the arrival-time watermark is ``memory_hours`` past that, so
-    memory holds only ids seen within the window. Files may land out of
-    arrival order by up to ``disorder_hours``: the watermark trails the newest
-    arrival by that much, and Spark discards rows older than the watermark,
-    so the bound must cover the feed's worst disorder. The per-id step is a
-    few numpy operations; most ids arrive once per micro-batch and take the
-    short path.
+    The last kept arrival of each event id lies beside the checkpoint's own files, one folder a
+    micro-batch, so a batch redone after a restart starts from the same memory and replaces its own
+    output. An id is forgotten ``memory_hours`` and ``disorder_hours`` before the earliest arrival of
+    a batch. No event is dropped for being out of order, and a misdated one makes no other forgotten.
     """
     events = read_landing(spark, landing, EVENT_SCHEMA, files_per_batch)
-    timed = events.withColumn("_arrival", as_instant("ingestedAt")).withWatermark("_arrival", f"{disorder_hours} hours")
-    kept = timed.groupBy("eventId").applyInPandasWithState(
-        keep_first_in_window(memory_hours), EVENT_SCHEMA, MEMORY_STATE, "append", GroupStateTimeout.EventTimeTimeout
-    )
-    writer = kept.writeStream.format("parquet").outputMode("append").option("checkpointLocation", checkpoint)
-    return _start(writer.option("path", out_path), available_now)
+    written: list[str] = []
+
+    def write_batch(batch: DataFrame, batch_id: int) -> None:
+        session, folder = batch.sparkSession, f"{checkpoint}/last_kept"
+        before = (session.read.schema(LAST_KEPT_SCHEMA).parquet(f"{folder}/{batch_id - 1}") if batch_id
+                  else session.createDataFrame([], LAST_KEPT_SCHEMA))
+        judged = first_copies(batch, before, memory_hours).persist()
+        try:
+            judged.select(F.explode("kept").alias("_row")).select(*[F.col(f"_row.{c}").alias(c) for c in batch.columns]).write.mode(
+                "overwrite").parquet(f"{out_path}/batch={batch_id}")
+            earliest = batch.agg(F.min("ingestedAt")).first()[0]
+            recent = F.lit(True)
+            if earliest is not None:
+                horizon = earliest - dt.timedelta(hours=memory_hours + disorder_hours)
+                recent = F.col("last") >= F.lit(horizon).cast("timestamp_ntz")
+            judged.where(recent).select("eventId", "last").write.mode("overwrite").parquet(f"{folder}/{batch_id}")
+        finally:
+            judged.unpersist()
+        written.append(f"{folder}/{batch_id}")
+        if len(written) > 2:  # a redone batch needs only the memory just before it
+            path = session.sparkContext._jvm.org.apache.hadoop.fs.Path(written.pop(0))
+            path.getFileSystem(session.sparkContext._jsc.hadoopConfiguration()).delete(path, True)
+
+    return _start(events.writeStream.option("checkpointLocation", checkpoint).foreachBatch(write_batch), available_now)
 
 
 def json_ingest_stream(spark: SparkSession, landing: str, database: str, checkpoint: str,
@@ -248,8 +221,3 @@ def json_ingest_counts(spark: SparkSession, database: str) -> DataFrame:
     ).withColumn("outcome", F.lit("parsed"))
     bad = spark.table(f"{database}.quarantine").select("feed", F.lit("quarantined").alias("outcome"))
     return parsed.unionByName(bad).groupBy("feed", "outcome").agg(F.count(F.lit(1)).alias("lines"))
-
-
-def stamp(now: dt.datetime | None = None) -> str:
-    """A sortable run stamp for naming output folders."""
-    return (now or dt.datetime.now(dt.timezone.utc)).strftime("%Y%m%dT%H%M%S%f")

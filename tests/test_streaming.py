@@ -68,14 +68,15 @@ def test_counts_stream_matches_totals(spark):
 def test_window_stream_counts_on_time_rows(spark):
     out, ckpt = tempfile.mkdtemp(), tempfile.mkdtemp()
     folder = run_twice(spark, lambda f: St.store_rating_windows_stream(spark, f, out + "/w", ckpt, files_per_batch=1))
-    # Made-up closing event far in the future moves event time past every window.
-    spark.createDataFrame([event("end", 60 * 24 * 30, kind=None)], EVENT_SCHEMA).write.mode("append").parquet(folder)
-    St.store_rating_windows_stream(spark, folder, out + "/w", ckpt).awaitTermination()
-    flush = St.store_rating_windows_stream(spark, folder, out + "/w", ckpt, available_now=False, interval="0 seconds")
-    flush.processAllAvailable()
-    flush.stop()
-    got = sorted((r.storeId, r.window_start, r.ratings) for r in spark.read.parquet(out + "/w").collect())
-    counted = [e for e in FIRST + SECOND if e[2] in ("CustomerRatingEventType", "RatingEvent") and e[7]
+    # Made-up event dated years ahead, and one that lands after everything that arrived later.
+    ahead, behind = event("far", 60 * 24 * 3000, arrive_after=-60 * 24 * 2900), event("behind", 1)
+    for e in (ahead, behind):
+        spark.createDataFrame([e], EVENT_SCHEMA).write.mode("append").parquet(folder)
+        St.store_rating_windows_stream(spark, folder, out + "/w", ckpt).awaitTermination()
+    got = sorted((r.storeId, r.window_start, r.ratings) for r in St.store_rating_windows(spark, out + "/w").collect())
+    final = St.store_rating_windows(spark, out + "/w", arrived_until=T0 + dt.timedelta(hours=4))
+    assert {r.window_start.hour for r in final.collect()} == {8, 9}
+    counted = [e for e in [*FIRST, *SECOND, ahead, behind] if e[2] in ("CustomerRatingEventType", "RatingEvent") and e[7]
                and e[5] is not None and e[9] - e[1] <= dt.timedelta(hours=2)]
     want = {}
     for e in counted:
@@ -107,3 +108,17 @@ def test_json_ingest_stream_counts_each_line_once(spark):
     assert got == {("customers", "parsed"): 1, ("customers", "quarantined"): 2,
                    ("customer_ratings", "parsed"): 2}
     assert spark.table(f"{db}.ratings").where("lineId = 4").first().rating is None
+
+
+def test_dedup_loses_no_event_to_disorder(spark):
+    out, ckpt = tempfile.mkdtemp(), tempfile.mkdtemp()
+    # Made-up files out of order, the first with an arrival years ahead.
+    batches = [[event("far", 0, arrive_after=60 * 24 * 3000), event("a", 0)], [event("a", 30)], [event("old", -60 * 24 * 90)],
+               [event("a", 60 * 25), event("b", 60 * 25)], [event("b", 60 * 26), event("old", -60 * 24 * 80)]]
+    folder = tempfile.mkdtemp(prefix="landing-")
+    for rows in batches:
+        spark.createDataFrame(rows, EVENT_SCHEMA).coalesce(1).write.mode("append").parquet(folder)
+        St.dedup_events_stream(spark, folder, out + "/d", ckpt).awaitTermination()
+    got = sorted((r.eventId, r.created) for r in spark.read.parquet(out + "/d").collect())
+    hours = lambda n: T0 + dt.timedelta(hours=n)
+    assert got == [("a", hours(0)), ("a", hours(25)), ("b", hours(25)), ("far", hours(0)), ("old", hours(-24 * 90)), ("old", hours(-24 * 80))]
