@@ -1,60 +1,78 @@
-"""Models over rating behaviour: item recommendations (ALS) and customer segments (k-means).
+"""Models over rating behaviour: item recommendations (item similarity) and customer segments (k-means).
 
-Both train with Spark MLlib on DataFrames. Customer and item ids are mapped
-to dense integers with the distributed id assignment, so no list of ids is
-gathered on the driver.
+Both train with Spark MLlib on DataFrames with one row a customer.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import numpy as np
+import pandas as pd
 from pyspark.ml import Pipeline
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import StandardScaler, VectorAssembler
-from pyspark.ml.recommendation import ALS
+from pyspark.ml.functions import array_to_vector
+from pyspark.ml.stat import Correlation
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from brewlake.operators.events import ITEM_RATING, STORE_RATING
 from brewlake.operators.gold import per_matching_profile
-from brewlake.operators.ids import assign_ids
-
-
-def dense_ids(df: DataFrame, column: str, name: str) -> DataFrame:
-    """Distinct values of ``column`` numbered 0, 1, 2, ... as integers."""
-    return assign_ids(df.select(column).where(F.col(column).isNotNull()).distinct(), [column], 0, name).select(
-        F.col(name).cast("int").alias(name), column
-    )
 
 
-def recommend_items(item_ratings: DataFrame, items: DataFrame, k: int = 5, rank: int = 10,
-                    max_iter: int = 10, reg: float = 0.1, seed: int = 42) -> DataFrame:
-    """Top-``k`` menu items per customer from a matrix-factorisation model of ratings.
+def recommend_items(item_ratings: DataFrame, items: DataFrame, k: int = 5, shrink: float = 1.0) -> DataFrame:
+    """Top-``k`` menu items per customer that they haven't rated, from the ratings of similar customers.
 
-    ``item_ratings`` holds customerId, itemId and rating; repeated ratings of a
-    pair are averaged. Output: customerId, rank, itemId, item_name, score and
-    whether the customer already rated the item.
+    Two items are as similar as their ratings correlate over all customers. A score is the item's mean
+    rating plus the customer's leanings on the items they rated, weighted by similarity; ``shrink`` holds it
+    near the mean where little is known. ``items`` is a menu: its similarity matrix must fit in memory.
+    ``item_ratings`` holds customerId, itemId and rating; repeated ratings of a pair are averaged.
+    Output: customerId, rank, itemId, item_name, score.
     """
-    pairs = (
-        item_ratings.where(F.col("customerId").isNotNull() & F.col("itemId").isNotNull() & F.col("rating").isNotNull())
-        .groupBy("customerId", "itemId").agg(F.avg("rating").cast("float").alias("rating"))
-    ).checkpoint()
-    users = dense_ids(pairs, "customerId", "user").checkpoint()
-    products = dense_ids(pairs, "itemId", "item").checkpoint()
-    train = pairs.join(users, "customerId").join(products, "itemId").select("user", "item", "rating")
-    als = ALS(rank=rank, maxIter=max_iter, regParam=reg, userCol="user", itemCol="item", ratingCol="rating",
-              coldStartStrategy="drop", nonnegative=True, seed=seed, checkpointInterval=5)
-    model = als.fit(train)
-    recs = model.recommendForAllUsers(k).select("user", F.posexplode("recommendations").alias("pos", "rec"))
-    scored = recs.select("user", (F.col("pos") + 1).cast("int").alias("rank"),
-                         F.col("rec.item").alias("item"), F.col("rec.rating").cast("double").alias("score"))
-    named = scored.join(users, "user").join(products, "item").join(
-        items.select("itemId", F.col("name").alias("item_name")), "itemId", "left"
-    )
-    rated = pairs.select("customerId", "itemId", F.lit(True).alias("already_rated"))
-    return named.join(rated, ["customerId", "itemId"], "left").select(
-        "customerId", "rank", "itemId", "item_name", "score",
-        F.coalesce("already_rated", F.lit(False)).alias("already_rated"),
-    )
+    names = {r.itemId: r.name for r in items.where(F.col("itemId").isNotNull()).groupBy("itemId").agg(F.min("name").alias("name")).collect()}
+    menu = sorted(names)
+    pairs = item_ratings.where(F.col("customerId").isNotNull() & F.col("itemId").isNotNull() & F.col("rating").isNotNull()).groupBy(
+        "customerId", "itemId").agg(F.avg("rating").alias("rating"))
+    known = F.create_map(*[x for i, item in enumerate(menu) for x in (F.lit(item), F.lit(i))])[F.col("itemId")] if menu else F.lit(None).cast("int")
+    # One row a customer; each holds at most the menu.
+    customers = pairs.withColumn("item", known).groupBy("customerId").agg(
+        F.collect_list(F.when(F.col("item").isNotNull(), F.struct("item", "rating"))).alias("rated")).checkpoint()
+    means = np.full(len(menu), np.nan)
+    for r in customers.select(F.explode("rated").alias("r")).groupBy("r.item").agg(F.avg("r.rating").alias("mean")).collect():
+        means[r.item] = r["mean"]
+    similarity = _item_similarity(customers, means)
+    fallback = float(np.nanmean(means)) if np.isfinite(means).any() else 0.0
+
+    def recommend(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            leaning, seen = np.zeros((len(batch), len(menu))), np.zeros((len(batch), len(menu)), bool)
+            for row, rated in enumerate(batch["rated"]):
+                for r in rated:
+                    leaning[row, r["item"]], seen[row, r["item"]] = r["rating"] - means[r["item"]], True
+            score = np.where(np.isnan(means), fallback, means) + leaning @ similarity / (seen @ np.abs(similarity) + shrink)
+            best = np.argsort(np.where(seen, np.inf, -score), axis=1, kind="stable")[:, :k]
+            row, rank = np.nonzero(~np.take_along_axis(seen, best, axis=1))
+            item = best[row, rank]
+            if not len(item):
+                continue
+            yield pd.DataFrame({"customerId": batch["customerId"].to_numpy()[row], "rank": rank + 1, "itemId": [menu[i] for i in item],
+                                "item_name": [names[menu[i]] for i in item], "score": score[row, item]})
+
+    return customers.mapInPandas(recommend, "customerId string, rank int, itemId string, item_name string, score double")
+
+
+def _item_similarity(customers: DataFrame, means: np.ndarray) -> np.ndarray:
+    """Correlation of every two items' ratings over all customers; an item not rated counts with its mean."""
+    size = len(means)
+    if customers.where(F.size("rated") > 0).limit(2).count() < 2:
+        return np.zeros((size, size))
+    centre = F.array(*[F.lit(0.0 if np.isnan(m) else float(m)) for m in means])
+    ratings = F.map_from_entries("rated")
+    leaning = F.transform(centre, lambda mean, i: F.coalesce(ratings[i] - mean, F.lit(0.0)))
+    matrix = Correlation.corr(customers.select(array_to_vector(leaning).alias("leaning")), "leaning").first()[0].toArray()
+    np.fill_diagonal(matrix, 0)
+    return np.nan_to_num(matrix)
 
 
 SEGMENT_FEATURES = ("log_ratings", "avg_rating", "store_share", "item_share",

@@ -25,7 +25,7 @@ from brewlake.operators.events import CUSTOMER_RATING_TAG, filter_event_type
 from brewlake.operators.quality import event_quarantine_reasons
 from brewlake.plans.silver import bronze, profiles
 from brewlake.session import checkpoint_root
-from brewlake.sinks import normalize_mode, publish_partitions, save_table, stored_rows
+from brewlake.sinks import normalize_mode, publish_partitions, save_split, save_table, stored_rows
 from brewlake.sources.tables import read_table, require_table, scan_table
 
 log = logging.getLogger("brewlake.jobs")
@@ -314,24 +314,9 @@ QUARANTINE_COLUMNS = ("eventId", "ingestedAt", "created", "eventType", "reasons"
 
 
 def quarantine_events(spark: SparkSession, events: DataFrame, validated: str, quarantined: str) -> None:
-    """Write clean events to ``validated`` and events with reasons to ``quarantined``.
-
-    The source is read once: the checked rows are written in one pass into a
-    folder split by outcome (``clean=true`` / ``clean=false``), and the two
-    tables are catalogued over those two halves, so no row is cached or
-    written twice. Both tables must be absent.
-    """
-    for name in (validated, quarantined):
-        if spark.catalog.tableExists(name):
-            raise RuntimeError(f"table already exists: {name}")
-    database = validated.split(".")[0] if "." in validated else spark.catalog.currentDatabase()
-    folder = f"{spark.catalog.getDatabase(database).locationUri.rstrip('/')}/checked_{uuid.uuid4().hex[:12]}"
+    """Write clean events to ``validated`` and events with reasons to ``quarantined``; both must be absent."""
     checked = event_quarantine_reasons(events).withColumn("clean", F.size("reasons") == 0)
-    checked.write.partitionBy("clean").parquet(folder)
-    clean_schema = events.schema
-    held_schema = checked.drop("clean").schema
-    spark.catalog.createTable(validated, path=f"{folder}/clean=true", source="parquet", schema=clean_schema)
-    spark.catalog.createTable(quarantined, path=f"{folder}/clean=false", source="parquet", schema=held_schema)
+    save_split(checked, "clean", validated, events.columns, quarantined, [*events.columns, "reasons"])
 
 
 def bronze_event_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -117,6 +117,23 @@ def replace_partitions(df: DataFrame, name: str, partition_by: list[str]) -> Non
         spark.conf.set(key, previous)
 
 
+def save_split(checked: DataFrame, passed: str, good: str, good_columns: list[str], bad: str, bad_columns: list[str]) -> None:
+    """Write rows that passed a check to table ``good`` and the others to ``bad``, reading the input once.
+
+    The rows are written in one pass into a folder split by the flag ``passed``, and the two
+    tables are catalogued over its halves, so no row is cached or written twice. Both must be absent.
+    """
+    spark = checked.sparkSession
+    for name in (good, bad):
+        if spark.catalog.tableExists(name):
+            raise RuntimeError(f"table already exists: {name}")
+    database = good.split(".")[0] if "." in good else spark.catalog.currentDatabase()
+    folder = f"{spark.catalog.getDatabase(database).locationUri.rstrip('/')}/checked_{uuid.uuid4().hex[:12]}"
+    checked.write.partitionBy(passed).parquet(folder)
+    for name, columns, value in ((good, good_columns, "true"), (bad, bad_columns, "false")):
+        spark.catalog.createTable(name, path=f"{folder}/{passed}={value}", source="parquet", schema=checked.select(*columns).schema)
+
+
 #: Partition column that names the run which wrote a partition.
 RUN = "written_by"
 

@@ -215,3 +215,18 @@ def test_roasts_that_are_no_numbers_are_null(spark):
     lines = spark.createDataFrame([("a.txt", i, f"x, {t}") for i, t in enumerate(texts)], "fileName string, lineNo int, line string")
     got = {r.lineNo: r.roast for r in D.parse_product_lines(lines, header=False).collect()}
     assert got == {0: None, 1: None, 2: None, 3: None, 4: None, 5: 7.5, 6: 7.0, 7: 0.5, 8: -10.0, 9: None}
+
+
+@pytest.mark.parametrize("folder", ["sf01", "odd"])
+def test_bad_lines_can_be_read_back(spark, request, folder):
+    from brewlake.catalog import scratch_database
+    from brewlake.sources import json_feed as J
+
+    data_dir = request.getfixturevalue(folder)
+    db = scratch_database(spark, "bad")
+    lines = spark.read.parquet(f"{data_dir}/json_lines.parquet").where("feed = 'customers'")
+    J.ingest_feed(lines, J.customer_fields(), f"{db}.good", f"{db}.bad")
+    every = feed(spark, data_dir, "customers")
+    good = [line_id for line_id, _ in parsed(every)]
+    assert sorted(r.lineId for r in spark.table(f"{db}.good").collect()) == sorted(good)
+    assert sorted(tuple(r) for r in spark.table(f"{db}.bad").collect()) == sorted(x for x in every if x[0] not in set(good))

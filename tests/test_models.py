@@ -51,30 +51,43 @@ def test_segments_cover_customers(spark, sf01):
 def test_recommendations_recover_held_out_taste(spark):
     from brewlake.operators.models import recommend_items
 
-    # Made-up ratings: customers a* like items 0-4 and dislike 5-9, customers b* the opposite.
+    # Made-up ratings: customers a* like items 0-4 and dislike 5-9, customers b* the opposite. Nobody rated
+    # item 10, and item 11 isn't on the menu.
     rows = []
-    held_out = set()
+    held_out = {}
     for g, liked in (("a", range(0, 5)), ("b", range(5, 10))):
         for c in range(12):
             cid = f"{g}{c}"
             for i in range(10):
-                if i in liked and (c + i) % 5 == 0:
-                    held_out.add((cid, f"I{i}"))
+                if (c + i) % 5 == 0:
+                    held_out[cid, f"I{i}"] = i in liked
                     continue
                 rows.append((cid, f"I{i}", 5 if i in liked else 1))
+            rows.append((cid, "I11", 5))
     ratings = spark.createDataFrame(rows, "customerId string, itemId string, rating int")
-    items = spark.createDataFrame([(f"I{i}", f"item {i}") for i in range(10)], "itemId string, name string")
-    recs = recommend_items(ratings, items, k=10, max_iter=15, reg=0.05)
-    scores = {(r.customerId, r.itemId): (r.score, r.already_rated) for r in recs.collect()}
-    # Every held-out liked item is predicted close to the liked score and
-    # above every item the customer disliked.
-    good = 0
-    for cid, item in held_out:
-        score, rated = scores[(cid, item)]
-        assert not rated
-        disliked = [scores[(cid, f"I{i}")][0] for i in range(10) if scores[(cid, f"I{i}")][0] < 3]
-        good += score >= 4 and all(score > d for d in disliked)
-    assert good / len(held_out) >= 0.9
+    items = spark.createDataFrame([(f"I{i}", f"item {i}") for i in range(11)], "itemId string, name string")
+    recs = {(r.customerId, r.itemId): r for r in recommend_items(ratings, items, k=10).collect()}
+    assert {key for key in recs if key[1] != "I10"} == set(held_out)
+    for (cid, item), liked in held_out.items():
+        score = recs[cid, item].score
+        assert score >= 4 if liked else score <= 2
+        assert recs[cid, item].rank == (1 if liked else 3) and recs[cid, "I10"].rank == 2
+
+
+def test_recommendations_without_ratings_or_menu(spark):
+    from brewlake.operators.models import recommend_items
+
+    ratings = spark.createDataFrame([("c", "x", 5), (None, "x", 5), ("d", None, 1)], "customerId string, itemId string, rating int")
+    items = spark.createDataFrame([("x", "X"), ("y", None), ("x", "X"), (None, "Z")], "itemId string, name string")
+    assert [(r.customerId, r.itemId, r.item_name) for r in recommend_items(ratings, items).collect()] == [("c", "y", None)]
+    assert recommend_items(ratings.limit(0), items).collect() == [] == recommend_items(ratings, items.limit(0)).collect()
+
+
+def test_recommended_items_are_new_and_on_the_menu(spark, sf01):
+    recs = M.item_recommendations(spark, sf01).select("customerId", "itemId")
+    rated = S.extract_customer_ratings(spark, sf01).where("rating BETWEEN 1 AND 5").select("customerId", "itemId")
+    assert recs.intersect(rated).count() == 0
+    assert recs.join(spark.read.parquet(f"{sf01}/menu_items.parquet"), "itemId", "left_anti").count() == 0
 
 
 def test_segments_recover_planted_groups(spark):
