@@ -34,9 +34,9 @@ def recommend_items(item_ratings: DataFrame, items: DataFrame, k: int = 5, shrin
     menu = sorted(names)
     pairs = item_ratings.where(F.col("customerId").isNotNull() & F.col("itemId").isNotNull() & F.col("rating").isNotNull()).groupBy(
         "customerId", "itemId").agg(F.avg("rating").alias("rating"))
-    known = F.create_map(*[x for i, item in enumerate(menu) for x in (F.lit(item), F.lit(i))])[F.col("itemId")] if menu else F.lit(None).cast("int")
+    numbers = items.sparkSession.createDataFrame(list(zip(menu, range(len(menu)))), "itemId string, item int")
     # One row a customer; each holds at most the menu.
-    customers = pairs.withColumn("item", known).groupBy("customerId").agg(
+    customers = pairs.join(F.broadcast(numbers), "itemId", "left").groupBy("customerId").agg(
         F.collect_list(F.when(F.col("item").isNotNull(), F.struct("item", "rating"))).alias("rated")).checkpoint()
     means = np.full(len(menu), np.nan)
     for r in customers.select(F.explode("rated").alias("r")).groupBy("r.item").agg(F.avg("r.rating").alias("mean")).collect():
@@ -67,7 +67,7 @@ def _item_similarity(customers: DataFrame, means: np.ndarray) -> np.ndarray:
     size = len(means)
     if customers.where(F.size("rated") > 0).limit(2).count() < 2:
         return np.zeros((size, size))
-    centre = F.array(*[F.lit(0.0 if np.isnan(m) else float(m)) for m in means])
+    centre = F.expr("array(" + ", ".join(f"{m}D" for m in np.nan_to_num(means).tolist()) + ")")
     ratings = F.map_from_entries("rated")
     leaning = F.transform(centre, lambda mean, i: F.coalesce(ratings[i] - mean, F.lit(0.0)))
     matrix = Correlation.corr(customers.select(array_to_vector(leaning).alias("leaning")), "leaning").first()[0].toArray()
