@@ -111,6 +111,7 @@ from brewlake.plans.jobs import (  # batch jobs
 )
 from brewlake.plans.snapshots import export_customers, snapshot_jdbc  # relational copies
 from brewlake.sinks import (  # writes
+    publish_partitions,
     replace_partitions,
     save_append,
     save_error_if_exists,
@@ -136,6 +137,7 @@ from brewlake.streaming.streams import (  # streams
     customer_rating_counts_stream,
     dedup_events_stream,
     json_ingest_stream,
+    store_rating_windows,
     store_rating_windows_stream,
 )
 
