@@ -5,7 +5,8 @@ header, footer, form, advert or the like are left out. Each other line counts wi
 length of its text, or with nothing if it is all links, and the lengths are summed over
 a sliding window of lines. The text surges where the sums rise from nothing and dives
 where they fall back; the article is what lies between, in the stretch with the most
-text. Where a page marks its article, the marks are the surge and the dive.
+text. What a page marks as its article weighs more. If it outweighs all stretches of other
+text, the marks are the surge and the dive; if not, as with a teaser, it is text like any other.
 """
 
 from __future__ import annotations
@@ -21,6 +22,8 @@ from pyspark.sql import DataFrame
 
 #: Lines in the sliding window.
 WINDOW = 3
+#: Characters that a line marked as article counts with, besides twice its own.
+MARK_WEIGHT = 100
 TOKENS = re.compile(
     r"<!--.*?(?:-->|\Z)|<!\[CDATA\[.*?(?:\]\]>|\Z)"
     r"|<(?P<raw>script|style|noscript|template|textarea|title|iframe|svg|select|button)\b(?:[^>\"']|\"[^\"]*\"|'[^']*')*>.*?(?:</(?P=raw)\s*>|\Z)"
@@ -65,11 +68,12 @@ def _extracted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def article(page: str) -> str:
     """The main text of one page."""
     kept = [x for x in lines(page) if not x.boilerplate]
-    if any(x.marked for x in kept):
-        kept = [x for x in kept if x.marked]
-        start, end = 0, len(kept)
-    else:
-        start, end = between_surge_and_dive(np.array([0 if x.links else len(x.text) for x in kept], np.int64))
+    weight = np.array([2 * len(x.text) + MARK_WEIGHT if x.marked else 0 if x.links else len(x.text) for x in kept], np.int64)
+    marked = np.array([x.marked for x in kept], bool)
+    start, end = between_surge_and_dive(weight[~marked])
+    if weight[marked].sum() > weight[~marked][start:end].sum():
+        kept, weight = [x for x in kept if x.marked], weight[marked]
+    start, end = between_surge_and_dive(weight)
     return " ".join(x.text for x in kept[start:end])
 
 

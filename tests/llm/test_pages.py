@@ -22,6 +22,7 @@ TEXT = "The long first paragraph of the article, with several words. "
     ("<div class=shadow>kept</div><div class='ad slot'>gone</div><form><p>Sign up</p></form>", "kept"),
     ("<article>a &lt;b&gt; &eacute;&#8364;&nbsp;c<style>p{}", "a <b> é€ c"),
     ("<p>x</p><span class='share-buttons'>Tweet</span><p>y</p>", "x y"),
+    ("<article><p>Teaser</p></article><p>" + TEXT * 9 + "</p><p>End</p>", "Teaser " + TEXT * 9 + "End"),
 ])
 def test_article(page, text):
     assert article(page) == text
