@@ -14,6 +14,7 @@ from __future__ import annotations
 import html as references
 import re
 from collections.abc import Iterator
+from functools import lru_cache
 from typing import NamedTuple
 
 import numpy as np
@@ -39,9 +40,13 @@ BOILERPLATE = set("nav header footer aside form menu dialog head".split())
 ARTICLE = set("article main".split())
 #: Words in a class, id or role that mark a part of the page as something other than its article.
 BOILERPLATE_NAMES = re.compile(
-    r"(?<![a-z])(?:ads?|advert(?:s|isement|ising)?|banner|breadcrumbs?|comments?|complementary|contentinfo|cookies?|consent|"
+    r"ads?|advert(?:s|isement|ising)?|banner|breadcrumbs?|comments?|complementary|contentinfo|cookies?|consent|"
     r"disqus|footer|gdpr|header|masthead|menu|modal|nav(?:bar|igation)?|newsletter|notices?|popup|promo(?:tion)?|related|replies|"
-    r"respond|share|sharing|sidebar|social|sponsor(?:ed)?|subscribe|toolbar|widget)(?![a-z])", re.I)
+    r"respond|share|sharing|sidebar|social|sponsor(?:ed)?|subscribe|toolbar|widget")
+#: Words that may stand beside them in one name. Any other, as in "has-sidebar" or "no-comments", tells of something else.
+PLACES = set("site page main top bottom left right upper lower global primary secondary sub mobile desktop sticky fixed post posts entry article "
+             "user blog area section box block bar button buttons link links list item items icons inner outer content wrap wrapper "
+             "container holder group row column form text title slot unit media network".split())
 NAMES = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.I)
 HIDDEN = re.compile(r"(?:^|\s)hidden(?:\s|=|/|$)|display\s*:\s*none|aria-hidden\s*=\s*[\"']?true", re.I)
 SPACE = re.compile(r"\s+")
@@ -68,6 +73,7 @@ def _extracted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def article(page: str) -> str:
     """The main text of one page."""
     kept = [x for x in lines(page) if not x.boilerplate]
+    kept = _with_wrapped_article(kept)
     weight = np.array([2 * len(x.text) + MARK_WEIGHT if x.marked else 0 if x.links else len(x.text) for x in kept], np.int64)
     marked = np.array([x.marked for x in kept], bool)
     start, end = between_surge_and_dive(weight[~marked])
@@ -77,6 +83,15 @@ def article(page: str) -> str:
     return " ".join(x.text for x in kept[start:end])
 
 
+def _with_wrapped_article(kept: list[Line]) -> list[Line]:
+    """Leave out articles in wrappers named as boilerplate, but for one that holds most of the page's text."""
+    sizes: dict[int, int] = {}
+    for x in kept:
+        sizes[x.wrapped] = sizes.get(x.wrapped, 0) + len(x.text)
+    longest = max(sizes, key=lambda k: (k > 0) * sizes[k], default=0)
+    return [x for x in kept if not x.wrapped or x.wrapped == longest and sizes[longest] > sizes.get(0, 0)]
+
+
 def between_surge_and_dive(weight: np.ndarray) -> tuple[int, int]:
     """First line of the heaviest stretch of windows that hold text, and the line after its last."""
     if not weight.any():
@@ -94,20 +109,22 @@ class Line(NamedTuple):
     text: str
     boilerplate: bool
     marked: bool  # within an element that marks the article
+    wrapped: int  # number of the article, if that is in a wrapper named as boilerplate, or 0
     links: bool  # nothing but links
 
 
 def lines(page: str) -> Iterator[Line]:
     """Lines with text, in page order."""
-    open_tags: list[tuple[str, bool, bool]] = []
+    open_tags: list[tuple[str, bool, bool, int, bool]] = []
     parts: list[str] = []
-    plain, in_link, at, state = False, False, 0, (False, False)
+    # Of the open elements: boilerplate, within an article, its number if wrapped, in a wrapper named as boilerplate.
+    plain, in_link, at, wrapped, state = False, False, 0, 0, (False, False, 0, False)
 
     def line() -> Iterator[Line]:
         nonlocal plain
         text = SPACE.sub(" ", references.unescape("".join(parts))).strip()
         if text:
-            yield Line(text, *state, not plain)
+            yield Line(text, state[0] or state[3] and not state[1], state[1], state[2], not plain)
         parts.clear()
         plain = False
 
@@ -143,8 +160,12 @@ def lines(page: str) -> Iterator[Line]:
             del open_tags[held:]
         open_tags.append((name, *state))
         # A header within the article is its heading; outside, it is the site's.
-        own = name in BOILERPLATE and not (name == "header" and state[1]) or named and name not in ("html", "body", *ARTICLE)
-        state = (state[0] or own, state[1] or name in ARTICLE)
+        by_name = named and name not in ("html", "body", *ARTICLE)
+        own = name in BOILERPLATE and not (name == "header" and state[1]) or by_name and (state[1] or bool(HIDDEN.search(attributes)))
+        if name in ARTICLE and state[3] and not state[1]:
+            wrapped += 1
+            state = (state[0], True, wrapped, True)
+        state = (state[0] or own, state[1] or name in ARTICLE, state[2], state[3] or by_name)
     read(page[at:])
     yield from line()
 
@@ -153,4 +174,12 @@ def _named(attributes: str | None) -> bool:
     """Whether a tag's class, id or role speaks of boilerplate, or the tag is hidden."""
     if not attributes or attributes.isspace():
         return False
-    return any(BOILERPLATE_NAMES.search(a or b or c) for a, b, c in NAMES.findall(attributes)) or bool(HIDDEN.search(attributes))
+    names = " ".join(a or b or c for a, b, c in NAMES.findall(attributes)).split()
+    return any(map(_boilerplate_name, names)) or bool(HIDDEN.search(attributes))
+
+
+@lru_cache(maxsize=10_000)
+def _boilerplate_name(name: str) -> bool:
+    words = re.findall("[a-z]+", name.lower())
+    parts = [w for w in words if BOILERPLATE_NAMES.fullmatch(w)]
+    return bool(parts) and all(w in PLACES or w in parts for w in words)
