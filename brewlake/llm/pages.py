@@ -5,7 +5,7 @@ header, footer, form, advert or the like are left out. Each other line counts wi
 length of its text, or with nothing if it is all links, and the lengths are summed over
 a sliding window of lines. The text surges where the sums rise from nothing and dives
 where they fall back; the article is what lies between, in the stretch with the most
-text. What a page marks as its article weighs more. If it outweighs all stretches of other
+text. Lists of links may part an article, so stretches of running text count as one. What a page marks as its article weighs more. If it outweighs all stretches of other
 text, the marks are the surge and the dive; if not, as with a teaser, it is text like any other.
 """
 
@@ -25,6 +25,8 @@ from pyspark.sql import DataFrame
 WINDOW = 3
 #: Characters that a line marked as article counts with, besides twice its own.
 MARK_WEIGHT = 100
+#: Characters of a line that is running text, not a heading or label.
+RUNNING_TEXT = 80
 TOKENS = re.compile(
     r"<!--.*?(?:-->|\Z)|<!\[CDATA\[.*?(?:\]\]>|\Z)"
     r"|<(?P<raw>script|style|noscript|template|textarea|title|iframe|svg|select|button)\b(?:[^>\"']|\"[^\"]*\"|'[^']*')*>.*?(?:</(?P=raw)\s*>|\Z)"
@@ -93,7 +95,10 @@ def _with_wrapped_article(kept: list[Line]) -> list[Line]:
 
 
 def between_surge_and_dive(weight: np.ndarray) -> tuple[int, int]:
-    """First line of the heaviest stretch of windows that hold text, and the line after its last."""
+    """First line of the heaviest stretch of windows that hold text, and the line after its last.
+
+    Stretches with running text are joined first, with all that lies between them.
+    """
     if not weight.any():
         return 0, 0
     sums = np.convolve(weight, np.ones(WINDOW, np.int64))  # of the windows that end at each line
@@ -101,6 +106,9 @@ def between_surge_and_dive(weight: np.ndarray) -> tuple[int, int]:
     surges, dives = np.flatnonzero(alive[1:] & ~alive[:-1]), np.flatnonzero(alive[:-1] & ~alive[1:])
     total = np.append(0, np.cumsum(weight))
     ends = np.minimum(dives - WINDOW + 1, len(weight))
+    running = np.flatnonzero(np.maximum.reduceat(weight, surges) >= RUNNING_TEXT)
+    if len(running):
+        ends[running[0]] = ends[running[-1]]
     best = int(np.argmax(total[ends] - total[surges]))
     return int(surges[best]), int(ends[best])
 

@@ -23,6 +23,8 @@ TEXT = "The long first paragraph of the article, with several words. "
     ("<article>a &lt;b&gt; &eacute;&#8364;&nbsp;c<style>p{}", "a <b> é€ c"),
     ("<p>x</p><span class='share-buttons'>Tweet</span><p>y</p>", "x y"),
     ("<article><p>Teaser</p></article><p>" + TEXT * 9 + "</p><p>End</p>", "Teaser " + TEXT * 9 + "End"),
+    ("<p>" + TEXT * 2 + "</p>" + "<p><a href=x>Source</a></p>" * 4 + "<p>" + TEXT * 3 + "</p>", TEXT * 2 + "Source " * 4 + TEXT.strip() + (" " + TEXT.strip()) * 2),
+    ("<p>Short</p>" + "<p><a href=x>Menu</a></p>" * 4 + "<p>" + TEXT * 3 + "</p>", (TEXT * 3).strip()),
     ("<div class='layout has-sidebar'><article><p>x</p></article><div class=sidebar-left>Ad</div></div>", "x"),
     ("<div class='no-comments'><p>x</p></div><div class='comment-list'>Me too</div>", "x"),
     ("<div class=sidebar><main><p>" + TEXT + "</p></main>More</div><p>y</p>", TEXT.strip()),
