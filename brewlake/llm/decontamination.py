@@ -3,8 +3,9 @@
 Benchmark passages are indexed by latent semantic analysis: a randomised SVD of their
 TF-IDF vectors, with document frequencies counted over the whole corpus. Every passage
 of every document is projected into the latent space and compared with all benchmark
-passages by cosine. What comes near is then compared word by word: the longest common
-subsequence must cover most of the benchmark passage, and its answer must be there.
+passages by cosine. A long benchmark passage is searched for in overlapping parts. What
+comes near is then compared word by word: the longest common subsequence must cover most
+of the whole benchmark passage, and its answer must be there.
 """
 
 from __future__ import annotations
@@ -23,10 +24,13 @@ BLOCK_WORDS = 16
 #: Benchmark passages searched for in one pass over the corpus; more take more passes. They share few words,
 #: so the latent space needs about as many dimensions as there are passages.
 ITEMS_AT_ONCE = 256
+#: Longer benchmark passages are searched for in parts of PART_WORDS, each overlapping the next by half at least, as a
+#: pair of blocks holds too little of a long passage to come near it. So many parts are searched for at once.
+WHOLE_WORDS, PART_WORDS, PARTS_AT_ONCE = 48, 2 * BLOCK_WORDS, 512
 POWER_STEPS = 3
 #: Words in over a tenth of the documents (and this many) are left out, unless an item would keep fewer than MIN_WORDS.
 COMMON_DOCUMENTS, MIN_WORDS = 1000, 5
-#: Least cosine in the latent space, and least share of the benchmark passage's weight, of a candidate.
+#: Least cosine in the latent space, and least share of the weight of the benchmark passage or its part, of a candidate.
 NEAR, COVERED = 0.4, 0.3
 
 LEAKS = "doc_id long, item_id long, first_word long, overlap double, answer_overlap double"
@@ -75,12 +79,24 @@ def _search(texts: DataFrame, items: DataFrame, min_overlap: float, min_answer:
             frequency[r.word] = r.n
     weight = np.log((1 + total) / (1 + np.minimum(frequency, total))) + 1e-3
     rare = frequency <= max(COMMON_DOCUMENTS, total / 10)
-    for item in index.items:
-        if rare[item].sum() < MIN_WORDS:
-            rare[item] = True
-    index.weight = np.where(rare, weight, 0)
-    index.latent = _randomised_svd(texts.sparkSession, index, index.weight) * index.weight[:, None]
-    return texts.mapInArrow(lambda batches: _leaks(batches, index, min_overlap, min_answer), LEAKS)
+    parts = [(i, part) for i, item in enumerate(index.items) for part in _parts(item)]
+    for _, part in parts:
+        if rare[part].sum() < MIN_WORDS:
+            rare[part] = True
+    found = None
+    for at in range(0, len(parts), PARTS_AT_ONCE):
+        space = _Space(texts.sparkSession, parts[at:at + PARTS_AT_ONCE], np.where(rare, weight, 0))
+        leaks = texts.mapInArrow(lambda batches, space=space: _leaks(batches, index, space, min_overlap, min_answer), LEAKS)
+        found = leaks if found is None else found.unionByName(leaks)
+    return found if found is not None else texts.sparkSession.createDataFrame([], LEAKS)
+
+
+def _parts(item: np.ndarray) -> list[np.ndarray]:
+    """The stretches in which a benchmark passage is searched for: itself, or parts that cover it."""
+    if len(item) <= WHOLE_WORDS:
+        return [item] if len(item) else []
+    last = len(item) - PART_WORDS
+    return [item[a:a + PART_WORDS] for a in np.linspace(0, last, -(-last // BLOCK_WORDS) + 1).astype(int).tolist()]
 
 
 def _words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -102,7 +118,18 @@ class _Index:
         self.answers = []
         for item, a, b in zip(self.items, given_first[:-1], given_first[1:]):
             self.answers.append(numbers[len(hashes) + a:len(hashes) + b] if b > a else item[-max(1, len(item) // 4):])
-        self.weight, self.latent = np.zeros(len(self.vocabulary)), np.zeros((len(self.vocabulary), 0))
+
+
+class _Space:
+    """The latent space of some parts of benchmark passages, over the words with a weight in them."""
+
+    def __init__(self, spark, parts: list[tuple[int, np.ndarray]], weight: np.ndarray):
+        self.item = np.array([i for i, _ in parts])
+        held = [part[weight[part] > 0] for _, part in parts]
+        self.words = np.unique(np.concatenate(held))
+        self.parts = [np.searchsorted(self.words, part) for part in held]
+        self.weight = weight[self.words]
+        self.latent = _randomised_svd(spark, self.parts, self.weight) * self.weight[:, None]
 
 
 def find(hashes: np.ndarray, vocabulary: np.ndarray) -> np.ndarray:
@@ -146,17 +173,17 @@ def _frequencies(batches: Iterator[pa.RecordBatch], vocabulary: np.ndarray) -> I
                                      names=["word", "documents"])
 
 
-def _randomised_svd(spark, index: _Index, weight: np.ndarray) -> np.ndarray:
+def _randomised_svd(spark, parts: list[np.ndarray], weight: np.ndarray) -> np.ndarray:
     """Leading right singular vectors of the benchmark's TF-IDF matrix.
 
     Each step multiplies a random basis by the matrix and its transpose. Spark's tasks
     hold rows of the matrix and add up their shares; only the narrow basis comes back.
     """
-    size = len(index.vocabulary)
-    rank = min(len(index.items), size)
+    size = len(weight)
+    rank = min(len(parts), size)
     basis = np.linalg.qr(np.random.default_rng(0).normal(size=(size, rank)))[0]
-    rows = spark.createDataFrame([(x.tolist(),) for x in index.items if len(x)], "words array<int>").repartition(
-        max(1, len(index.items) // 2000)
+    rows = spark.createDataFrame([(x.tolist(),) for x in parts], "words array<int>").repartition(
+        max(1, len(parts) // 2000)
     ).cache()
 
     def share(batches, basis):
@@ -191,15 +218,15 @@ def common_words(one: np.ndarray, other: np.ndarray) -> int:
     return len(one) - row.bit_count()
 
 
-def _leaks(batches: Iterator[pa.RecordBatch], index: _Index, min_overlap: float, min_answer: float) -> Iterator[pa.RecordBatch]:
-    used = np.flatnonzero(index.weight)
-    finder, latent = _Finder(index.vocabulary[used]), index.latent[used].astype(np.float32)
-    own = np.array([index.latent[x].sum(axis=0) if len(x) else np.zeros(latent.shape[1]) for x in index.items], np.float32)
+def _leaks(batches: Iterator[pa.RecordBatch], index: _Index, space: _Space, min_overlap: float,
+           min_answer: float) -> Iterator[pa.RecordBatch]:
+    finder, latent = _Finder(index.vocabulary[space.words]), space.latent.astype(np.float32)
+    own = np.array([space.latent[x].sum(axis=0) for x in space.parts], np.float32)
     norm = np.linalg.norm(own, axis=1)
     norm[norm == 0] = np.inf
     own = (own / norm[:, None]).T
     # A word adds at most this to a passage's product with any item, so light passages need no projection.
-    most = np.max([np.bincount(x, minlength=len(index.vocabulary)) for x in index.items], axis=0)[used] * index.weight[used] ** 2
+    most = np.max([np.bincount(x, minlength=len(space.words)) for x in space.parts], axis=0) * space.weight ** 2
     least = COVERED * norm.min() ** 2
     for batch in batches:
         for chunk in text_chunks(batch):
@@ -231,7 +258,7 @@ def _leaks(batches: Iterator[pa.RecordBatch], index: _Index, min_overlap: float,
                 passage[follows[some]] += sums[row[some[follows[some]] + 1]]
                 length = np.linalg.norm(passage, axis=1)
                 a, b = np.nonzero(passage @ own >= np.maximum(NEAR * length[:, None], COVERED * norm[None, :]))
-                for p, i in zip(some[a].tolist(), b.tolist()):
+                for p, i in dict.fromkeys(zip(some[a].tolist(), space.item[b].tolist())):
                     d, item = doc[p], index.items[i]
                     first = first_word[d] + (block[p] - first_word[d]) * BLOCK_WORDS
                     begin, end = max(first_word[d], first - len(item)), min(first_word[d + 1], first + 2 * BLOCK_WORDS + len(item))

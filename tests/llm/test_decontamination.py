@@ -32,6 +32,21 @@ def test_copies_and_rewordings_are_found_and_others_left(spark, documents):
     assert {r.doc_id for r in kept.select("doc_id").collect()} == set(range(len(texts))) - {d for d, _ in want}
 
 
+def test_long_passages_are_found_whole_and_reworded(spark, documents):
+    rng = random.Random(5)
+    items = [passages(rng, 1, n)[0] for n in (70, 100, 150, 200, 400, 1000) for _ in range(3)]
+    texts, want = [], set()
+    for i, item in enumerate(items):
+        reworded = " ".join("other" if k % 3 == 0 else w for k, w in enumerate(item.split()))
+        third = " ".join(item.split()[:len(item.split()) // 3])
+        for copy in (item, reworded, third):
+            if copy != third:
+                want.add((len(texts), i))
+            texts.append(" ".join([*passages(rng, 1, rng.randrange(150)), copy, *passages(rng, 1, 80)]))
+    benchmark = spark.createDataFrame(list(enumerate(items)), "item_id long, text string")
+    assert {(r.doc_id, r.item_id) for r in benchmark_leaks(documents(texts), benchmark).collect()} == want
+
+
 def test_a_given_answer_must_be_there(spark, documents):
     question = " ".join(f"q{i}" for i in range(20))
     benchmark = spark.createDataFrame([(1, question, "forty two")], "item_id long, text string, answer string")
