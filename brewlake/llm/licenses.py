@@ -65,6 +65,10 @@ RULES = [
 ]
 #: Every known sentence holds one of these, so a text or sentence without them needs no closer look.
 SIGNS = ("licen", "redistribut", "permission", "warrant", "public domain")
+#: The sentence of the BSD licences on endorsement, which names the holder in many ways, and its known wording.
+HOLDER_CLAUSE = re.sub(" ", "[^a-z0-9]+", (
+    r"\b(?:neither (?:the names? of|my name)(?: [a-z0-9]+){0,60}? may be|(?:the names? of(?: (?!names?\b)[a-z0-9]+){1,40}?|my name) may not be)"
+    r" used to endorse or promote products derived from this software without(?: specific)?(?: prior)?(?: written)? permission\b"))
 #: Where a sentence ends: closing punctuation before white space, or an empty line.
 SENTENCE_END = r"(?<=[.!?;:])\s+|\n\s*\n"
 
@@ -94,7 +98,7 @@ def license_matches(documents: DataFrame) -> DataFrame:
 
     One row per match, in no order: ``first_sentence`` counts from 0, ``sentences`` tells
     how many known ones the rule took. Where several rules start at one sentence, the
-    longest holds. Case, punctuation and line breaks don't matter, and a sentence may also
+    longest holds. Case, punctuation, line breaks and the name of a BSD licence's holder don't matter, and a sentence may also
     stand on a line of its own among others. Null and empty texts give no rows; repeated
     rows and rows without an id each give their own.
     """
@@ -102,7 +106,9 @@ def license_matches(documents: DataFrame) -> DataFrame:
     rules = F.array(*(F.struct(F.lit(len(ids)).alias("size"), F.lit(name).alias("license"), F.array(*map(F.lit, ids)).alias("ids"))
                       for name, ids in sorted(RULES, key=lambda r: -len(r[1]))))
     plain = lambda text: F.trim(F.regexp_replace(text, "[^a-z0-9]+", " "))
-    small = documents.select("doc_id", F.lower("text").alias("_text")).where(_signed(F.col("_text")))
+    small = documents.select("doc_id", F.lower("text").alias("_text")).where(_signed(F.col("_text"))).select(
+        "doc_id", F.when(F.contains("_text", F.lit("endorse")), F.regexp_replace("_text", HOLDER_CLAUSE, _plain(SENTENCES["bsd-names"])))
+        .otherwise(F.col("_text")).alias("_text"))
     numbered = F.transform(F.split("_text", SENTENCE_END), lambda s, i: F.struct(i.alias("at"), s.alias("text")))
     signed = small.select("doc_id", F.filter(numbered, lambda s: _signed(s["text"])).alias("_signed"))
     # A sentence as a whole, or else each of its lines.

@@ -23,6 +23,16 @@ def test_notices_and_full_texts(documents):
                    (8, "GPL-3.0-only", 3000, 1): 1, (8, "Apache-2.0", 3001, 1): 1}
 
 
+def test_any_holder_in_the_third_bsd_clause(documents):
+    start = " ".join(SENTENCES[i] for i in ("bsd-grant", "bsd-source", "bsd-binary"))
+    end = " used to endorse or promote products\n * derived from this software without specific prior written permission."
+    clauses = ["Neither the name of the copyright holder nor the names of its contributors may be", "Neither the name of the University nor the names of its\n * contributors may be",
+               "Neither the name of Example Inc. nor the names of its contributors may be", "Neither the names of the authors nor of the Laboratory may be",
+               "The name of the author may not be", "The names may be"]
+    got = {r.doc_id: (r.license, r.sentences) for r in license_matches(documents([f"{start}\n * 3. {c}{end}" for c in clauses])).collect()}
+    assert got == {**{i: ("BSD-3-Clause", 4) for i in range(5)}, 5: ("BSD-2-Clause", 3)}
+
+
 def test_every_licence_line_of_a_corpus(spark, data_root):
     documents = spark.read.parquet(os.path.join(data_root, "sf0.1", "documents.parquet"))
     lines = {SENTENCES[i]: name for name, ids in RULES if len(ids) == 1 for i in ids}
