@@ -50,10 +50,10 @@ def near_vectors(vectors: DataFrame, threshold: float = 0.95) -> DataFrame:
                            F.lit(True).alias("kept"))
     pairs = vector_links(distinct, int(size), int(width), threshold).checkpoint()
     counts = pairs.where("b is null").groupBy(F.col("a").alias("node")).agg(F.sum("links").alias("near"))
-    groups = connected_components(pairs.where("b is not null"))
+    groups = _named(connected_components(pairs.where("b is not null")), distinct)
     named = distinct.join(counts, "node", "left").join(groups, "node", "left").select(
         "embedding", (F.coalesce("near", F.lit(0)) + F.col("copies") - 1).alias("n_links"),
-        F.coalesce("component", "first_id").alias("component_id"))
+        F.when(F.col("component").isNull(), F.col("first_id")).otherwise(F.col("component.id")).alias("component_id"))
     open_rows = rows.where(~fit).select("vec_id", F.lit(0).cast("long").alias("n_links"), F.col("vec_id").alias("component_id"))
     return (
         rows.where(fit).join(named, "embedding").select("vec_id", F.col("n_links").cast("long").alias("n_links"), "component_id")
@@ -62,6 +62,19 @@ def near_vectors(vectors: DataFrame, threshold: float = 0.95) -> DataFrame:
     )
 
 
+def _named(groups: DataFrame, distinct: DataFrame) -> DataFrame:
+    """Name each group by its smallest real id: ``node, component``, a struct whose ``id`` is null if no member has one.
+
+    Only groups whose smallest node is no real id need another name.
+    """
+    own = distinct.select("node", "first_id")
+    unnamed = groups.where("node = component").join(own.where("first_id is null"), "node").select("component")
+    names = groups.join(unnamed, "component").join(own, "node").groupBy("component").agg(
+        F.min("first_id").alias("name"), F.lit(True).alias("renamed"))
+    return groups.join(names, "component", "left").select(
+        "node", F.struct(F.when(F.col("renamed"), F.col("name")).otherwise(F.col("component")).alias("id")).alias("component"))
+
+
 def vector_links(distinct: DataFrame, size: int, width: int, threshold: float) -> DataFrame:
     """Compare ``node, embedding, copies``: rows ``a, null, links`` add up to link counts, ``a, b`` keep groups connected."""
     number = min(MAX_PIVOTS, -(-size // BLOCK_ROWS) * 2)

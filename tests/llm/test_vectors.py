@@ -33,6 +33,18 @@ def test_links_match_all_pairs(spark, monkeypatch, block):
     assert got == want
 
 
+def test_vectors_without_an_id_take_no_name_from_their_group(spark):
+    rng = np.random.default_rng(4)
+    rows = []
+    for group in range(8):
+        centre = rng.normal(size=16)
+        near = [(centre + rng.normal(size=16) * 0.01).tolist() for _ in range(6)]
+        rows += [(None if k < 3 else 10 * group + k, v) for k, v in enumerate(near)]
+    got = near_vectors(spark.createDataFrame(rows, "vec_id long, embedding array<double>"), 0.95).collect()
+    assert sorted(r.vec_id for r in got if r.kept) == [10 * group + 3 for group in range(8)]
+    assert {(r.n_links, r.component_id % 10) for r in got} == {(5, 3)} and len(got) == 48
+
+
 def test_no_vectors(spark):
     empty = spark.createDataFrame([], "vec_id long, embedding array<float>")
     assert near_vectors(empty).collect() == []
