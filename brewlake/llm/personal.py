@@ -1,8 +1,8 @@
 """Personal data in documents: well-formed identifiers, and those their context gives away.
 
 Emails, IP addresses, card and phone numbers are found by their form. They are the seeds
-of a search for identifiers of other forms: the words that stand before an identifier are
-a pattern, and patterns and the values seen behind them make a graph. A pattern is worth
+of a search for identifiers of other forms: the last two words before an identifier are a
+pattern, the last word alone is another, and patterns and the values seen behind them make a graph. A pattern is worth
 the share of its values that are identifiers, a value as much as its best patterns, and a
 few rounds of this let patterns vouch for values no form describes. All steps are
 built-in DataFrame functions.
@@ -23,10 +23,10 @@ FORMS = {
 }
 #: Kind of the identifiers found by their context.
 CONTEXTUAL = "id"
-#: Words that may be identifiers of another form: at least this many characters, some of them digits.
-CANDIDATE = r"(?<!\S)[^\s0-9]*+[0-9]\S*+"
+#: Words that may be identifiers of another form, or numbers in groups: at least this many characters, some of them digits.
+CANDIDATE = r"(?<!\S)(?:[(]?[0-9][0-9()/-]*+(?:\x20[(]?[0-9][0-9()/-]*+){1,7}+(?![^\s.,;:!?\"'>\]])|[^\s0-9]*+[0-9]\S*+)"
 CANDIDATE_CHARACTERS, CANDIDATE_DIGITS = 6, 4
-#: Characters before an identifier in which its pattern, the last two words, is looked for.
+#: Characters before an identifier in which its pattern, the last two words or the only one, is looked for.
 CONTEXT_CHARACTERS = 60
 SPAN = "struct<kind:string,start:int,end:int,value:string,pattern:string>"
 
@@ -41,7 +41,7 @@ def _found(text: Column, kind: str, form: str) -> Column:
         end = start + F.coalesce(F.length(part["value"]), F.lit(0))
         context = F.substring(text, F.greatest(F.lit(1), start - CONTEXT_CHARACTERS + 1), F.least(start, F.lit(CONTEXT_CHARACTERS)))
         span = F.struct(F.lit(kind).alias("kind"), start.alias("start"), end.alias("end"), part["value"].alias("value"),
-                        F.lower(F.regexp_extract(context, r"(\S+\s+\S+)[\s\"'(<\[]*$", 1)).alias("pattern"))
+                        F.lower(F.regexp_extract(context, r"((?:\S+\s+)?\S+)[\s\"'(<\[]*$", 1)).alias("pattern"))
         return F.struct(end.alias("at"), F.when(part["value"].isNull(), done["spans"]).otherwise(
             F.array_append(done["spans"], span)).cast(f"array<{SPAN}>").alias("spans"))
 
@@ -84,14 +84,20 @@ def identifier_spans(documents: DataFrame) -> DataFrame:
     return found.select("doc_id", "text_key", "base", F.filter("others", lambda x: likely(x) & apart(x)).alias("candidates"))
 
 
+def _patterns(span: str) -> Column:
+    """The last two words before an identifier, and the last one; none where nothing stands before it."""
+    both = F.col(f"{span}.pattern")
+    return F.explode(F.array_distinct(F.filter(F.array(both, F.regexp_extract(both, r"\S+$", 0)), lambda p: p != "")))
+
+
 def trusted_patterns(spans: DataFrame, rounds: int = 3, min_score: float = 0.8, min_values: int = 3) -> DataFrame:
     """Patterns that vouch for what follows them: ``pattern``.
 
     A pattern needs ``min_values`` different values and a score of ``min_score``. Each round takes
     in the values of the patterns trusted so far; ``rounds`` bounds how far trust spreads from the seeds.
     """
-    edge = lambda column, seed: spans.select(F.explode(column).alias("s")).where("s.pattern <> ''").groupBy(
-        F.col("s.pattern").alias("pattern"), F.col("s.value").alias("value")).agg(F.lit(seed).alias("seed"))
+    edge = lambda column, seed: spans.select(F.explode(column).alias("s")).select(
+        _patterns("s").alias("pattern"), F.col("s.value").alias("value")).groupBy("pattern", "value").agg(F.lit(seed).alias("seed"))
     edges = edge("base", 1.0).unionByName(edge("candidates", 0.0)).groupBy("pattern", "value").agg(F.max("seed").alias("seed")).checkpoint()
     values = edges.groupBy("value").agg(F.max("seed").alias("score"))
     for _ in range(rounds):
@@ -112,7 +118,7 @@ def personal_data(documents: DataFrame) -> DataFrame:
     spans = identifier_spans(documents).checkpoint()
     hits = (
         spans.select("doc_id", "text_key", F.explode("candidates").alias("s"))
-        .join(trusted_patterns(spans), F.col("s.pattern") == F.col("pattern"), "left_semi")
+        .select("*", _patterns("s").alias("pattern")).join(trusted_patterns(spans), "pattern", "left_semi")
         .groupBy(F.col("doc_id").alias("_id"), F.col("text_key").alias("_key")).agg(F.sort_array(F.collect_set("s")).alias("found"))
     )
     same = F.col("doc_id").eqNullSafe(F.col("_id")) & (F.col("text_key") == F.col("_key"))

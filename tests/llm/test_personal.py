@@ -63,6 +63,15 @@ def test_context_gives_away_other_identifiers(documents):
     assert out[13][0] == texts[13] and out[15][0] is None and out[16][0] == "x" and len(out) == 17
 
 
+def test_a_label_of_one_word_is_enough(documents):
+    starts = ["Seen yesterday. ", "Call the office. ", "Closed on Monday. ", "", "Ask Kim. ", "New here? "]
+    texts = [f"{s}Phone: +49 30 555010{i} or later" for i, s in enumerate(starts)] + [
+        "Write to us. Phone: 030 1234567, or come by", "Phone: (030)1234568", "Built in 1998 2004 and sold"]
+    out = {r.doc_id: r.text for r in redact(documents(texts)).collect()}
+    assert out[3] == "Phone: [PHONE] or later"
+    assert out[6] == "Write to us. Phone: [ID], or come by" and out[7] == "Phone: [ID]" and out[8] == texts[8]
+
+
 def test_repeated_rows_missing_ids_and_no_rows(documents):
     rows = [(None, "a@b.co"), (None, None), (3, "a@b.co"), (3, "a@b.co"), (3, "é a@b.co")]
     assert sorted((r.doc_id or 0, r.text or "") for r in redact(documents(rows)).collect()) == [
