@@ -4,7 +4,9 @@ Documents are parsed as in relative Lempel-Ziv compression. The reference is
 the whole corpus before the current word, cut into blocks: a block is a run
 of 20-word windows that share their smallest six-word hash, so equal windows
 always fall into equally named blocks, and a document is compared only with
-the reference blocks of the same name. A factor is the longest run of windows
+the reference blocks of the same name. Where a stock phrase with changing text
+around it would make a name too common, each of its windows is a block of its
+own, named by its full hash. A factor is the longest run of windows
 that all occur earlier. Windows that cross from one factor into the next are
 windows of a block like any other, so nothing is missed at a boundary.
 """
@@ -27,6 +29,9 @@ ANCHOR_WORDS = 6
 HASH_BYTES = 6
 #: Windows that a task compares at once.
 GROUP_WINDOWS = 1_000_000
+#: One document in so many is looked at to find names that more windows share. This settles how windows are dealt out,
+#: not what is compared: equal windows meet under either name.
+SAMPLED = 64
 
 BLOCKS = "anchor long, doc_id long, first int, known int, windows binary"
 SPANS = "doc_id long, first int, windows int"
@@ -41,10 +46,19 @@ def repeated_spans(documents: DataFrame, window: int = 20) -> DataFrame:
     Documents without an id, null texts and texts under ``window`` words give
     no rows. A row that is repeated whole is no repeat of itself.
     """
-    blocks = documents.where("doc_id is not null").select("doc_id", "text").mapInArrow(
-        lambda batches: _blocks(batches, window), BLOCKS
-    )
-    return blocks.repartition("anchor").sortWithinPartitions("anchor").mapInArrow(_factors, SPANS)
+    return named_blocks(documents, window).repartition("anchor").sortWithinPartitions("anchor").mapInArrow(_factors, SPANS)
+
+
+def named_blocks(documents: DataFrame, window: int) -> DataFrame:
+    """Blocks of all documents, under names that few enough windows share for one task to hold them."""
+    texts = documents.where("doc_id is not null").select("doc_id", "text")
+    sample = texts.where(F.pmod(F.xxhash64("doc_id"), F.lit(SAMPLED)) == 0).mapInArrow(
+        lambda batches: _blocks(batches, window, np.zeros(0, np.uint64)), BLOCKS)
+    # Half the limit, as a sample may hold less than its share.
+    common = sample.where("known = 0").groupBy("anchor").agg(F.sum(F.length("windows")).alias("bytes")).where(
+        F.col("bytes") > GROUP_WINDOWS * HASH_BYTES / SAMPLED / 2).select("anchor").collect()
+    split = np.sort(np.array([r.anchor for r in common], np.int64).view(np.uint64))
+    return texts.mapInArrow(lambda batches: _blocks(batches, window, split), BLOCKS)
 
 
 def remove_repeats(documents: DataFrame, window: int = 20) -> DataFrame:
@@ -72,9 +86,11 @@ def _smallest_over(values: np.ndarray, width: int) -> np.ndarray:
     return np.minimum(out[:len(out) - (width - span)], out[width - span:]) if width > span else out
 
 
-def _blocks(batches: Iterator[pa.RecordBatch], window: int) -> Iterator[pa.RecordBatch]:
+def _blocks(batches: Iterator[pa.RecordBatch], window: int, split: np.ndarray) -> Iterator[pa.RecordBatch]:
     """Blocks of each document's windows; windows that repeat within a chunk are marked at once.
 
+    Windows whose smallest hash is in ``split`` are named by their full hash instead.
+
     Of a passage that stands in very many documents, only one copy a chunk is
     therefore sent on, whatever the number of copies.
     """
@@ -97,6 +113,8 @@ def _blocks(batches: Iterator[pa.RecordBatch], window: int) -> Iterator[pa.Recor
             at, doc, hashes, anchors = at[whole], doc[whole], hashes[whole], anchors[whole]
             if not len(at):
                 continue
+            if len(split):
+                anchors = np.where(np.isin(anchors, split), mixed(hashes ^ anchors), anchors)
             position = at - first_word[doc]
             order = np.argsort(hashes, kind="stable")
             same = np.zeros(len(at), bool)

@@ -4,6 +4,7 @@ import hashlib
 import random
 import re
 
+from brewlake.llm import substrings
 from brewlake.llm.substrings import remove_repeats
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
@@ -39,5 +40,19 @@ def test_repeated_rows_and_missing_ids_stay_whole(documents):
     assert sorted((r.doc_id or 0, r.n_removed) for r in got) == [(0, 0), (7, 0), (7, 0), (8, 40)]
 
 
+def test_a_stock_phrase_in_changing_text_is_dealt_out(documents, monkeypatch):
+    rng = random.Random(6)
+    phrase = "all rights reserved by the owner of this page"
+    rows = [(i, " ".join([*(f"w{rng.randrange(10**6)}" for _ in range(20)), phrase, *(f"w{rng.randrange(10**6)}" for _ in range(20))]))
+            for i in range(600)]
+    rows += [(1000 + i, text) for i, text in rows[:50]]
+    monkeypatch.setattr(substrings, "GROUP_WINDOWS", 500)
+    monkeypatch.setattr(substrings, "SAMPLED", 4)
+    blocks = substrings.named_blocks(documents(rows), 20).selectExpr("anchor", "length(windows) / 6 as n")
+    assert blocks.groupBy("anchor").sum("n").toDF("anchor", "n").agg({"n": "max"}).first()[0] <= 500
+    got = {r.doc_id: (r.n_words, r.n_removed, r.text, r.kept_sha256) for r in remove_repeats(documents(rows), 20).collect()}
+    assert got == brute_force(rows, 20)
+
+
 def test_no_documents(documents):
     assert remove_repeats(documents([]), 20).collect() == []
