@@ -111,6 +111,8 @@ from brewlake.plans.jobs import (  # batch jobs
 )
 from brewlake.plans.snapshots import export_customers, snapshot_jdbc  # relational copies
 from brewlake.sinks import (  # writes
+    drop_old_partitions,
+    drop_old_versions,
     publish_partitions,
     replace_partitions,
     save_append,

@@ -17,15 +17,26 @@ from concurrent.futures import ThreadPoolExecutor
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from brewlake.catalog import external_table, qualified_name, quote_ident, quote_literal, scratch_database
+from brewlake.catalog import external_table, qualified_name, quote_ident, scratch_database
 from brewlake.functions.skew import frequent_keys
 from brewlake.operators import enrich as E
 from brewlake.operators import gold as G
 from brewlake.operators.events import CUSTOMER_RATING_TAG, filter_event_type
+from brewlake.operators.keyfilters import key_filters, may_hold
 from brewlake.operators.quality import event_quarantine_reasons
 from brewlake.plans.silver import bronze, profiles
 from brewlake.session import checkpoint_root
-from brewlake.sinks import normalize_mode, publish_partitions, save_split, save_table, stored_rows
+from brewlake.sinks import (
+    KEEP,
+    RUN,
+    current_partitions,
+    normalize_mode,
+    partition_facts,
+    publish_partitions,
+    save_split,
+    save_table,
+    stored_rows,
+)
 from brewlake.sources.tables import read_table, require_table, scan_table
 
 log = logging.getLogger("brewlake.jobs")
@@ -150,29 +161,51 @@ def record_mark(spark: SparkSession, marks_table: str, mark) -> None:
     save_table(row, marks_table, "append")
 
 
-def merge_increment(spark: SparkSession, silver_table: str, increment: DataFrame, profiles: DataFrame) -> None:
+def merge_increment(spark: SparkSession, silver_table: str, increment: DataFrame, profiles: DataFrame,
+                    keep: dt.timedelta = KEEP) -> None:
     """Merge one bronze increment: its event ids replace earlier rows, new ids are added.
 
-    Only the day partitions holding a touched event id (or receiving new rows)
-    are written, once, and published together. A re-run of the same increment
-    gives the same table.
+    Every day of silver has a Bloom filter of its event ids, so event ids are read only from days that may hold
+    one of the increment. Only the days that do hold one (or receive new rows) are
+    written, once, and published together. A re-run of the same increment gives the same table.
     """
     copies = latest_copies(increment).checkpoint()
     rows = E.enrich(copies, E.customer_dimension(profiles)).withColumn("day", F.to_date("created"))
     rows = rows.select(*MERGE_COLUMNS, "day")
+    filters = lambda added: key_filters(added, "eventId", ["day", RUN])
     if not spark.catalog.tableExists(silver_table):
-        publish_partitions(rows, silver_table, "day")
+        publish_partitions(rows, silver_table, "day", keep=keep, describe=filters)
         return
     current = spark.table(silver_table)
     touched = copies.select("eventId")
+    likely = days_to_search(spark, silver_table, touched)
     # The days to rewrite: where touched ids live now, and where the new rows
     # go. At most one entry per calendar day, so the list is small.
-    days = current.join(touched, "eventId", "left_semi").select("day").unionByName(rows.select("day")).distinct()
-    touched_days = [r.day for r in days.collect()]
-    dated = F.col("day").isin([d for d in touched_days if d is not None])
-    here = F.coalesce(dated, F.lit(None in touched_days))
-    kept = current.where(here).join(touched, "eventId", "left_anti")
-    publish_partitions(kept.unionByName(rows), silver_table, "day", touched_days)
+    days = current.where(_on_days(likely)).join(touched, "eventId", "left_semi").select("day")
+    touched_days = [r.day for r in days.unionByName(rows.select("day")).distinct().collect()]
+    kept = current.where(_on_days(touched_days)).join(touched, "eventId", "left_anti")
+    publish_partitions(kept.unionByName(rows), silver_table, "day", touched_days, keep=keep, describe=filters)
+
+
+def days_to_search(spark: SparkSession, silver_table: str, ids: DataFrame) -> list:
+    """Days of a merged silver table that may hold one of the event ids, by the filters of its current partitions.
+
+    A day without a filter, as one written by a backfill, is always searched.
+    """
+    live = set(current_partitions(spark, silver_table, "day"))
+    if not spark.catalog.tableExists(partition_facts(silver_table)):
+        return [day for day, _ in live]
+    stored = spark.table(partition_facts(silver_table))
+    known = {tuple(r) for r in stored.select("day", RUN).distinct().collect()}
+    runs = sorted({run for _, run in live & known})
+    likely = {tuple(r) for r in may_hold(stored.where(F.col(RUN).isin(runs)), ids, "eventId", ["day", RUN]).collect()}
+    return [part[0] for part in live if part in likely or part not in known]
+
+
+def _on_days(days: list):
+    """Whether a row's day is listed; the list may hold None for rows without one."""
+    dated = F.col("day").isin([d for d in days if d is not None])
+    return F.coalesce(dated, F.lit(None in days))
 
 
 def merge_increments(spark: SparkSession, events: DataFrame, profiles: DataFrame, silver_table: str,
@@ -220,7 +253,7 @@ BUCKETS_PROPERTY = "key_buckets"
 
 
 def upsert(spark: SparkSession, table: str, changes: DataFrame, key: str, buckets: int | None = None,
-           pick: Callable[[DataFrame], DataFrame] | None = None) -> None:
+           pick: Callable[[DataFrame], DataFrame] | None = None, keep: dt.timedelta = KEEP) -> None:
     """Replace rows of ``table`` whose key appears in ``changes`` and add the new keys.
 
     The table is partitioned by a hash bucket of the key, so only the buckets
@@ -230,12 +263,13 @@ def upsert(spark: SparkSession, table: str, changes: DataFrame, key: str, bucket
 
     ``pick`` chooses one row a key from stored and changed rows together, so that
     the result doesn't depend on the order of deliveries. Without it a change wins.
+    Replaced rows stay stored for ``keep``.
     """
     store = quote_ident(stored_rows(table))
     if not spark.catalog.tableExists(table):
         buckets = buckets or 1 + changes.count() // BUCKET_ROWS
-        publish_partitions(changes.withColumn(KEY_BUCKET, key_bucket(key, buckets)), table, KEY_BUCKET)
-        spark.sql(f"ALTER TABLE {store} SET TBLPROPERTIES ({quote_literal(BUCKETS_PROPERTY)} = '{buckets}')")
+        publish_partitions(changes.withColumn(KEY_BUCKET, key_bucket(key, buckets)), table, KEY_BUCKET, keep=keep,
+                           properties={BUCKETS_PROPERTY: str(buckets)})
         return
     properties = {r.key: r.value for r in spark.sql(f"SHOW TBLPROPERTIES {store}").collect()}
     stored = int(properties[BUCKETS_PROPERTY])
@@ -248,7 +282,7 @@ def upsert(spark: SparkSession, table: str, changes: DataFrame, key: str, bucket
         merged = pick(touched.unionByName(staged))
     else:
         merged = touched.join(staged.select(key), key, "left_anti").unionByName(staged)
-    publish_partitions(merged, table, KEY_BUCKET)
+    publish_partitions(merged, table, KEY_BUCKET, keep=keep)
 
 
 def latest_profiles(batch: DataFrame) -> DataFrame:
