@@ -11,9 +11,10 @@ from pyspark.sql import types as T
 from brewlake.catalog import create_table, scratch_database
 from brewlake.operators import quality as Q
 from brewlake.operators import signups as L
+from brewlake.operators import rebuild as R
 from brewlake.operators.ids import assign_ids
 from brewlake.session import checkpoint_root
-from brewlake.sinks import save_table
+from brewlake.sinks import save_table, truncate_and_load
 from brewlake.sources.tables import read_table
 
 # Load time used by the registered queries, so that their results are repeatable.
@@ -74,6 +75,12 @@ FROM crm_signups
 """
 
 
+def create_customer_table(spark: SparkSession, table: str) -> None:
+    """Create the relational customer table, empty, if it is absent."""
+    create_table(spark, table, CUSTOMER_TABLE, defaults={"created": "localtimestamp()", "updated": "localtimestamp()"},
+                 lengths={"first_name": Q.NAME_LIMIT, "last_name": Q.NAME_LIMIT, "email": Q.EMAIL_LIMIT})
+
+
 def load_constrained_signups(spark: SparkSession, data_dir: str,
                              load_time: dt.datetime = DEFAULT_LOAD_TIME) -> DataFrame:
     """The relational customer table after loading every signup batch under its rules.
@@ -84,8 +91,7 @@ def load_constrained_signups(spark: SparkSession, data_dir: str,
     checkpoint_root(spark)
     database = scratch_database(spark, "signups")
     table = f"{database}.customers"
-    create_table(spark, table, CUSTOMER_TABLE, defaults={"created": "localtimestamp()", "updated": "localtimestamp()"},
-                 lengths={"first_name": Q.NAME_LIMIT, "last_name": Q.NAME_LIMIT, "email": Q.EMAIL_LIMIT})
+    create_customer_table(spark, table)
     read_table(spark, data_dir, "crm_customers").select(*L.CRM_COLUMNS).write.insertInto(table)
     report = L.load_constrained_table(spark, table, _signups(spark, data_dir), F.lit(load_time).cast("timestamp_ntz"))
     save_table(report, f"{database}.signup_verdicts")
@@ -100,3 +106,38 @@ def signup_batch_verdicts(spark: SparkSession, data_dir: str,
         read_table(spark, data_dir, "crm_customers"), _signups(spark, data_dir), F.lit(load_time).cast("timestamp_ntz")
     )
     return report
+
+
+def rebuild_customers(spark: SparkSession, profiles: DataFrame, table: str, quarantine: str, load_time: dt.datetime) -> None:
+    """Replace the rows of the relational customer table by those of the profiles that keep its rules.
+
+    The table is created with its definition if absent, and keeps it otherwise. All rows are checked and written
+    beside the old ones first, so a run that fails or stops leaves the table as it was. Rows not
+    loaded go to the table ``quarantine``, with the reasons.
+    """
+    checkpoint_root(spark)
+    loaded, others = R.split_profiles(profiles)
+    create_customer_table(spark, table)
+    save_table(others, quarantine, "overwrite")
+    truncate_and_load(R.relational_customers(loaded, F.lit(load_time).cast("timestamp_ntz")), table)
+
+
+def rebuild_customer_table(spark: SparkSession, data_dir: str, load_time: dt.datetime = DEFAULT_LOAD_TIME) -> DataFrame:
+    """The relational customer table loaded afresh from the customer profiles; rows that break its rules are set aside."""
+    database = scratch_database(spark, "rebuild")
+    rebuild_customers(spark, read_table(spark, data_dir, "customer_profiles"), f"{database}.customers",
+                      f"{database}.customers_quarantine", load_time)
+    return spark.table(f"{database}.customers")
+
+
+REBUILD_CUSTOMER_TABLE_SQL = """
+WITH valid AS (
+  SELECT created, customerId, email, firstName, lastName FROM customer_profiles
+  WHERE length(firstName) <= 100 AND length(lastName) <= 100 AND length(email) <= 255),
+one AS (
+  SELECT * FROM valid QUALIFY row_number() OVER (
+    PARTITION BY lower(strip_accents(email)) ORDER BY created, customerId, email, firstName, lastName) = 1)
+SELECT row_number() OVER (ORDER BY created, customerId, email) AS id, created, TIMESTAMP '2024-04-01 00:00:00' AS updated,
+       firstName AS first_name, lastName AS last_name, email
+FROM one
+"""
