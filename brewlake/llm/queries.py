@@ -7,7 +7,20 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from brewlake.llm import decontamination, languages, licenses, packing, pages, personal, simhash, substrings, toxicity, vectors
+from brewlake.llm import (
+    bpe,
+    decontamination,
+    languages,
+    licenses,
+    packing,
+    pages,
+    personal,
+    search,
+    simhash,
+    substrings,
+    toxicity,
+    vectors,
+)
 from brewlake.llm.samples import held_out
 from brewlake.session import checkpoint_root
 from brewlake.sources.tables import read_table
@@ -90,3 +103,15 @@ def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     count = lambda kind: F.size(F.filter("base", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
     return found.select("doc_id", *map(count, personal.FORMS), F.sha2(listed("base"), 256).alias("base_sha256"),
                         listed(F.concat("base", "found")).alias("spans"))
+
+
+def documents_for_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten documents that rank highest for each benchmark passage."""
+    return search.search(_table(spark, data_dir, "documents"), _table(spark, data_dir, "benchmark"))
+
+
+def encoded_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document as byte-pair tokens and back: the number of tokens, and digests of ids and decoded text."""
+    vocabulary = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    decoded = bpe.decode(bpe.encode(_table(spark, data_dir, "documents"), vocabulary), vocabulary)
+    return decoded.select("doc_id", "n_tokens", F.sha2("ids", 256).alias("ids_sha256"), F.sha2("text", 256).alias("decoded_sha256"))
