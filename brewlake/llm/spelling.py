@@ -1,13 +1,14 @@
 """Grouping spelling variants: words that differ by one letter, and the frequent form behind rare ones.
 
 Two words one edit apart have letter counts whose squared distance is at most two, so these distances, taken
-from a matrix product of two blocks of counts, leave few pairs to compare letter by letter. Letters are dealt into four
+from a matrix product of two blocks of counts, leave few pairs to compare letter by letter. Letters are dealt into a few
 classes, and a block holds the words with the same number of letters of each class, hence of one length. One edit changes one
 of these numbers by one, or two of them in opposite directions, so each block meets only the blocks next to it.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -17,10 +18,14 @@ from pyspark.sql import functions as F
 
 from brewlake.llm.words import text_chunks
 
-#: Letters share this many counters by code point, and these share four classes.
-COUNTERS, CLASSES = 32, 4
+#: Letters share this many counters by code point.
+COUNTERS = 32
+#: Classes of letters for a million words. Each ``FINER``-fold growth adds one, so that blocks stay small.
+CLASSES, WORDS, FINER = 4, 1_000_000, 5
 #: Words and letters of a block that are compared at once; a larger block is cut into tiles.
 TILE_WORDS, TILE_LETTERS = 2048, 1 << 18
+#: Words compared with a tile at once, so that their distances stay in a core's cache.
+ROWS = 256
 #: Pairs compared letter by letter at once.
 PAIRS = 1 << 16
 
@@ -64,8 +69,10 @@ def _roots(steps: DataFrame) -> DataFrame:
 
 def near_words(counted: DataFrame) -> DataFrame:
     """All pairs of near words among distinct ``word`` with count ``n``, both ways: ``word, near, near_n``."""
-    blocks = [f"_c{i}" for i in range(CLASSES)]
-    placed = counted.select("word", "n").mapInArrow(_classed, "word string, n long, " + ", ".join(f"{b} int" for b in blocks)).checkpoint()
+    classes = CLASSES + max(0, round(math.log(max(1, counted.count()) / WORDS, FINER)))
+    blocks = [f"_c{i}" for i in range(classes)]
+    placed = counted.select("word", "n").mapInArrow(
+        lambda batches: _classed(batches, blocks), "word string, n long, " + ", ".join(f"{b} int" for b in blocks)).checkpoint()
     length = sum((F.col(b) for b in blocks), F.lit(0))
     tiles = F.greatest(F.ceil(F.count(F.lit(1)) / TILE_WORDS), F.ceil(F.sum(length) / TILE_LETTERS)).cast("int")
     sizes = placed.groupBy(*blocks).agg(tiles.alias("_tiles"))
@@ -96,13 +103,14 @@ def _letters(words: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return points, np.repeat(np.arange(len(texts)), length), length
 
 
-def _classed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _classed(batches: Iterator[pa.RecordBatch], blocks: list[str]) -> Iterator[pa.RecordBatch]:
+    classes = len(blocks)
     for batch in batches:
         for chunk in text_chunks(batch, "word"):
             points, word, _ = _letters(chunk.column("word"))
-            counts = np.bincount(word * CLASSES + points % CLASSES, minlength=CLASSES * chunk.num_rows).reshape(-1, CLASSES)
-            columns = [pa.array(counts[:, i].astype(np.int32)) for i in range(CLASSES)]
-            yield pa.RecordBatch.from_arrays([*chunk.columns, *columns], ["word", "n", *(f"_c{i}" for i in range(CLASSES))])
+            counts = np.bincount(word * classes + points % classes, minlength=classes * chunk.num_rows).reshape(-1, classes)
+            columns = [pa.array(c.astype(np.int32)) for c in counts.T]
+            yield pa.RecordBatch.from_arrays([*chunk.columns, *columns], ["word", "n", *blocks])
 
 
 class _Block:
@@ -114,15 +122,21 @@ class _Block:
             self.words, self.n = self.words.combine_chunks(), self.n.combine_chunks()
         points, word, self.length = _letters(self.words)
         size = len(self.length)
-        self.counts = np.bincount(word * COUNTERS + points % COUNTERS, minlength=COUNTERS * size).reshape(-1, COUNTERS).astype(float)
-        self.norm = (self.counts ** 2).sum(axis=1)
+        counts = np.bincount(word * COUNTERS + points % COUNTERS, minlength=COUNTERS * size).reshape(-1, COUNTERS)
+        norm = (counts ** 2).sum(axis=1, keepdims=True)
+        # Products of these two give squared distances. Short floats are exact for all but words of thousands of letters.
+        self.exact = np.float32 if norm.max(initial=0) < 1 << 21 else np.float64
+        self.left = np.hstack([-2 * counts, norm, np.ones_like(norm)])
+        self.right = np.hstack([counts, np.ones_like(norm), norm])
         self.letters = np.zeros((size, int(self.length.max(initial=0)) + 1), np.uint32)
         self.letters[word, np.arange(len(points)) - np.repeat(np.cumsum(self.length) - self.length, self.length)] = points
 
     def near(self, other: _Block) -> tuple[np.ndarray, np.ndarray]:
         """Pairs one edit apart, of a word here and one of ``other`` that is as long or one shorter."""
-        distance = self.norm[:, None] + other.norm - 2 * self.counts @ other.counts.T
-        here, there = np.nonzero(distance <= 2)
+        kind = np.promote_types(self.exact, other.exact)
+        left, right = self.left.astype(kind), other.right.astype(kind).T
+        found = [np.flatnonzero(left[i:i + ROWS] @ right <= 2) + i * right.shape[1] for i in range(0, len(left), ROWS)]
+        here, there = np.divmod(np.concatenate(found), right.shape[1])
         parts = [self._one_edit(other, here[i:i + PAIRS], there[i:i + PAIRS]) for i in range(0, len(here), PAIRS)]
         apart = np.concatenate([np.zeros(0, bool), *parts])
         return here[apart], there[apart]

@@ -3,6 +3,8 @@ from __future__ import annotations
 import random
 from collections import Counter
 
+import pytest
+
 from brewlake.llm import spelling as S
 
 
@@ -43,7 +45,9 @@ def test_forms_match_comparing_all_words(spark, monkeypatch):
     assert got["lettrin"][4] == "lettering" and any(v[2] for v in got.values())
 
 
-def test_large_blocks_are_compared_tile_by_tile(spark, monkeypatch):
+@pytest.mark.parametrize("words_a_class", [1_000_000, 20])
+def test_large_blocks_are_compared_tile_by_tile(spark, monkeypatch, words_a_class):
+    monkeypatch.setattr(S, "WORDS", words_a_class)
     monkeypatch.setattr(S, "TILE_WORDS", 5)
     monkeypatch.setattr(S, "PAIRS", 7)
     rng = random.Random(2)
