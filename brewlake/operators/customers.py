@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from brewlake.functions.emails import email_key
 from brewlake.operators.components import connected_components
+from brewlake.operators.events import CUSTOMER_RATING_TAG
 
 PROFILE_FIELDS = ("active", "created", "firstName", "lastName", "email", "nickname", "membership", "preferences")
 
@@ -114,3 +115,39 @@ def crm_as_customer_dimension(crm: DataFrame) -> DataFrame:
         "email",
         F.col("created").alias("joined"),
     )
+
+
+def customer_360(profiles: DataFrame, crm: DataFrame, events: DataFrame) -> DataFrame:
+    """One row a person, across profile ids and relational customer ids.
+
+    Ids are one person if any of their emails are equal ignoring case, accents and outer spaces, and such links
+    chain; null and blank emails link nothing. Events and ratings repeated under one or several ids of
+    a person count once.
+    """
+    rows = profiles.where("customerId is not null").select(
+        F.concat(F.lit("p"), "customerId").alias("_id"), "customerId", F.lit(None).cast("long").alias("crm_id"), "email", "created",
+        F.col("membership").isNotNull().alias("_member"),
+    ).unionByName(crm.select(
+        F.concat(F.lit("c"), F.col("id").cast("string")).alias("_id"), F.lit(None).cast("string").alias("customerId"),
+        F.col("id").alias("crm_id"), "email", "created", F.lit(False).alias("_member")))
+    ids = rows.groupBy("_id").agg(F.first("customerId").alias("customerId"), F.first("crm_id").alias("crm_id"),
+                                  F.min("created").alias("_joined"), F.bool_or("_member").alias("_member"))
+    keyed = rows.where(F.trim("email") != "").select("_id", email_key("email", trim=True).alias("_key")).distinct()
+    first = keyed.groupBy("_key").agg(F.min("_id").alias("_other"))
+    groups = connected_components(keyed.join(first, "_key"), "_id", "_other").select(F.col("node").alias("_id"), "component")
+    placed = ids.join(groups, "_id", "left").withColumn("_person", F.coalesce("component", "_id"))
+    people = placed.groupBy("_person").agg(
+        F.min("customerId").alias("customerId"), F.min("crm_id").alias("crm_id"), F.count("customerId").alias("profile_ids"),
+        F.count("crm_id").alias("crm_ids"), F.min("_joined").alias("joined"), F.bool_or("_member").alias("member"))
+    rating = F.when(F.col("eventType") == CUSTOMER_RATING_TAG, F.col("rating")).alias("_rating")
+    distinct = events.groupBy("customerId", "eventId", rating).agg(F.max("created").alias("_last"))
+    owners = placed.where("customerId is not null").select("customerId", "_person")
+    acts = distinct.join(owners, "customerId").groupBy("_person", "eventId", "_rating").agg(F.max("_last").alias("_last"))
+    active = acts.groupBy("_person", "eventId").agg(
+        F.max("_last").alias("_last"), F.count("_rating").alias("_n"), F.sum("_rating").alias("_sum")).groupBy("_person").agg(
+        F.count(F.lit(1)).alias("events"), F.max("_last").alias("last_event"), F.sum("_n").alias("ratings"),
+        F.try_divide(F.sum("_sum"), F.sum("_n")).alias("avg_rating"))
+    none = F.lit(0).cast("long")
+    return people.join(active, "_person", "left").select(
+        "customerId", "crm_id", "profile_ids", "crm_ids", "joined", "member", F.coalesce("events", none).alias("events"),
+        "last_event", F.coalesce("ratings", none).alias("ratings"), "avg_rating")

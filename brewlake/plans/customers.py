@@ -2,12 +2,21 @@
 
 from __future__ import annotations
 
+import secrets
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from brewlake.catalog import scratch_database
+from brewlake.functions.pseudonyms import pseudonym
 from brewlake.operators import customers as C
+from brewlake.operators import enrich as E
+from brewlake.operators import responses as R
+from brewlake.operators.recovery import recovered_ratings
 from brewlake.operators.sessions import customer_sessions
 from brewlake.plans.silver import bronze, profiles
 from brewlake.session import checkpoint_root
+from brewlake.sinks import publish_partitions, save_table
 from brewlake.sources.tables import read_table
 
 
@@ -106,3 +115,102 @@ SELECT customerId, min(created) AS session_start, max(created) AS session_end, c
        count(rating) AS ratings
 FROM n GROUP BY customerId, sid
 """
+
+
+def customer_360(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row a person across profiles and relational customers, with membership, events and ratings (gold table)."""
+    checkpoint_root(spark)
+    table = f"{scratch_database(spark, 'people')}.customer_360"
+    save_table(C.customer_360(profiles(spark, data_dir), read_table(spark, data_dir, "crm_customers"), bronze(spark, data_dir)), table)
+    return spark.table(table)
+
+
+def pickup_rating_response(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per day, how many order pickups the same customer rated within 24 hours, and how soon."""
+    return R.pickup_response(bronze(spark, data_dir))
+
+
+PICKUP_RATING_RESPONSE_SQL = """
+WITH p AS (SELECT customerId, eventId, min(created) AS created FROM bronze_events
+           WHERE eventType = 'CustomerEvent' AND label = 'order.pickup' AND customerId IS NOT NULL GROUP BY ALL),
+r AS (SELECT customerId, eventId, min(created) AS created FROM bronze_events
+      WHERE eventType = 'CustomerRatingEventType' AND rating IS NOT NULL AND customerId IS NOT NULL GROUP BY ALL),
+a AS (SELECT p.created, CASE WHEN r.created <= p.created + INTERVAL 24 HOUR THEN r.created END AS answer
+      FROM p ASOF LEFT JOIN r ON p.customerId = r.customerId AND p.created < r.created)
+SELECT CAST(created AS DATE) AS day, count(*) AS pickups, count(answer) AS answered, count(answer) / count(*) AS answered_share,
+       avg(epoch_us(answer) - epoch_us(created)) / 1000000 AS avg_wait_seconds
+FROM a GROUP BY 1
+"""
+
+
+def repeat_raters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Customers who rated a store or item twice within a week, and how the second rating differed."""
+    return R.repeat_raters(bronze(spark, data_dir))
+
+
+REPEAT_RATERS_SQL = """
+WITH t AS (SELECT *, CASE ratingType WHEN 'rating.store' THEN storeId WHEN 'rating.item' THEN itemId END AS targetId FROM bronze_events
+           WHERE eventType = 'CustomerRatingEventType' AND customerId IS NOT NULL AND rating IS NOT NULL),
+o AS (SELECT * FROM t WHERE targetId IS NOT NULL QUALIFY row_number() OVER (
+        PARTITION BY customerId, ratingType, targetId, eventId ORDER BY ingestedAt, created, rating) = 1),
+n AS (SELECT *, lead(created) OVER w AS second_rated, lead(rating) OVER w AS second_rating FROM o
+      WINDOW w AS (PARTITION BY customerId, ratingType, targetId ORDER BY created, eventId))
+SELECT customerId, ratingType, targetId, created AS first_rated, second_rated, rating AS first_rating, second_rating,
+       CAST(second_rating AS BIGINT) - rating AS change
+FROM n WHERE second_rated <= created + INTERVAL 168 HOUR
+QUALIFY row_number() OVER (PARTITION BY customerId, ratingType, targetId ORDER BY created, eventId) = 1
+"""
+
+
+def publish_ratings(spark: SparkSession, events: DataFrame, customers: DataFrame, table: str) -> None:
+    """Keep silver in two parts, ``extracted`` and ``recovered``, each replaced as a whole when this is run again."""
+    silver = E.extract_customer_ratings(events, customers).withColumn("origin", F.lit("extracted"))
+    publish_partitions(silver, table, "origin")
+
+
+def recover_ratings(spark: SparkSession, events: DataFrame, customers: DataFrame, table: str) -> None:
+    """Add the ratings that silver lacks only for how their tag or customer id is written.
+
+    They are a part of the table of their own, so a repeated run adds nothing twice, while events that
+    were delivered twice stay two rows. Readers see all recovered rows or none.
+    """
+    publish_partitions(recovered_ratings(events, customers).withColumn("origin", F.lit("recovered")), table, "origin", ["recovered"])
+
+
+def recover_dropped_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ratings brought back into silver although their tag or customer id is padded or in the wrong case."""
+    table = f"{scratch_database(spark, 'recovery')}.silver"
+    events, customers = bronze(spark, data_dir), profiles(spark, data_dir)
+    publish_ratings(spark, events, customers, table)
+    recover_ratings(spark, events, customers, table)
+    return spark.table(table).where("origin = 'recovered'").drop("origin")
+
+
+RECOVER_DROPPED_RATINGS_SQL = """
+WITH e AS (
+  SELECT *, translate(trim(customerId, ' '), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz') AS k FROM bronze_events
+  WHERE translate(trim(eventType, ' '), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz') = 'customerratingeventtype'
+    AND eventId NOT IN (SELECT eventId FROM bronze_events JOIN customer_profiles USING (customerId)
+                        WHERE eventType = 'CustomerRatingEventType')),
+alike AS (SELECT translate(trim(customerId, ' '), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz') AS k, min(customerId) AS id
+          FROM customer_profiles GROUP BY 1 HAVING count(DISTINCT customerId) = 1),
+r AS (SELECT e.*, CASE WHEN e.customerId IN (SELECT customerId FROM customer_profiles) THEN e.customerId ELSE alike.id END AS id
+      FROM e LEFT JOIN alike ON e.k = alike.k)
+SELECT p.customerId, p.firstName, p.lastName, p.email, p.created AS joined, r.eventId, r.created, 'CustomerRatingEventType' AS eventType,
+       r.label, r.rating, r.ratingType, r.storeId, r.itemId, r.ingestedAt
+FROM r JOIN customer_profiles p ON p.customerId = r.id
+"""
+
+
+def publish_pseudonymised(silver: DataFrame, key: bytes, table: str) -> None:
+    """Publish silver ratings without personal data; ``key`` turns customer ids into lasting pseudonyms."""
+    save_table(silver.select(
+        pseudonym("customerId", key).alias("person"), F.to_date(F.date_trunc("month", "joined")).alias("joined_month"),
+        F.to_date("created").alias("day"), "rating", "ratingType", "storeId", "itemId"), table, "overwrite")
+
+
+def pseudonymised_ratings(spark: SparkSession, data_dir: str, key: bytes | None = None) -> DataFrame:
+    """Silver ratings for outside analysts: pseudonyms for customers, days for times. Without a key, one is made for this run."""
+    table = f"{scratch_database(spark, 'published')}.ratings"
+    publish_pseudonymised(E.extract_customer_ratings(bronze(spark, data_dir), profiles(spark, data_dir)), key or secrets.token_bytes(32), table)
+    return spark.table(table)
