@@ -21,6 +21,8 @@ from brewlake.llm.words import RangeHasher, lower_table, text_bytes, text_chunks
 SHARD_POSTINGS, BLOCK_QUERIES = 1_000_000, 1_000
 #: Documents of a range that are scored rather than split further, and ranges opened at once.
 LEAF, OPENED = 128, 64
+#: Query terms up to which they are sent to every task (16 bytes each); more of them are joined by a shuffle.
+SENT_TERMS = 1_000_000
 #: Words hashed at once.
 HASHED = 1 << 18
 
@@ -50,8 +52,9 @@ def search(documents: DataFrame, queries: DataFrame, results: int = 10, query_id
     wanted = wanted.withColumn("_block", F.pmod("_asked", F.lit(blocks)).cast("int")).checkpoint()
     # Term 0 stands for the document itself, and carries its length.
     terms = wanted.select("_term", "_block").distinct()
+    sent = F.broadcast if wanted.count() <= SENT_TERMS else lambda table: table
     itself = documents.sparkSession.createDataFrame([(0, -1)], "_term long, _block int")
-    found = _postings(rows).join(terms.unionByName(itself), "_term").checkpoint()
+    found = _postings(rows).join(sent(terms.unionByName(itself)), "_term").checkpoint()
 
     size = found.where("_block = -1").agg(F.count(F.lit(1)), F.coalesce(F.sum("_length"), F.lit(1))).first()
     number, length = (F.lit(v).cast("long") for v in size)
@@ -62,7 +65,7 @@ def search(documents: DataFrame, queries: DataFrame, results: int = 10, query_id
     impact = F.col("_weight") * F.call_function("div", F.lit(1_000_000_000) * F.col("_times"), 1000 * F.col("_times") + 8 * norm)
     shards = 1 + held.count() // SHARD_POSTINGS
     shard = F.pmod(F.xxhash64("_row"), F.lit(shards)).cast("int")
-    scored = held.join(weights, ["_term", "_block"]).select(shard.alias("_shard"), "_block", "_row", "_id", "_term", impact.alias("_impact"))
+    scored = held.join(sent(weights), ["_term", "_block"]).select(shard.alias("_shard"), "_block", "_row", "_id", "_term", impact.alias("_impact"))
     everywhere = wanted.select("_asked", F.col("_term").alias("_asked_term"), "_asked_times", F.col("_block").alias("_asked_block"),
                                F.explode(F.sequence(F.lit(0), F.lit(shards - 1))).alias("_asked_shard"))
     best = scored.where("_impact > 0").groupBy("_shard", "_block").cogroup(everywhere.groupBy("_asked_shard", "_asked_block")).applyInArrow(

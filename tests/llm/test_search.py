@@ -5,6 +5,8 @@ import random
 import re
 from collections import Counter
 
+import pytest
+
 from brewlake.llm import search as S
 
 TERM = re.compile(r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+")
@@ -32,7 +34,9 @@ def ranked(texts, queries, k=10):
     return out
 
 
-def test_results_match_scoring_every_document(spark, documents, monkeypatch):
+@pytest.mark.parametrize("sent_terms", [0, 1_000_000])
+def test_results_match_scoring_every_document(spark, documents, monkeypatch, sent_terms):
+    monkeypatch.setattr(S, "SENT_TERMS", sent_terms)
     monkeypatch.setattr(S, "SHARD_POSTINGS", 4000)
     monkeypatch.setattr(S, "LEAF", 4)
     rng = random.Random(6)
