@@ -138,6 +138,7 @@ from brewlake.streaming.streams import (  # streams
     current_rating_counts,
     customer_rating_counts_stream,
     dedup_events_stream,
+    final_store_windows_stream,
     json_ingest_stream,
     store_rating_windows,
     store_rating_windows_stream,

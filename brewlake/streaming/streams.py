@@ -120,6 +120,65 @@ def store_rating_windows(spark: SparkSession, out_path: str, arrived_until: dt.d
         F.sum("ratings").alias("ratings"), (F.sum("rating_sum") / F.sum("ratings")).alias("avg_rating"))
 
 
+OPEN_WINDOWS_SCHEMA = "storeId string, window_start timestamp_ntz, ratings long, rating_sum long"
+
+
+def final_store_windows_stream(spark: SparkSession, landing: str, out_path: str, checkpoint: str,
+                               lateness_hours: int = 2, disorder_hours: int = 1, available_now: bool = True,
+                               files_per_batch: int | None = None) -> StreamingQuery:
+    """Emit each hourly window of store ratings once, when it can no longer change: ``storeId, window_start, ratings, avg_rating``.
+
+    Rows count that arrive at most ``lateness_hours`` after their event. The latest arrival of any event is the clock, so a
+    quiet source can close its windows by a heartbeat. A window is final once the clock is ``lateness_hours`` past its
+    end, and ``disorder_hours`` more for files that land out of order. Rows for a window that is out already are
+    summed up in ``{out_path}_late`` instead.
+
+    Between micro-batches only the open windows and the clock are kept, beside the checkpoint's own files, one folder a
+    batch. A batch redone after a restart starts from the same windows and replaces its own output.
+    """
+    events = read_landing(spark, landing, EVENT_SCHEMA, files_per_batch)
+    on_time = F.timestamp_diff("MICROSECOND", F.col("created"), F.col("ingestedAt")) <= F.lit(lateness_hours * 3_600_000_000)
+    counts = F.col("eventType").isin(list(RATING_KINDS)) & F.col("storeId").isNotNull() & F.col("rating").isNotNull() & on_time
+    # The last start of a window that is final at a given time.
+    final_at = lambda clock: clock - dt.timedelta(hours=1 + lateness_hours + disorder_hours)
+    until = lambda time: F.col("window_start") <= F.lit(time).cast("timestamp_ntz")
+    written: list[str] = []
+
+    def write_batch(batch: DataFrame, batch_id: int) -> None:
+        session, folder = batch.sparkSession, f"{checkpoint}/open_windows"
+        before = (session.read.schema(OPEN_WINDOWS_SCHEMA).parquet(f"{folder}/{batch_id - 1}") if batch_id
+                  else session.createDataFrame([], OPEN_WINDOWS_SCHEMA))
+        # The row without a store holds the clock.
+        last = before.where("storeId is null").agg(F.max("window_start")).first()[0]
+        clock = max((t for t in (last, batch.agg(F.max("ingestedAt")).first()[0]) if t), default=dt.datetime(1970, 1, 1))
+        hour = F.date_trunc("hour", "created").cast("timestamp_ntz").alias("window_start")
+        fresh = batch.where(counts).groupBy("storeId", hour).agg(F.count(F.lit(1)).alias("ratings"), F.sum("rating").alias("rating_sum"))
+        late = until(final_at(last)) if last else F.lit(False)
+        sums = before.where("storeId is not null").unionByName(fresh.where(~late)).groupBy("storeId", "window_start").agg(
+            F.sum("ratings").alias("ratings"), F.sum("rating_sum").alias("rating_sum")).persist()
+        try:
+            done = until(final_at(clock))
+            mean = (F.col("rating_sum") / F.col("ratings")).alias("avg_rating")
+            sums.where(done).select("storeId", "window_start", "ratings", mean).write.mode("overwrite").parquet(f"{out_path}/batch={batch_id}")
+            if last:
+                fresh.where(late).write.mode("overwrite").parquet(f"{out_path}_late/batch={batch_id}")
+            now = session.createDataFrame([(None, clock, 0, 0)], OPEN_WINDOWS_SCHEMA)
+            sums.where(~done).unionByName(now).write.mode("overwrite").parquet(f"{folder}/{batch_id}")
+        finally:
+            sums.unpersist()
+        _forget(session, written, f"{folder}/{batch_id}")
+
+    return _start(events.writeStream.option("checkpointLocation", checkpoint).foreachBatch(write_batch), available_now)
+
+
+def _forget(session: SparkSession, written: list[str], folder: str) -> None:
+    """Note a folder that this run wrote, and delete the one that no redone batch can need any more."""
+    written.append(folder)
+    if len(written) > 2:
+        path = session.sparkContext._jvm.org.apache.hadoop.fs.Path(written.pop(0))
+        path.getFileSystem(session.sparkContext._jsc.hadoopConfiguration()).delete(path, True)
+
+
 LAST_KEPT_SCHEMA = "eventId string, last timestamp_ntz"
 
 
@@ -174,10 +233,7 @@ def dedup_events_stream(spark: SparkSession, landing: str, out_path: str, checkp
             judged.where(recent).select("eventId", "last").write.mode("overwrite").parquet(f"{folder}/{batch_id}")
         finally:
             judged.unpersist()
-        written.append(f"{folder}/{batch_id}")
-        if len(written) > 2:  # a redone batch needs only the memory just before it
-            path = session.sparkContext._jvm.org.apache.hadoop.fs.Path(written.pop(0))
-            path.getFileSystem(session.sparkContext._jsc.hadoopConfiguration()).delete(path, True)
+        _forget(session, written, f"{folder}/{batch_id}")
 
     return _start(events.writeStream.option("checkpointLocation", checkpoint).foreachBatch(write_batch), available_now)
 

@@ -122,3 +122,23 @@ def test_dedup_loses_no_event_to_disorder(spark):
     got = sorted((r.eventId, r.created) for r in spark.read.parquet(out + "/d").collect())
     hours = lambda n: T0 + dt.timedelta(hours=n)
     assert got == [("a", hours(0)), ("a", hours(25)), ("b", hours(25)), ("far", hours(0)), ("old", hours(-24 * 90)), ("old", hours(-24 * 80))]
+
+
+def test_each_window_comes_out_once_when_it_is_final(spark):
+    out, ckpt = tempfile.mkdtemp() + "/w", tempfile.mkdtemp()
+    folder = tempfile.mkdtemp(prefix="landing-")
+    emitted = lambda: sorted((r.storeId, r.window_start.hour, r.ratings, r.avg_rating) for r in spark.read.parquet(out).collect())
+
+    def land(*rows):  # made-up events; each file is a run of its own, so every batch follows a restart
+        spark.createDataFrame(list(rows), EVENT_SCHEMA).coalesce(1).write.mode("append").parquet(folder)
+        St.final_store_windows_stream(spark, folder, out, ckpt).awaitTermination()
+
+    land(event("a", 0, rating=2), event("b", 30), event("too late", 0, arrive_after=121), event("c", 70))
+    assert emitted() == []
+    land(event("d", 10, arrive_after=120, rating=3), event("e", 235))  # the clock stands at 12:00, the end of the first window's time
+    assert emitted() == [("S1", 8, 3, 3.0)]
+    land(event("straggler", 5), event("f", 75, store="S2"))
+    assert emitted() == [("S1", 8, 3, 3.0)]
+    assert [r.ratings for r in spark.read.parquet(out + "_late").collect()] == [1]
+    land(event("heartbeat", 60 * 24, kind="BasicEvent"))
+    assert emitted() == [("S1", 8, 3, 3.0), ("S1", 9, 1, 4.0), ("S1", 11, 1, 4.0), ("S2", 9, 1, 4.0)]
