@@ -2,9 +2,10 @@
 
 Emails, IP addresses, card and phone numbers are found by their form. They are the seeds
 of a search for identifiers of other forms: the last two words before an identifier are a
-pattern, the last word alone is another, and patterns and the values seen behind them make a graph. A pattern is worth
-the share of its values that are identifiers, a value as much as its best patterns, and a
-few rounds of this let patterns vouch for values no form describes. All steps are
+pattern, the last word alone is another, and patterns and the values seen behind them make a graph. Words that
+mostly stand before something else, such as "the", are no patterns. A pattern is worth
+the share of its values that are identifiers, a value as much as its best patterns, and
+rounds of this let patterns vouch for values no form describes. All steps are
 built-in DataFrame functions.
 """
 
@@ -28,6 +29,8 @@ CANDIDATE = r"(?<!\S)(?:[(]?[0-9][0-9()/-]*+(?:\x20[(]?[0-9][0-9()/-]*+){1,7}+(?
 CANDIDATE_CHARACTERS, CANDIDATE_DIGITS = 6, 4
 #: Characters before an identifier in which its pattern, the last two words or the only one, is looked for.
 CONTEXT_CHARACTERS = 60
+#: Patterns up to which they are sent to every task to be counted; more of them are joined by a shuffle.
+SENT_PATTERNS = 500_000
 SPAN = "struct<kind:string,start:int,end:int,value:string,pattern:string>"
 
 
@@ -86,27 +89,50 @@ def identifier_spans(documents: DataFrame) -> DataFrame:
 
 def _patterns(span: str) -> Column:
     """The last two words before an identifier, and the last one; none where nothing stands before it."""
-    both = F.col(f"{span}.pattern")
+    both = F.regexp_replace(F.col(f"{span}.pattern"), r"\s+", " ")
     return F.explode(F.array_distinct(F.filter(F.array(both, F.regexp_extract(both, r"\S+$", 0)), lambda p: p != "")))
 
 
-def trusted_patterns(spans: DataFrame, rounds: int = 3, min_score: float = 0.8, min_values: int = 3) -> DataFrame:
+def occurrences(documents: DataFrame, patterns: DataFrame) -> DataFrame:
+    """How often each ``pattern`` of one or two words stands in the texts, whatever follows: ``pattern, total``."""
+    words = F.filter(F.split(F.lower("text"), r"\s+"), lambda w: w != "")
+    pairs = F.arrays_zip(F.concat(F.array(F.lit("")), "_words").alias("before"), F.col("_words").alias("word"))
+    stands = documents.select(words.alias("_words")).select(F.explode(pairs).alias("_at")).select("_at.*").where("word is not null")
+    ends = patterns.select("pattern", F.regexp_extract("pattern", r"\S+$", 0).alias("_end"))
+    ends = F.broadcast(ends) if patterns.count() <= SENT_PATTERNS else ends
+    held = (F.col("pattern") == F.col("word")) | (F.col("pattern") == F.concat("before", F.lit(" "), "word"))
+    return stands.join(ends, (F.col("word") == F.col("_end")) & held).groupBy("pattern").agg(F.count(F.lit(1)).alias("total"))
+
+
+def trusted_patterns(documents: DataFrame, spans: DataFrame, min_score: float = 0.8, min_values: int = 3,
+                     min_share: float = 0.5) -> DataFrame:
     """Patterns that vouch for what follows them: ``pattern``.
 
-    A pattern needs ``min_values`` different values and a score of ``min_score``. Each round takes
-    in the values of the patterns trusted so far; ``rounds`` bounds how far trust spreads from the seeds.
+    A pattern needs ``min_values`` different values, must stand before one in ``min_share`` of all the places where
+    it occurs, and needs a score of ``min_score``. Each round takes in the values of the patterns scored
+    so far, until a round trusts no further pattern.
     """
     edge = lambda column, seed: spans.select(F.explode(column).alias("s")).select(
-        _patterns("s").alias("pattern"), F.col("s.value").alias("value")).groupBy("pattern", "value").agg(F.lit(seed).alias("seed"))
-    edges = edge("base", 1.0).unionByName(edge("candidates", 0.0)).groupBy("pattern", "value").agg(F.max("seed").alias("seed")).checkpoint()
-    values = edges.groupBy("value").agg(F.max("seed").alias("score"))
-    for _ in range(rounds):
-        patterns = edges.join(values, "value").groupBy("pattern").agg(F.avg("score").alias("worth"), F.count(F.lit(1)).alias("n")).where(
-            F.col("n") >= min_values).select("pattern", "worth").checkpoint()
+        _patterns("s").alias("pattern"), F.col("s.value").alias("value")).groupBy("pattern", "value").agg(
+        F.lit(seed).alias("seed"), F.count(F.lit(1)).alias("times"))
+    every = edge("base", 1.0).unionByName(edge("candidates", 0.0)).groupBy("pattern", "value").agg(
+        F.max("seed").alias("seed"), F.sum("times").alias("times")).checkpoint()
+    seen = every.groupBy("pattern").agg(F.sum("times").alias("times"), F.count(F.lit(1)).alias("n")).where(
+        F.col("n") >= min_values).checkpoint()
+    # A pattern that is glued to its values is no word by itself and has no other occurrences.
+    telling = seen.join(occurrences(documents, seen.select("pattern")), "pattern", "left").where(
+        F.col("times") >= min_share * F.coalesce("total", F.lit(0))).select("pattern")
+    edges = every.join(telling, "pattern", "left_semi").drop("times").checkpoint()
+    values, trusted = edges.groupBy("value").agg(F.max("seed").alias("score")), -1
+    while True:
+        patterns = edges.join(values, "value").groupBy("pattern").agg(F.avg("score").alias("worth")).checkpoint()
+        best = patterns.where(F.col("worth") >= min_score).select("pattern")
+        before, trusted = trusted, best.count()
+        if trusted == before:
+            return best
         # Several patterns vouch for a value independently of each other.
-        values = edges.join(patterns, "pattern", "left").groupBy("value").agg(F.greatest(
-            F.max("seed"), 1 - F.exp(F.sum(F.log(F.greatest(F.lit(1e-9), 1 - F.coalesce("worth", F.lit(0.0))))))).alias("score"))
-    return patterns.where(F.col("worth") >= min_score).select("pattern")
+        values = edges.join(patterns, "pattern").groupBy("value").agg(F.greatest(
+            F.max("seed"), 1 - F.exp(F.sum(F.log(F.greatest(F.lit(1e-9), 1 - F.col("worth")))))).alias("score"))
 
 
 def personal_data(documents: DataFrame) -> DataFrame:
@@ -118,7 +144,7 @@ def personal_data(documents: DataFrame) -> DataFrame:
     spans = identifier_spans(documents).checkpoint()
     hits = (
         spans.select("doc_id", "text_key", F.explode("candidates").alias("s"))
-        .select("*", _patterns("s").alias("pattern")).join(trusted_patterns(spans), "pattern", "left_semi")
+        .select("*", _patterns("s").alias("pattern")).join(trusted_patterns(documents, spans), "pattern", "left_semi")
         .groupBy(F.col("doc_id").alias("_id"), F.col("text_key").alias("_key")).agg(F.sort_array(F.collect_set("s")).alias("found"))
     )
     same = F.col("doc_id").eqNullSafe(F.col("_id")) & (F.col("text_key") == F.col("_key"))

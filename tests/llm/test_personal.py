@@ -77,3 +77,12 @@ def test_repeated_rows_missing_ids_and_no_rows(documents):
     assert sorted((r.doc_id or 0, r.text or "") for r in redact(documents(rows)).collect()) == [
         (0, ""), (0, "[EMAIL]"), (3, "[EMAIL]"), (3, "[EMAIL]"), (3, "é [EMAIL]")]
     assert personal_data(documents([])).collect() == []
+
+
+def test_common_words_vouch_for_nothing(documents):
+    ordinary = ["We saw the 2019-2020 season end.", "Part of 1200-1450 sheets", "Made for 10000-20000 people", "It was 1998-1999 then"]
+    texts = [*ordinary, "member no: 77-4411-B", "Phone: 030 1234567"]
+    texts += [f"{word} user{i}@x.org, {word} tree and {word} river, {word} house" for word in ("the", "of", "for", "was") for i in range(8)]
+    texts += [f"Call {label} +49 30 555010{i}" for label in ("Phone:", "member no:") for i in range(5)]
+    out = {r.doc_id: r.text for r in redact(documents(texts)).collect()}
+    assert [out[i] for i in range(6)] == [*ordinary, "member no: [ID]", "Phone: [ID]"]
