@@ -151,3 +151,12 @@ def customer_360(profiles: DataFrame, crm: DataFrame, events: DataFrame) -> Data
     return people.join(active, "_person", "left").select(
         "customerId", "crm_id", "profile_ids", "crm_ids", "joined", "member", F.coalesce("events", none).alias("events"),
         "last_event", F.coalesce("ratings", none).alias("ratings"), "avg_rating")
+
+
+def with_newest_records(profiles: DataFrame, records: DataFrame, order: str) -> DataFrame:
+    """Profiles after a delivery: each customer's last record by ``order`` replaces all rows of that customer as a whole.
+
+    Customers without a record keep their rows, repeated ones included.
+    """
+    newest = records.groupBy("customerId").agg(F.max_by(F.struct(*profiles.columns), order).alias("_new"))
+    return profiles.join(newest, "customerId", "left_anti").select(*profiles.columns).unionByName(newest.select("_new.*"))
