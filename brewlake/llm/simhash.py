@@ -7,6 +7,10 @@ that differ in at most ``d`` bits, some part differs in at most ``d // 3``, and
 there the second lies within ``3 + d // 3`` bits of the first one's anchor.
 Sending each fingerprint to every anchor that near therefore brings all
 pairs together.
+
+Around an anchor, the bits outside its part are cut into ``d + k`` blocks. Near
+fingerprints agree in at least ``k`` of them, so only those that do are compared; ``k``
+rises with the number of fingerprints, and comparisons don't rise with its square.
 """
 
 from __future__ import annotations
@@ -14,11 +18,12 @@ from __future__ import annotations
 from collections.abc import Iterator
 from functools import lru_cache
 from itertools import combinations
+from math import comb
 
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from brewlake.llm.links import Forest, sorted_groups
@@ -28,7 +33,7 @@ from brewlake.operators.components import connected_components
 #: First bit and width of the parts.
 PARTS = ((0, 21), (21, 21), (42, 22))
 CODE_LENGTH, CODE_RADIUS, GENERATOR = 23, 3, 0b110001110101
-#: Fingerprints around one anchor that a task compares with each of its own; larger cells are shared out.
+#: Fingerprints around one anchor that a task compares; larger cells are shared out by blocks of bits.
 CELL_ROWS = 200_000
 #: Fingerprint pairs compared at once inside a task.
 PAIRS = 1 << 21
@@ -61,21 +66,34 @@ def near_duplicates(documents: DataFrame, shingle_words: int = 4, max_bits: int
     return marks.join(named, "fingerprint").select("doc_id", "fingerprint", "component_id")
 
 
-def fingerprint_links(texts: DataFrame, max_bits: int) -> DataFrame:
-    """Links ``a, b`` between nodes of ``node, fingerprint`` that keep all near fingerprints connected."""
+def fingerprint_links(texts: DataFrame, max_bits: int, cell_rows: int = CELL_ROWS) -> DataFrame:
+    """Links ``a, b`` between nodes of ``node, fingerprint`` that keep all near fingerprints connected.
+
+    Cells of over ``cell_rows`` fingerprints are shared out: each fingerprint goes to one share for each of
+    ``max_bits + 1`` blocks of its bits, by the block's value. Near ones agree in a block and meet there.
+    """
     near = texts.select("node", "fingerprint").mapInArrow(
         lambda batches: _around_anchors(batches, max_bits // len(PARTS)), "cell int, own boolean, node long, fingerprint long"
     )
     # At most 3 * 4096 cells, whatever the corpus.
-    shares = near.groupBy("cell").agg(F.ceil(F.count(F.lit(1)) / CELL_ROWS).cast("int").alias("shares"))
-    dealt = near.join(F.broadcast(shares), "cell").select(
+    shares = near.groupBy("cell").agg(F.ceil(F.count(F.lit(1)) / cell_rows).cast("int").alias("shares"))
+    width = -(-(64 - PARTS[0][1]) // (max_bits + 1))
+    block = lambda i: F.shiftright("_rest", i * width).bitwiseAND(F.lit((1 << width) - 1))
+    share = lambda i: (F.lit(i) * F.col("shares") + F.pmod(F.xxhash64(block(i)), F.col("shares"))).cast("int")
+    dealt = near.join(F.broadcast(shares), "cell").withColumn("_rest", _outside_part()).select(
         "cell", "own", "node", "fingerprint",
-        F.explode(F.sequence(F.lit(0), F.col("shares") - 1)).alias("share"),
-        F.pmod(F.xxhash64("fingerprint"), F.col("shares")).cast("int").alias("home"),
-    )
-    return dealt.withColumn("own", F.col("own") & (F.col("share") == F.col("home"))).drop("home").repartition(
-        "cell", "share"
-    ).sortWithinPartitions("cell", "share").mapInArrow(lambda batches: _compare(batches, max_bits), "a long, b long")
+        F.explode(F.when(F.col("shares") > 1, F.array(*map(share, range(max_bits + 1)))).otherwise(F.array(F.lit(0)))).alias("share"))
+    return dealt.repartition("cell", "share").sortWithinPartitions("cell", "share").mapInArrow(
+        lambda batches: _compare(batches, max_bits), "a long, b long")
+
+
+def _outside_part() -> Column:
+    """The bits of ``fingerprint`` outside the part that ``cell`` belongs to, moved together."""
+    mark, rest = F.col("fingerprint"), F.lit(None).cast("long")
+    for part, (shift, width) in enumerate(PARTS):
+        above = F.shiftleft(F.shiftrightunsigned(mark, shift + width), shift) if shift + width < 64 else F.lit(0)
+        rest = F.when(F.shiftright("cell", 12) == part, above.bitwiseOR(mark.bitwiseAND(F.lit((1 << shift) - 1)))).otherwise(rest)
+    return rest
 
 
 def _fingerprints(batches: Iterator[pa.RecordBatch], shingle_words: int) -> Iterator[pa.RecordBatch]:
@@ -163,13 +181,60 @@ def _compare(batches: Iterator[pa.RecordBatch], max_bits: int) -> Iterator[pa.Re
     for group in sorted_groups(batches, "cell", "share"):
         mark = group.column("fingerprint").to_numpy().view(np.uint64)
         node = group.column("node").to_numpy()
-        own = np.flatnonzero(group.column("own").to_numpy())
         forest = Forest(len(mark))
-        rows = max(1, PAIRS // len(mark))
-        for at in range(0, len(own), rows):
-            some = own[at:at + rows]
-            a, b = np.nonzero(np.bitwise_count(mark[some][:, None] ^ mark[None, :]) <= max_bits)
-            forest.link(some[a], b)
+        agreeing = agreeing_blocks(len(mark), max_bits)
+        if agreeing:
+            shift, width = PARTS[group.column("cell")[0].as_py() >> 12]
+            for a, b in _pairs_by_blocks(mark, shift, width, max_bits, agreeing):
+                forest.link(a, b)
+        else:
+            own = np.flatnonzero(group.column("own").to_numpy())
+            rows = max(1, PAIRS // len(mark))
+            for at in range(0, len(own), rows):
+                some = own[at:at + rows]
+                a, b = np.nonzero(np.bitwise_count(mark[some][:, None] ^ mark[None, :]) <= max_bits)
+                forest.link(some[a], b)
         a, b = forest.edges()
         if len(a):
             yield pa.RecordBatch.from_arrays([pa.array(node[a]), pa.array(node[b])], names=["a", "b"])
+
+
+def block_cost(rows: int, max_bits: int, agreeing: int) -> float:
+    """Expected comparisons among fingerprints that agree in ``agreeing`` of ``max_bits + agreeing`` blocks, sorting included."""
+    if not agreeing:
+        return rows * rows / 2
+    bits = (64 - PARTS[-1][1]) * agreeing / (max_bits + agreeing)
+    return comb(max_bits + agreeing, agreeing) * (50 * rows + rows * rows / 2 / 2**bits)
+
+
+def agreeing_blocks(rows: int, max_bits: int) -> int:
+    """The number of agreeing blocks that takes the fewest comparisons; 0 compares all."""
+    return min(range(7), key=lambda k: block_cost(rows, max_bits, k))
+
+
+def _pairs_by_blocks(mark: np.ndarray, shift: int, width: int, max_bits: int, agreeing: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """All pairs of at most ``max_bits`` different bits, found where enough blocks outside the anchor's part agree."""
+    outside = [b for b in range(64) if not shift <= b < shift + width]
+    blocks = [sum(1 << int(b) for b in part) for part in np.array_split(outside, max_bits + agreeing)]
+    found: list[tuple[np.ndarray, np.ndarray]] = []
+    held = 0
+    for chosen in combinations(blocks, agreeing):
+        key = mark & np.uint64(sum(chosen))
+        order = np.argsort(key)
+        key, at, step = key[order], np.arange(len(mark)), 0
+        while True:  # each row with the next one, the one after that and so on, while their keys are equal
+            step += 1
+            at = at[:np.searchsorted(at, len(mark) - step)]
+            at = at[key[at] == key[at + step]]
+            if not len(at):
+                break
+            a, b = order[at], order[at + step]
+            near = np.bitwise_count(mark[a] ^ mark[b]) <= max_bits
+            if near.any():
+                found.append((a[near], b[near]))
+                held += len(found[-1][0])
+                if held > PAIRS:
+                    yield tuple(map(np.concatenate, zip(*found)))
+                    found, held = [], 0
+    if found:
+        yield tuple(map(np.concatenate, zip(*found)))

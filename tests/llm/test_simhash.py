@@ -3,9 +3,10 @@ from __future__ import annotations
 import random
 import re
 
+import numpy as np
 import xxhash
 
-from brewlake.llm.simhash import fingerprint_links, near_duplicates
+from brewlake.llm.simhash import PARTS, _pairs_by_blocks, agreeing_blocks, block_cost, fingerprint_links, near_duplicates
 from brewlake.operators.components import connected_components
 
 
@@ -53,9 +54,27 @@ def test_anchors_bring_all_near_fingerprints_together(spark):
             marks.append(m ^ sum(1 << b for b in rng.sample(range(64), n)))
     signed = [m - (1 << 64) if m >> 63 else m for m in marks]
     for bits in (0, 2, 4, 6):
-        links = fingerprint_links(spark.createDataFrame(list(enumerate(signed)), "node long, fingerprint long"), bits)
-        got = {r.node: r.component for r in connected_components(links).collect()}
-        assert {i: got.get(i, i) for i in range(len(marks))} == components(marks, bits)
+        table, want = spark.createDataFrame(list(enumerate(signed)), "node long, fingerprint long"), components(marks, bits)
+        for links in (fingerprint_links(table, bits), fingerprint_links(table, bits, cell_rows=2)):  # whole cells, and shares of them
+            got = {r.node: r.component for r in connected_components(links).collect()}
+            assert {i: got.get(i, i) for i in range(len(marks))} == want
+
+
+def test_blocks_of_bits_find_every_near_pair():
+    rng = random.Random(2)
+    marks = [rng.getrandbits(64) for _ in range(100)]
+    marks += [m ^ sum(1 << b for b in rng.sample(range(64), n)) for m in marks for n in range(7)]
+    array = np.array(marks, np.uint64)
+    for bits in (0, 3, 4, 6):
+        want = {(i, j) for i in range(len(marks)) for j in range(i) if (marks[i] ^ marks[j]).bit_count() <= bits}
+        for (shift, width), agreeing in zip(PARTS, (1, 2, 3)):
+            found = _pairs_by_blocks(array, shift, width, bits, agreeing)
+            assert {(max(p), min(p)) for a, b in found for p in zip(a.tolist(), b.tolist())} == want
+
+
+def test_comparisons_grow_slower_than_the_square():
+    cost = [block_cost(n, 4, agreeing_blocks(n, 4)) for n in (10_000, 100_000, 1_000_000, 10_000_000)]
+    assert all(b < 25 * a for a, b in zip(cost, cost[1:]))
 
 
 def test_repeated_rows_and_missing_ids(documents):
