@@ -17,10 +17,12 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from brewlake.llm.samples import about, place
+from brewlake.llm.samples import place
 from brewlake.llm.words import lower_table, text_bytes, text_chunks, word_character_table
 
 BLOCK_BYTES = 2048
+#: Blocks scored at once, which bounds a task's memory whatever the length and number of texts.
+BLOCKS = 512
 #: Columns into which n-grams are hashed.
 GRAMS = 8192
 UNKNOWN = "und"
@@ -36,21 +38,29 @@ class LanguageModel:
 
 
 def train(documents: DataFrame, usable: Column, landmarks: int = 128, training_rows: int = 20_000,
-          ridge: float = 1e-2) -> LanguageModel:
+          ridge: float = 1e-2, rare_rows: int = 200) -> LanguageModel:
     """Learn every value of ``lang`` among the ``usable`` documents with text.
 
-    The fit reads a sample of about ``training_rows`` documents and keeps ``landmarks``
-    blocks of them; both bounds hold whatever the size of the corpus.
+    The fit reads a sample of about ``training_rows`` documents, in which a rare language has
+    about ``rare_rows`` or all it has, and keeps ``landmarks`` blocks of them. These bounds hold
+    whatever the size of the corpus. Repeated rows count as often as they occur.
     """
     rows = documents.where(usable & F.col("lang").isNotNull() & (F.length("text") > 0)).select("doc_id", "text", "lang")
     # Dealt to a fixed number of tasks, so what they return together is bounded too.
-    sample = about(rows, training_rows, "language training").repartition(TRAINING_TASKS).checkpoint()
-    languages = sorted(r.lang for r in sample.select("lang").distinct().collect())
+    number = {r.lang: r["count"] for r in rows.groupBy("lang").count().collect()}
+    languages, total = sorted(number), sum(number.values())
     if not languages:
         return LanguageModel([], np.zeros((GRAMS, 0), np.float32), np.zeros((0, 0), np.float32))
-    chosen = sample.select(F.substring("text", 1, BLOCK_BYTES).alias("text"), place("landmarks").alias("at"), "doc_id").orderBy(
+    if total > training_rows:
+        share = F.create_map(*(F.lit(x) for k, n in number.items() for x in (
+            k, max(1, int(1_000_000 * max(training_rows / total, min(1, rare_rows / n)))))))
+        rows = rows.where(place("language training") < share[F.col("lang")])
+    sample = rows.repartition(TRAINING_TASKS).checkpoint()
+    # A block from anywhere in the text.
+    start = F.pmod(place("block"), F.greatest(F.length("text") - BLOCK_BYTES + 1, F.lit(1))) + 1
+    chosen = sample.select(F.substr("text", start.cast("int"), F.lit(BLOCK_BYTES)).alias("text"), place("landmarks").alias("at"), "doc_id").orderBy(
         "at", "doc_id").limit(landmarks)
-    marks = _presence(*_blocks(pa.array([r.text for r in chosen.collect()], pa.string()))[:2])
+    marks = np.vstack([_presence(data, starts) for data, starts, _ in _blocks(pa.array([r.text for r in chosen.collect()], pa.string()))])
     model = LanguageModel(languages, marks.T.copy(), np.zeros((len(marks), 0), np.float32))
     parts = [np.frombuffer(r.sums).reshape(len(marks), -1) for r in
              sample.mapInArrow(lambda batches: _sums(batches, model), "sums binary").toLocalIterator()]
@@ -75,18 +85,22 @@ def identify(documents: DataFrame, model: LanguageModel) -> DataFrame:
     )
 
 
-def _blocks(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Bytes in small letters without punctuation, where each block starts (and the end), and the text of each block."""
+def _blocks(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """A few blocks at a time: bytes in small letters without punctuation, where each block starts (and the end), and its text."""
     data, offsets = text_bytes(texts)
-    small = np.where(word_character_table()[data], np.uint8(32), lower_table()[data])
-    # Capitals of the Latin-1 letters are their second byte less 32.
-    accented = np.flatnonzero((data[:-1] == 0xC3) & (data[1:] >= 0x80) & (data[1:] <= 0x9E)) + 1
-    small[accented] += 32
     length = np.diff(offsets)
     count = -(-length // BLOCK_BYTES)
     text = np.repeat(np.arange(len(length)), count)
     start = offsets[text] + (np.arange(len(text)) - np.repeat(np.cumsum(count) - count, count)) * BLOCK_BYTES
-    return small, np.append(start, len(data)), text
+    bounds = np.append(start, len(data))
+    for at in range(0, len(text), BLOCKS):
+        some = bounds[at:at + BLOCKS + 1]
+        before = min(int(some[0]), 1)  # the first byte may end a letter of two
+        part = data[some[0] - before:some[-1]]
+        small = np.where(word_character_table()[part], np.uint8(32), lower_table()[part])
+        # Capitals of the Latin-1 letters are their second byte less 32.
+        small[np.flatnonzero((part[:-1] == 0xC3) & (part[1:] >= 0x80) & (part[1:] <= 0x9E)) + 1] += 32
+        yield small[before:], some - some[0], text[at:at + BLOCKS]
 
 
 def _presence(data: np.ndarray, starts: np.ndarray) -> np.ndarray:
@@ -110,11 +124,10 @@ def _sums(batches: Iterator[pa.RecordBatch], model: LanguageModel) -> Iterator[p
     total = np.zeros((model.landmarks.shape[1], model.landmarks.shape[1] + len(number)))
     for batch in batches:
         for chunk in text_chunks(batch):
-            data, starts, text = _blocks(chunk.column("text"))
-            if len(text):
+            language = np.array([number[x] for x in chunk.column("lang").to_pylist()])
+            for data, starts, text in _blocks(chunk.column("text")):
                 kernel = _presence(data, starts) @ model.landmarks
-                own = np.array([number[x] for x in chunk.column("lang").to_pylist()])[text]
-                total += kernel.T @ np.hstack([kernel, np.eye(len(number), dtype=np.float32)[own]])
+                total += kernel.T @ np.hstack([kernel, np.eye(len(number), dtype=np.float32)[language[text]]])
     yield pa.RecordBatch.from_arrays([pa.array([total.tobytes()])], names=["sums"])
 
 
@@ -124,15 +137,15 @@ def _identified(batches: Iterator[pa.RecordBatch], model: LanguageModel) -> Iter
     for batch in batches:
         for chunk in text_chunks(batch):
             column = chunk.column("text")
-            data, starts, text = _blocks(column)
-            values = np.zeros((len(chunk), len(model.languages)))
+            values, size = np.zeros((len(chunk), len(model.languages))), np.zeros(len(chunk))
             known = np.zeros(len(chunk), bool)
-            if len(text) and model.languages:
-                fitted = _presence(data, starts) @ model.landmarks @ model.weights
-                size = np.diff(starts)
-                np.add.at(values, text, fitted * size[:, None])
-                values /= np.maximum(np.bincount(text, size, len(chunk)), 1)[:, None]
-                known[text[np.add.reduceat(letters[data], starts[:-1]) > 0]] = True
+            if model.languages:
+                for data, starts, text in _blocks(column):
+                    fitted = _presence(data, starts) @ model.landmarks @ model.weights
+                    np.add.at(values, text, fitted * np.diff(starts)[:, None])
+                    np.add.at(size, text, np.diff(starts))
+                    known[text[np.add.reduceat(letters[data], starts[:-1]) > 0]] = True
+                values /= np.maximum(size, 1)[:, None]
                 for i in np.flatnonzero(~known).tolist():  # letters beyond ASCII, if any
                     known[i] = any(c.isalpha() for c in column[i].as_py() or "")
             best = values.argmax(axis=1) if model.languages else np.zeros(len(chunk), int)
