@@ -2,7 +2,8 @@
 
 Sentences are normalised and looked up among known licence sentences. The sequence of
 identifiers that a text gives is then matched with ordered rules: a licence is found
-where the sentences of one of its rules follow each other. All of it happens within
+where the sentences of one of its rules follow each other. A sentence that puts something
+under a licence, whatever else it says, is normalised to the licence it names. All of it happens within
 the row, in built-in functions, so the scan needs no shuffle.
 """
 
@@ -63,8 +64,59 @@ RULES = [
     ("CC-BY-NC-4.0", ["cc-by-nc-4-notice"]), ("CC-BY-4.0", ["cc-by-4-notice"]), ("CC-BY-SA-4.0", ["cc-by-sa-4-notice"]),
     ("CC-BY-4.0", ["cc-by-4-work"]), ("CC-BY-SA-4.0", ["cc-by-sa-4-work"]), ("CC-BY-NC-4.0", ["cc-by-nc-4-work"]),
 ]
+_LICENSE, _VERSION = "(?: public)?(?: licen[sc]e)?", "(?: licen[sc]e)?(?: version)? ?v?"
+_LATER = " or(?: at your option)?(?: any)? later"
+_CC = "(?:cc|creative commons) "
+#: Licence (by its SPDX identifier) and the names that notices give it, as patterns over small letters, digits and single spaces.
+NAMES = {
+    "MIT": "(?:mit|expat)(?: x11)?",
+    "Apache-1.1": f"apache(?: software)?{_VERSION}1 1",
+    "Apache-2.0": f"(?:apache(?: software)?|asl){_VERSION}2(?: 0)?",
+    "GPL-2.0-only": f"(?:gnu )?(?:general public|gpl){_VERSION}2(?: 0)?+(?: only)?+(?!{_LATER})",
+    "GPL-2.0-or-later": f"(?:gnu )?(?:general public|gpl){_VERSION}2(?: 0)?{_LATER}",
+    "GPL-3.0-only": f"(?:gnu )?(?:general public|gpl){_VERSION}3(?: 0)?+(?: only)?+(?!{_LATER})",
+    "GPL-3.0-or-later": f"(?:gnu )?(?:general public|gpl){_VERSION}3(?: 0)?{_LATER}",
+    "LGPL-2.1-only": f"(?:gnu )?(?:(?:lesser|library) general public|lgpl){_VERSION}2 1(?: only)?+(?!{_LATER})",
+    "LGPL-2.1-or-later": f"(?:gnu )?(?:(?:lesser|library) general public|lgpl){_VERSION}2 1{_LATER}",
+    "LGPL-3.0-only": f"(?:gnu )?(?:lesser general public|lgpl){_VERSION}3(?: 0)?+(?: only)?+(?!{_LATER})",
+    "LGPL-3.0-or-later": f"(?:gnu )?(?:lesser general public|lgpl){_VERSION}3(?: 0)?{_LATER}",
+    "AGPL-3.0-only": f"(?:gnu )?(?:affero general public|agpl){_VERSION}3(?: 0)?+(?: only)?+(?!{_LATER})",
+    "AGPL-3.0-or-later": f"(?:gnu )?(?:affero general public|agpl){_VERSION}3(?: 0)?{_LATER}",
+    "0BSD": "(?:0bsd|(?:bsd )?zero clause(?: bsd)?)",
+    "BSD-2-Clause": "(?:bsd (?:2|two) clause|(?:2|two) clause bsd|simplified bsd|freebsd)",
+    "BSD-3-Clause": "(?:bsd (?:3|three) clause|(?:3|three) clause bsd|(?:new|modified|revised) bsd)",
+    "ISC": "isc",
+    "MPL-1.1": f"(?:mozilla public|mpl){_VERSION} ?1 1",
+    "MPL-2.0": f"(?:mozilla public|mpl){_VERSION} ?2(?: 0)?",
+    "EPL-1.0": f"(?:eclipse public|epl){_VERSION}1(?: 0)?",
+    "EPL-2.0": f"(?:eclipse public|epl){_VERSION}2(?: 0)?",
+    "CDDL-1.0": f"(?:common development and distribution|cddl){_VERSION}1(?: 0)?",
+    "EUPL-1.2": f"(?:european union public|eupl){_VERSION}1 2",
+    "BSL-1.0": f"(?:boost software|bsl){_VERSION}1(?: 0)?",
+    "OFL-1.1": f"(?:sil )?(?:open font|ofl){_VERSION}1 1",
+    "Artistic-2.0": f"artistic{_VERSION}2(?: 0)?",
+    "MS-PL": f"(?:microsoft{_LICENSE}|ms pl)",
+    "PostgreSQL": "postgresql",
+    "Python-2.0": f"(?:python(?: software foundation)?|psf){_VERSION}2(?: 0)?",
+    "Zlib": "zlib",
+    "WTFPL": "(?:wtfpl|do what the fuck you want to public)",
+    "Unlicense": "unlicense",
+    "CC0-1.0": f"(?:{_CC})?(?:cc0|zero)(?: v?1 0)?",
+    "CC-BY-3.0": f"{_CC}(?:by|attribution) (?:licen[sc]e )?3 0",
+    "CC-BY-4.0": f"{_CC}(?:by|attribution) (?:licen[sc]e )?4 0",
+    "CC-BY-SA-3.0": f"{_CC}(?:by sa|attribution share ?alike) (?:licen[sc]e )?3 0",
+    "CC-BY-SA-4.0": f"{_CC}(?:by sa|attribution share ?alike) (?:licen[sc]e )?4 0",
+    "CC-BY-ND-4.0": f"{_CC}(?:by nd|attribution no ?deriv(?:ative)?s) (?:licen[sc]e )?4 0",
+    "CC-BY-NC-4.0": f"{_CC}(?:by nc|attribution non ?commercial) (?:licen[sc]e )?4 0",
+    "CC-BY-NC-SA-4.0": f"{_CC}(?:by nc sa|attribution non ?commercial share ?alike) (?:licen[sc]e )?4 0",
+    "CC-BY-NC-ND-4.0": f"{_CC}(?:by nc nd|attribution non ?commercial no ?deriv(?:ative)?s) (?:licen[sc]e )?4 0",
+}
+#: Words that put something under a licence. More licences may follow within twenty words, each after "or" or "and".
+UNDER = r"\b(?:licen[sc]ed|relicen[sc]ed|released|distributed|published|available|provided|covered) under(?: either)?(?: of)?(?: the)?(?: terms(?: and conditions)? of)?(?: the| an?)? "
+#: Licence tags for machines; their identifiers are names as well.
+TAG = r"spdx-license-identifier:\s*"
 #: Every known sentence holds one of these, so a text or sentence without them needs no closer look.
-SIGNS = ("licen", "redistribut", "permission", "warrant", "public domain")
+SIGNS = ("licen", "redistribut", "permission", "warrant", "public domain", "released", "distributed", "published under", "available under")
 #: The sentence of the BSD licences on endorsement, which names the holder in many ways, and its known wording.
 HOLDER_CLAUSE = re.sub(" ", "[^a-z0-9]+", (
     r"\b(?:neither (?:the names? of|my name)(?: [a-z0-9]+){0,60}? may be|(?:the names? of(?: (?!names?\b)[a-z0-9]+){1,40}?|my name) may not be)"
@@ -93,29 +145,43 @@ def _signed(text: Column) -> Column:
     return found
 
 
+def _named_licenses(text: Column) -> Column:
+    """Identifiers of the licences under which a normalised sentence puts something."""
+    found = [F.when(text.rlike(f"(?:{UNDER}|{UNDER}(?:[a-z0-9]+ ){{0,20}}?(?:or|and) (?:the )?){name}(?: |$)"), _notice(license)) for license, name in NAMES.items()]
+    return F.when(text.rlike(UNDER), F.array_compact(F.array(*found))).otherwise(F.array().cast("array<string>"))
+
+
+def _notice(license: str) -> str:
+    return f"under {license}"
+
+
 def license_matches(documents: DataFrame) -> DataFrame:
     """Licences in every whole text: ``doc_id, license, first_sentence, sentences``.
 
     One row per match, in no order: ``first_sentence`` counts from 0, ``sentences`` tells
     how many known ones the rule took. Where several rules start at one sentence, the
     longest holds. Case, punctuation, line breaks and the name of a BSD licence's holder don't matter, and a sentence may also
-    stand on a line of its own among others. Null and empty texts give no rows; repeated
+    stand on a line of its own among others. A notice may name several licences; each gives a row. Null and empty texts give no rows; repeated
     rows and rows without an id each give their own.
     """
     names = F.create_map(*(F.lit(x) for pair in known_sentences().items() for x in pair))
     rules = F.array(*(F.struct(F.lit(len(ids)).alias("size"), F.lit(name).alias("license"), F.array(*map(F.lit, ids)).alias("ids"))
-                      for name, ids in sorted(RULES, key=lambda r: -len(r[1]))))
+                      for name, ids in sorted(RULES + [(x, [_notice(x)]) for x in NAMES], key=lambda r: -len(r[1]))))
     plain = lambda text: F.trim(F.regexp_replace(text, "[^a-z0-9]+", " "))
-    small = documents.select("doc_id", F.lower("text").alias("_text")).where(_signed(F.col("_text"))).select(
+    small = documents.select("doc_id", F.regexp_replace(F.lower("text"), TAG, "licensed under ").alias("_text")).where(_signed(F.col("_text"))).select(
         "doc_id", F.when(F.contains("_text", F.lit("endorse")), F.regexp_replace("_text", HOLDER_CLAUSE, _plain(SENTENCES["bsd-names"])))
         .otherwise(F.col("_text")).alias("_text"))
     numbered = F.transform(F.split("_text", SENTENCE_END), lambda s, i: F.struct(i.alias("at"), s.alias("text")))
     signed = small.select("doc_id", F.filter(numbered, lambda s: _signed(s["text"])).alias("_signed"))
-    # A sentence as a whole, or else each of its lines.
+    # A sentence as a whole, or else each of its lines, or else a notice that runs over several.
+    once = lambda value, use: F.get(F.transform(F.array(value), use), F.lit(0))  # a value used often is computed once
+    known = lambda text: F.when(names[text].isNotNull(), F.array(names[text])).otherwise(_named_licenses(text))
+    by_line = lambda s: F.flatten(F.transform(F.transform(F.split(s, "\n"), plain), known))
+    found = lambda s: once(plain(s), lambda whole: F.when(names[whole].isNotNull(), F.array(names[whole])).otherwise(
+        once(by_line(s), lambda lines: F.when(F.size(lines) > 0, lines).otherwise(_named_licenses(whole)))))
     looked_up = F.flatten(F.transform("_signed", lambda s: F.transform(
-        F.when(names[plain(s["text"])].isNotNull(), F.array(s["text"])).otherwise(F.split(s["text"], "\n")),
-        lambda line: F.struct(s["at"].alias("at"), names[plain(line)].alias("name")))))
-    sequence = signed.select("doc_id", F.filter(looked_up, lambda x: x["name"].isNotNull()).alias("_known")).where(F.size("_known") > 0)
+        found(s["text"]), lambda name: F.struct(s["at"].alias("at"), name.alias("name")))))
+    sequence = signed.select("doc_id", looked_up.alias("_known")).where(F.size("_known") > 0)
     at_each = F.transform("_known", lambda x, i: F.struct(x["at"].alias("at"), F.get(F.filter(
         rules, lambda r: F.transform(F.slice("_known", i + 1, r["size"]), lambda y: y["name"]) == r["ids"]), F.lit(0)).alias("rule")))
     return sequence.select("doc_id", F.explode(at_each).alias("_match")).where("_match.rule is not null").select(

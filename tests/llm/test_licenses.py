@@ -4,7 +4,7 @@ import os
 import re
 from collections import Counter
 
-from brewlake.llm.licenses import RULES, SENTENCES, SIGNS, known_sentences, license_matches
+from brewlake.llm.licenses import NAMES, RULES, SENTENCES, SIGNS, known_sentences, license_matches
 
 
 def test_tables_are_consistent():
@@ -38,3 +38,35 @@ def test_every_licence_line_of_a_corpus(spark, data_root):
     lines = {SENTENCES[i]: name for name, ids in RULES if len(ids) == 1 for i in ids}
     want = Counter((r.doc_id, lines[x]) for r in documents.collect() for x in (r.text or "").split("\n") if x in lines)
     assert want and Counter((r.doc_id, r.license) for r in license_matches(documents).collect()) == want
+
+
+NOTICES = {
+    "This project is licensed under the MIT License - see the LICENSE file for details.": ["MIT"],
+    "# SPDX-License-Identifier: Apache-2.0\n# more": ["Apache-2.0"],
+    "SPDX-License-Identifier: GPL-2.0-or-later OR BSD-2-Clause": ["BSD-2-Clause", "GPL-2.0-or-later"],
+    "Released under the BSD 3-Clause License.": ["BSD-3-Clause"],
+    "Distributed under the terms of the MIT license.": ["MIT"],
+    "Code released under the MIT License.": ["MIT"],
+    "This program is licensed under the GNU General Public License v3.0.": ["GPL-3.0-only"],
+    "It is distributed under the GNU Lesser General Public License, version 2.1 or (at your option) any later version.": ["LGPL-2.1-or-later"],
+    "Released under CC0 1.0 Universal.": ["CC0-1.0"],
+    "This work is licensed under the Eclipse Public License 2.0.": ["EPL-2.0"],
+    "Dual-licensed under either of the Apache License,\nVersion 2.0 or the MIT license at your option.": ["Apache-2.0", "MIT"],
+    "The photos are available under a Creative Commons Attribution-NonCommercial-ShareAlike 4.0 International License.": ["CC-BY-NC-SA-4.0"],
+    "The album was released under the Mitchell label, and distributed under protest.": [],
+    "Drivers are licensed under state law.": [],
+}
+
+
+def test_notices_in_other_words(documents):
+    assert len(NAMES) >= 30
+    got = {i: [] for i in range(len(NOTICES))}
+    for r in license_matches(documents(list(NOTICES))).collect():
+        got[r.doc_id].append(r.license)
+    assert dict(zip(NOTICES, map(sorted, got.values()))) == NOTICES
+
+
+def test_every_identifier_is_known_by_its_tag(documents):
+    got = {(r.doc_id, r.license) for r in license_matches(documents([f"x\n// SPDX-License-Identifier: {x}\ny" for x in NAMES])).collect()}
+    assert got == set(enumerate(NAMES))
+    assert license_matches(documents([])).count() == 0
