@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
@@ -179,6 +179,76 @@ def _forget(session: SparkSession, written: list[str], folder: str) -> None:
         path.getFileSystem(session.sparkContext._jsc.hadoopConfiguration()).delete(path, True)
 
 
+OPEN_SERIES_SCHEMA = "customerId string, eventId string, ingestedAt timestamp_ntz, created timestamp_ntz, rating int, judged boolean"
+LOW_RATING, SERIES = 2, 3
+
+
+def judge_series(ratings: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Alerts of third low ratings in a row, and what is left of each customer's open series.
+
+    ``ratings`` holds new ratings and, marked ``judged``, the first low ones of series that were open before.
+    """
+    order = ["ingestedAt", "eventId"]
+    by_customer = Window.partitionBy("customerId").orderBy(*order)
+    whole = Window.partitionBy("customerId")
+    high = (F.col("rating") > LOW_RATING).cast("int")
+    lows = ratings.withColumn("_series", F.sum(high).over(by_customer)).withColumn("_last", F.sum(high).over(whole)).where(
+        F.col("rating") <= LOW_RATING).withColumn("_n", F.row_number().over(Window.partitionBy("customerId", "_series").orderBy(*order)))
+    first = lows.where(F.col("_n") <= SERIES)
+    alerts = first.groupBy("customerId", "_series").agg(
+        F.max_by("eventId", "_n").alias("eventId"), F.max("ingestedAt").alias("alerted"), F.min("ingestedAt").alias("since"),
+        F.avg("rating").alias("avg_rating"), F.count(F.lit(1)).alias("_lows"), F.bool_and("judged").alias("_old"),
+    ).where((F.col("_lows") == SERIES) & ~F.col("_old")).select("customerId", "eventId", "alerted", "since", "avg_rating")
+    still_open = first.where(F.col("_series") == F.col("_last")).withColumn("judged", F.lit(True)).select(*ratings.columns)
+    return alerts, still_open
+
+
+def unhappy_customers_stream(spark: SparkSession, landing: str, out_path: str, checkpoint: str, disorder_hours: int = 1,
+                             available_now: bool = True, files_per_batch: int | None = None) -> StreamingQuery:
+    """Alert when a customer has given three low ratings in a row: ``customerId, eventId, alerted, since, avg_rating``.
+
+    Further low ratings raise no alert until a better one has ended the series. Ratings count in order of arrival
+    (``ingestedAt``), then of event id. The latest arrival of any event is the clock, which a heartbeat can move on;
+    a rating is judged once the clock is more than ``disorder_hours`` past it, so files may land out of order by that much.
+    Of a rating delivered again, only the first copy counts, however much later the others come.
+
+    Beside the checkpoint's own files lie the ids of judged ratings, to which every micro-batch adds a folder, and the
+    ratings that wait or belong to an open series, one folder a batch. A batch redone after a restart starts from
+    the same state and replaces its own output.
+    """
+    events = read_landing(spark, landing, EVENT_SCHEMA, files_per_batch)
+    written: list[str] = []
+    same_rating = ["customerId", "eventId"]
+
+    def write_batch(batch: DataFrame, batch_id: int) -> None:
+        session, folder, ids = batch.sparkSession, f"{checkpoint}/open_series", f"{checkpoint}/judged_ratings"
+        before = (session.read.schema(OPEN_SERIES_SCHEMA).parquet(f"{folder}/{batch_id - 1}") if batch_id
+                  else session.createDataFrame([], OPEN_SERIES_SCHEMA))
+        # The row without a customer holds the clock.
+        last = before.where("customerId is null").agg(F.max("ingestedAt")).first()[0]
+        clock = max((t for t in (last, batch.agg(F.max("ingestedAt")).first()[0]) if t), default=dt.datetime(1970, 1, 1))
+        fresh = batch.where((F.col("eventType") == CUSTOMER_RATING_TAG) & F.col("customerId").isNotNull() & F.col("rating").isNotNull())
+        fresh = fresh.select(*same_rating, "ingestedAt", "created", F.col("rating").cast("int").alias("rating"), F.lit(False).alias("judged"))
+        if batch_id:
+            known = session.read.schema("customerId string, eventId string, batch int").parquet(ids).where(F.col("batch") < batch_id)
+            fresh = fresh.join(known, same_rating, "left_anti")
+        copy = F.struct("ingestedAt", "created", "rating")
+        waiting = before.where("customerId is not null and not judged").unionByName(fresh).groupBy(*same_rating).agg(
+            F.min(copy).alias("_first")).select(*same_rating, "_first.*", F.lit(False).alias("judged")).persist()
+        try:
+            due = F.col("ingestedAt") < F.lit(clock - dt.timedelta(hours=disorder_hours)).cast("timestamp_ntz")
+            alerts, still_open = judge_series(before.where("judged").unionByName(waiting.where(due)))
+            alerts.write.mode("overwrite").parquet(f"{out_path}/batch={batch_id}")
+            waiting.where(due).select(*same_rating).write.mode("overwrite").parquet(f"{ids}/batch={batch_id}")
+            now = session.createDataFrame([(None, None, clock, None, None, None)], OPEN_SERIES_SCHEMA)
+            still_open.unionByName(waiting.where(~due)).unionByName(now).write.mode("overwrite").parquet(f"{folder}/{batch_id}")
+        finally:
+            waiting.unpersist()
+        _forget(session, written, f"{folder}/{batch_id}")
+
+    return _start(events.writeStream.option("checkpointLocation", checkpoint).foreachBatch(write_batch), available_now)
+
+
 LAST_KEPT_SCHEMA = "eventId string, last timestamp_ntz"
 
 

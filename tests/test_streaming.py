@@ -142,3 +142,21 @@ def test_each_window_comes_out_once_when_it_is_final(spark):
     assert [r.ratings for r in spark.read.parquet(out + "_late").collect()] == [1]
     land(event("heartbeat", 60 * 24, kind="BasicEvent"))
     assert emitted() == [("S1", 8, 3, 3.0), ("S1", 9, 1, 4.0), ("S1", 11, 1, 4.0), ("S2", 9, 1, 4.0)]
+
+
+def test_alerts_do_not_depend_on_portions_or_repeated_deliveries(spark, tmp_path):
+    at = lambda minute: dt.datetime(2024, 5, 1, 8) + dt.timedelta(minutes=minute)
+    ratings = [("C1", 2), ("C1", 1), ("C2", 1), ("C1", 2), ("C1", 1), ("C2", 4), ("C1", 5), ("C2", 1), ("C1", 1), ("C1", 2), ("C2", 2), ("C1", 2), ("C2", 2)]
+    rows = [(f"e{i:02}", c, r, at(10 * (i // 2))) for i, (c, r) in enumerate(ratings)]
+    rows += [(e, c, 5, t + dt.timedelta(hours=h)) for h in (1, 30) for e, c, _, t in rows]  # delivered again
+    rows.sort(key=lambda r: r[3])
+    rows.append(("beat", None, None, at(10**5)))
+    want = {("C1", "e03", at(10), at(0), 5 / 3), ("C1", "e11", at(50), at(40), 5 / 3), ("C2", "e12", at(60), at(30), 5 / 3)}
+    for portion in (1000, 7):
+        landing, out, checkpoint = (str(tmp_path / f"{name}{portion}") for name in ("landing", "alerts", "checkpoint"))
+        for start in range(0, len(rows), portion):
+            part = spark.createDataFrame(rows[start:start + portion], "eventId string, customerId string, rating int, ingestedAt timestamp_ntz")
+            part.selectExpr("*", "ingestedAt as created", "'CustomerRatingEventType' as eventType").coalesce(1).write.mode("append").parquet(landing)
+            St.unhappy_customers_stream(spark, landing, out, checkpoint).awaitTermination()
+        got = spark.read.parquet(out).select("customerId", "eventId", "alerted", "since", "avg_rating").collect()
+        assert len(got) == 3 and {tuple(r) for r in got} == want
