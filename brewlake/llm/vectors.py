@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from brewlake.llm.links import Forest
+from brewlake.llm.words import mixed
 from brewlake.operators.components import connected_components
 
 #: Members of a cell that one task holds at once, and visitors it compares them with at once.
@@ -136,11 +137,12 @@ def _visits(batches: Iterator[pa.RecordBatch], pivots: np.ndarray, cells: dict[i
             continue
         angles = np.arccos(np.clip(_unit(_read(batch.column("embedding"), pivots.shape[1])) @ pivots.T, -1, 1))
         home = batch.column("home").to_numpy()
-        node = batch.column("node").to_numpy()
+        # Ids may come in steps, so blocks are dealt out by a hash.
+        dealt = (mixed(batch.column("node").to_numpy().view(np.uint64)) >> np.uint64(1)).astype(np.int64)
         for cell, (radius, blocks) in cells.items():
             # Of two cells, the members of one visit the other; sums of even number let the higher cell visit.
             visits = (home == cell) | ((angles[:, cell] <= radius + near) & ((home > cell) == ((home + cell) % 2 == 0)))
-            own = np.where(home == cell, node % blocks, blocks)
+            own = np.where(home == cell, dealt % blocks, blocks)
             for block in range(blocks):
                 rows = np.flatnonzero(visits & (own >= block))
                 if len(rows):
