@@ -22,6 +22,8 @@ KNOWN_WORDS = 2_000_000
 MARK = "\x01"
 #: Pieces that are packed together. Packing leaves a few part-filled sequences a group.
 GROUP_PIECES = 20_000
+#: Tokens of a group whose pieces carry their ids, so that long pieces don't fill a task's memory.
+GROUP_TOKENS = 10_000_000
 
 PIECES = "doc_id long, piece int, start long, length long, ids_crc32 long"
 
@@ -51,10 +53,12 @@ def pack(pieces: DataFrame, max_tokens: int, max_documents: int | None = None, m
     what would remain, ``dot`` the one whose remaining room has the largest weighted dot
     product with the piece. A piece beyond a capacity by itself gets its own sequence.
 
-    Pieces are packed in groups of about ``GROUP_PIECES``, so no task grows with the corpus.
+    Pieces are packed in groups of about ``GROUP_PIECES``, so no task grows with the corpus; those that carry
+    ``ids`` in groups of at most about ``GROUP_TOKENS`` tokens.
     """
     pieces = pieces.checkpoint()
-    groups = max(1, round(pieces.count() / GROUP_PIECES))
+    number, tokens = pieces.agg(F.count(F.lit(1)), F.coalesce(F.sum("length"), F.lit(0))).first()
+    groups = max(1, round(number / GROUP_PIECES), -(-tokens // GROUP_TOKENS) if "ids" in pieces.columns else 0)
     capacity = np.array([max_tokens, max_documents or max_tokens, max_attention or max_tokens ** 2], float)
     names = pieces.columns
     dealt = pieces.withColumn("_group", F.pmod(F.xxhash64("doc_id", "piece", "start", "ids_crc32"), F.lit(groups)).cast("int"))
@@ -65,9 +69,13 @@ def pack(pieces: DataFrame, max_tokens: int, max_documents: int | None = None, m
 
 
 def training_sequences(packed: DataFrame) -> DataFrame:
-    """The token ids of each sequence, from packed pieces that carry ``ids``: ``sequence_id, ids``."""
-    parts = packed.groupBy("sequence_id").agg(F.sort_array(F.collect_list(F.struct("offset", "ids"))).alias("parts"))
-    return parts.select("sequence_id", F.flatten("parts.ids").alias("ids"))
+    """The token ids of each sequence, from packed pieces that carry ``ids``: ``sequence_id, ids, doc_id, piece, length``.
+
+    The last three list the sequence's pieces in their order, so that a model can be kept from looking across documents.
+    """
+    parts = packed.groupBy("sequence_id").agg(
+        F.sort_array(F.collect_list(F.struct("offset", "ids", "doc_id", "piece", "length"))).alias("parts"))
+    return parts.select("sequence_id", F.flatten("parts.ids").alias("ids"), "parts.doc_id", "parts.piece", "parts.length")
 
 
 class _WordIds:

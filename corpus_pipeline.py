@@ -50,9 +50,10 @@ def redact_personal_data(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Where each piece of each tokenised document lies in the training sequences."""
+    """The training sequences: token ids of all documents, and which pieces of documents each sequence holds."""
     checkpoint_root(spark)
-    return packing.pack(packing.token_pieces(docs, tokenizer_file(), SEQUENCE_TOKENS), SEQUENCE_TOKENS)
+    pieces = packing.token_pieces(docs, tokenizer_file(), SEQUENCE_TOKENS, with_ids=True)
+    return packing.training_sequences(packing.pack(pieces, SEQUENCE_TOKENS))
 
 
 STAGES = [
