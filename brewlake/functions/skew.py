@@ -3,7 +3,9 @@
 One customer, store or event id may hold a large share of all rows. Spark's
 partial aggregation already pre-combines such keys before the shuffle, and
 adaptive execution splits skewed sort-merge join partitions; these helpers
-make the split explicit where a plan needs it (joins, windows).
+make the split explicit where a plan needs it (joins, windows). Adaptive
+execution judges a partition by its bytes, so it can't see that a key which is
+frequent on both sides of a join makes far more rows than it reads.
 """
 
 from __future__ import annotations
@@ -60,3 +62,33 @@ def salted_join(small: DataFrame, big: DataFrame, key: str, hot_keys: list,
     joined = small_salted.join(big_salted, [key, "_salt"], "inner")
     ordered = [key] + [c for c in small.columns if c != key] + [c for c in big.columns if c != key]
     return joined.select(*ordered)
+
+
+def tiled_join(left: DataFrame, right: DataFrame, key: str, row_id: str, tile_rows: int = 1000) -> DataFrame:
+    """Inner equi-join on ``key`` whose tasks stay short where a key is frequent on both sides.
+
+    The pairs of such a key form a rectangle. It is cut into tiles of about ``tile_rows`` squared pairs, and
+    the join gets at least as many partitions as there are tiles. ``row_id``, a column of both sides
+    that tells rows apart, deals them out and is left out of the result. Column order equals ``left.join(right, key)``.
+    """
+    spark, most = left.sparkSession, tile_rows ** 2
+    count = lambda df, name: df.groupBy(key).agg(F.count(F.lit(1)).alias(name))
+    cuts = lambda own, other: F.ceil(F.col(own) * F.least(other, F.lit(tile_rows)) / most).cast("int")
+    large = count(left, "_l").join(count(right, "_r"), key).where(F.col("_l") * F.col("_r") > most).select(
+        key, cuts("_l", "_r").alias("_rows"), cuts("_r", "_l").alias("_columns"))
+    # Each of these keys has over ``tile_rows`` rows a side in the geometric mean, so there are few.
+    found = large.collect()
+    if not found:
+        return left.drop(row_id).join(right.drop(row_id), key)
+    tiles = F.broadcast(spark.createDataFrame(found, large.schema))
+    partitions = max(int(spark.conf.get("spark.sql.shuffle.partitions")), sum(r["_rows"] * r["_columns"] for r in found))
+
+    def dealt(df: DataFrame, own: str, other: str) -> DataFrame:
+        place = F.pmod(F.xxhash64(row_id), F.coalesce(own, F.lit(1))).cast("int")
+        copies = F.explode(F.sequence(F.lit(0), F.coalesce(other, F.lit(1)) - 1))
+        return df.join(tiles, key, "left").select(
+            *(c for c in df.columns if c != row_id), place.alias(f"_at{own}"), copies.alias(f"_at{other}")
+        ).repartition(partitions, key, "_at_rows", "_at_columns")
+
+    joined = dealt(left, "_rows", "_columns").join(dealt(right, "_columns", "_rows"), [key, "_at_rows", "_at_columns"])
+    return joined.select(key, *(c for df in (left, right) for c in df.columns if c not in (key, row_id)))

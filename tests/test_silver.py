@@ -3,7 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
-from brewlake.functions.skew import frequent_keys
+from brewlake.functions.skew import frequent_keys, tiled_join
 from brewlake.operators import enrich as E
 from brewlake.operators import events as V
 from brewlake.plans import silver as S
@@ -84,3 +84,14 @@ def test_salted_join_equals_plain_join(spark, sf01):
 def test_preview_matches_sql(spark, request, folder):
     data_dir = request.getfixturevalue(folder)
     assert_same_rows(S.preview_latest_events(spark, data_dir), S.PREVIEW_LATEST_EVENTS_SQL, data_dir)
+
+
+def test_pairs_of_a_key_frequent_on_both_sides_are_shared_out(spark):
+    people = spark.range(400).selectExpr("id", "if(id < 300, 'hot', string(id)) as k", "'same' as name")
+    ratings = spark.range(500).selectExpr("id", "if(id < 300, 'hot', if(id < 310, null, string(id - 150))) as k", "id % 5 as score")
+    got = tiled_join(people, ratings, "k", "id", tile_rows=50)
+    want = people.drop("id").join(ratings.drop("id"), "k")
+    assert got.columns == want.columns
+    assert sorted(map(tuple, got.collect())) == sorted(map(tuple, want.collect()))
+    largest = got.groupBy(F.spark_partition_id()).count().agg(F.max("count")).first()[0]
+    assert largest < 300 * 300 / 3
