@@ -64,6 +64,19 @@ def salted_join(small: DataFrame, big: DataFrame, key: str, hot_keys: list,
     return joined.select(*ordered)
 
 
+def rows_without(rows: DataFrame, keys: DataFrame, key: str, hot_keys: list, buckets: int = 64) -> DataFrame:
+    """Rows of ``rows`` whose ``key`` is not in ``keys``, rows without a key included: an anti-join.
+
+    Rows with a hot key, and those without one, are spread over ``buckets`` salts. A plain anti-join sends
+    all rows without a key to one task.
+    """
+    hot = F.col(key).isin(list(hot_keys)) if hot_keys else F.lit(False)
+    salt = salt_column(F.col(key).isNull() | hot, buckets, *[F.col(c) for c in rows.columns])
+    copies = F.when(hot, F.sequence(F.lit(0), F.lit(buckets - 1))).otherwise(F.array(F.lit(0)))
+    listed = keys.select(key, F.explode(copies).alias("_salt"))
+    return rows.withColumn("_salt", salt).join(listed, [key, "_salt"], "left_anti").select(*rows.columns)
+
+
 def tiled_join(left: DataFrame, right: DataFrame, key: str, row_id: str, tile_rows: int = 1000) -> DataFrame:
     """Inner equi-join on ``key`` whose tasks stay short where a key is frequent on both sides.
 

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from brewlake.catalog import drop_table, scratch_database
 from brewlake.functions.loose import loose_text
+from brewlake.functions.skew import frequent_keys, rows_without
 from brewlake.operators import enrich as E
 from brewlake.plans.silver import bronze, profiles
 from brewlake.sinks import drop_old_versions, save_table, truncate_and_load
@@ -65,7 +66,8 @@ def erase_customers(spark: SparkSession, database: str, customer_ids: DataFrame
         rows = table(name)
         if name not in known:  # counted before anything is erased, so a repeated run reports the same
             save_table(_counts(name, rows, ids), report, "append")
-        truncate_and_load(rows.join(ids, "customerId", "left_anti").select(*rows.columns), f"{database}.{name}", keep=dt.timedelta(0))
+        left = rows_without(rows, ids, "customerId", frequent_keys(rows, "customerId"))
+        truncate_and_load(left, f"{database}.{name}", keep=dt.timedelta(0))
         drop_old_versions(spark, f"{database}.{name}", dt.timedelta(0))
         log.info("erased customers from %s.%s", database, name)
     drop_table(spark, listed)
@@ -73,8 +75,11 @@ def erase_customers(spark: SparkSession, database: str, customer_ids: DataFrame
 
 
 def _counts(name: str, rows: DataFrame, ids: DataFrame) -> DataFrame:
-    marked = rows.join(ids.withColumn("_erased", F.lit(1)), "customerId", "left")
-    before, gone = F.count(F.lit(1)), F.count("_erased")
+    # Rows are counted by customer first, so that none of them is moved to be matched.
+    numbers = rows.groupBy("customerId").agg(F.count(F.lit(1)).alias("_rows"))
+    marked = numbers.join(ids.withColumn("_erased", F.lit(1)), "customerId", "left")
+    total = lambda number: F.coalesce(F.sum(number), F.lit(0))
+    before, gone = total("_rows"), total(F.when(F.col("_erased") == 1, F.col("_rows")))
     return marked.agg(F.lit(name).alias("table_name"), before.alias("rows_before"), gone.alias("rows_erased"),
                       (before - gone).alias("rows_left"))
 
@@ -86,7 +91,7 @@ def erase_closed_accounts(spark: SparkSession, data_dir: str,
     events, customers = bronze(spark, data_dir), profiles(spark, data_dir)
     save_table(events, f"{database}.bronze_events")
     save_table(customers, f"{database}.customer_profiles")
-    save_table(E.extract_customer_ratings(events, customers), f"{database}.silver")
+    save_table(E.extract_customer_ratings(events, customers, frequent_keys(events, "customerId")), f"{database}.silver")
     return erase_customers(spark, database, choose(spark.table(f"{database}.customer_profiles")))
 
 

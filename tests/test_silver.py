@@ -3,7 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
-from brewlake.functions.skew import frequent_keys, tiled_join
+from brewlake.functions.skew import frequent_keys, rows_without, tiled_join
 from brewlake.operators import enrich as E
 from brewlake.operators import events as V
 from brewlake.plans import silver as S
@@ -95,3 +95,17 @@ def test_pairs_of_a_key_frequent_on_both_sides_are_shared_out(spark):
     assert sorted(map(tuple, got.collect())) == sorted(map(tuple, want.collect()))
     largest = got.groupBy(F.spark_partition_id()).count().agg(F.max("count")).first()[0]
     assert largest < 300 * 300 / 3
+
+
+def test_an_anti_join_shares_out_rows_without_a_key(spark):
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        rows = spark.range(3000).selectExpr("id", "if(id < 1500, null, if(id < 2900, if(id % 2 = 0, 'hot', 'gone'), string(id))) as k")
+        gone = spark.createDataFrame([("gone",), ("2950",)], "k string")
+        left = rows_without(rows, gone, "k", ["hot", "gone"])
+        assert sorted(r.id for r in left.collect()) == [i for i in range(3000) if not (1500 <= i < 2900 and i % 2) and i != 2950]
+        assert left.groupBy(F.spark_partition_id()).count().agg(F.max("count")).first()[0] < 1000
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
