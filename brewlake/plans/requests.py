@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from brewlake.catalog import scratch_database
 from brewlake.functions.emails import email_key
+from brewlake.functions.skew import frequent_keys, salted_join
 from brewlake.operators.recovery import proper_ids
 from brewlake.plans.silver import profiles
 from brewlake.sources.json_feed import parse_lines, text_at
@@ -24,6 +25,10 @@ RECORD_IDS = {
 }
 #: Customers whose answers share a bucket, and the most buckets of a table.
 CUSTOMERS_A_BUCKET, MAX_BUCKETS = 100, 10_000
+#: Partitions up to which a shuffle knows the size of each block; beyond that, large partitions aren't split.
+SIZED_PARTITIONS = 2000
+#: Tasks that share the rows of a customer who has very many.
+SHARES = 64
 
 
 def records_about(tables: Mapping[str, DataFrame], asked: DataFrame) -> DataFrame:
@@ -44,11 +49,12 @@ def records_about(tables: Mapping[str, DataFrame], asked: DataFrame) -> DataFram
             key, F.lit(name).alias("table_name"), F.expr(RECORD_IDS[name]).alias("record_id"), record.alias("record"))
 
     lines = parse_lines(tables["json_lines"]).where("_valid")
-    found = held("customer_profiles", F.col("customerId"))
+    found = held("customer_profiles", F.col("customerId")).join(asked, "customerId", "left_semi")
     for rows in (held("bronze_events", F.col("customerId")), held("json_lines", text_at(F.col("_v"), "$.customerId").alias("customerId"), lines)):
-        ids = proper_ids(rows, people)
-        found = found.unionByName(rows.join(ids, "customerId").withColumn("customerId", F.col("_id")).drop("_id"))
-    found = found.join(asked, "customerId", "left_semi")
+        # Only the ids are matched with those asked for, and a customer with very many rows is shared out among tasks.
+        ids = proper_ids(rows, people).join(asked.withColumnRenamed("customerId", "_id"), "_id", "left_semi").select("customerId", "_id")
+        own = salted_join(ids, rows, "customerId", frequent_keys(rows, "customerId"), SHARES)
+        found = found.unionByName(own.withColumn("customerId", F.col("_id")).drop("_id"))
     address = email_key("email", trim=True).alias("_email")
     filled = F.trim("email") != ""
     owners = people.where(filled).select("customerId", address).join(asked, "customerId", "left_semi").distinct()
@@ -65,8 +71,11 @@ def store_answers(spark: SparkSession, tables: Mapping[str, DataFrame], asked: D
     """
     customers = asked.agg(F.count_distinct("customerId")).first()[0]
     buckets = min(MAX_BUCKETS, -(-customers // CUSTOMERS_A_BUCKET) or 1)
-    # The shuffle deals rows out by the hash that names the buckets, so a task writes few files.
-    records_about(tables, asked).hint("rebalance", buckets, "customerId").write.bucketBy(buckets, "customerId").sortBy(
+    together = -(-buckets // SIZED_PARTITIONS)
+    partitions = -(-buckets // together)
+    buckets = partitions * together
+    # The shuffle deals rows out by the hash that names the buckets, some whole buckets a partition, so a task writes few files.
+    records_about(tables, asked).hint("rebalance", partitions, "customerId").write.bucketBy(buckets, "customerId").sortBy(
         "customerId").saveAsTable(table)
 
 

@@ -43,3 +43,29 @@ def test_a_record_is_the_whole_row_and_one_answer_is_read_alone(spark):
         spark.conf.unset("spark.sql.sources.bucketing.autoBucketedScan.enabled")
     assert "SelectedBucketsCount: 1 out of 5" in plan
     assert spark.table(table).where("customerId = 'C8'").isEmpty()
+
+
+def test_a_customer_with_very_many_rows_is_written_by_several_tasks(spark, monkeypatch):
+    """The people and their rows are made up for this test."""
+    monkeypatch.setattr(R, "CUSTOMERS_A_BUCKET", 1)
+    people = spark.range(2100).selectExpr("'C' || id as customerId", "'p' || id || '@example.org' as email")
+    tables = {
+        "customer_profiles": people,
+        "bronze_events": spark.range(0, 40_000, 1, 8).selectExpr(
+            "'e' || id as eventId", "if(id % 100 = 0, 'C8', 'C7') as customerId", "sha2(string(id), 256) as label"),
+        "json_lines": spark.createDataFrame([], "lineId long, line string"),
+        "crm_customers": spark.createDataFrame([], "id long, email string"),
+        "crm_signups": spark.createDataFrame([], "batchId int, lineNo int, email string"),
+    }
+    table = f"{scratch_database(spark, 'requests')}.answers"
+    # So few rows would be sent to every task, which no large table is.
+    settings = {"spark.sql.adaptive.advisoryPartitionSizeInBytes": "300k", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+    for name, value in settings.items():
+        spark.conf.set(name, value)
+    try:
+        R.store_answers(spark, tables, people, table)
+    finally:
+        for name in settings:
+            spark.conf.unset(name)
+    answer = spark.table(table).where("customerId = 'C7'")
+    assert answer.count() == 39_601 and answer.selectExpr("input_file_name() as f").distinct().count() > 1
