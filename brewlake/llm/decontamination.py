@@ -30,6 +30,8 @@ WHOLE_WORDS, PART_WORDS, PARTS_AT_ONCE = 48, 2 * BLOCK_WORDS, 512
 POWER_STEPS = 3
 #: Words in over a tenth of the documents (and this many) are left out, unless an item would keep fewer than MIN_WORDS.
 COMMON_DOCUMENTS, MIN_WORDS = 1000, 5
+#: Blocks whose words' vectors a task holds at once.
+BLOCKS_AT_ONCE = 1024
 #: Least cosine in the latent space, and least share of the weight of the benchmark passage or its part, of a candidate.
 NEAR, COVERED = 0.4, 0.3
 
@@ -218,6 +220,15 @@ def common_words(one: np.ndarray, other: np.ndarray) -> int:
     return len(one) - row.bit_count()
 
 
+def _sums(latent: np.ndarray, number: np.ndarray, head: np.ndarray) -> np.ndarray:
+    """Summed vectors of each block's words. Few blocks at a time: texts full of known words would need a vector for each word."""
+    sums, edges = np.empty((len(head), latent.shape[1]), latent.dtype), np.append(head, len(number))
+    for at in range(0, len(head), BLOCKS_AT_ONCE):
+        some = head[at:at + BLOCKS_AT_ONCE]
+        sums[at:at + len(some)] = np.add.reduceat(latent[number[some[0]:edges[at + len(some)]]], some - some[0], axis=0)
+    return sums
+
+
 def _leaks(batches: Iterator[pa.RecordBatch], index: _Index, space: _Space, min_overlap: float,
            min_answer: float) -> Iterator[pa.RecordBatch]:
     finder, latent = _Finder(index.vocabulary[space.words]), space.latent.astype(np.float32)
@@ -249,7 +260,7 @@ def _leaks(batches: Iterator[pa.RecordBatch], index: _Index, space: _Space, min_
             row = np.cumsum(needed) - 1
             within = needed[own_block]
             number = number[within]
-            sums = np.add.reduceat(latent[number], np.flatnonzero(np.diff(own_block[within], prepend=-1)), axis=0)
+            sums = _sums(latent, number, np.flatnonzero(np.diff(own_block[within], prepend=-1)))
             heavy = np.flatnonzero(heavy)
             rows: dict[tuple[int, int], tuple] = {}
             for at in range(0, len(heavy), 8192):

@@ -54,18 +54,27 @@ def pack(pieces: DataFrame, max_tokens: int, max_documents: int | None = None, m
     product with the piece. A piece beyond a capacity by itself gets its own sequence.
 
     Pieces are packed in groups of about ``GROUP_PIECES``, so no task grows with the corpus; those that carry
-    ``ids`` in groups of at most about ``GROUP_TOKENS`` tokens.
+    ``ids`` in groups of at most about ``GROUP_TOKENS`` tokens. The ids never leave Spark for Python here. Pieces with
+    ids are computed twice, to count them and to pack them, as a stored copy takes more room than the documents.
     """
-    pieces = pieces.checkpoint()
+    with_ids = "ids" in pieces.columns
+    if not with_ids:
+        pieces = pieces.checkpoint()
     number, tokens = pieces.agg(F.count(F.lit(1)), F.coalesce(F.sum("length"), F.lit(0))).first()
-    groups = max(1, round(number / GROUP_PIECES), -(-tokens // GROUP_TOKENS) if "ids" in pieces.columns else 0)
+    groups = max(1, round(number / GROUP_PIECES), -(-tokens // GROUP_TOKENS) if with_ids else 0)
     capacity = np.array([max_tokens, max_documents or max_tokens, max_attention or max_tokens ** 2], float)
-    names = pieces.columns
     dealt = pieces.withColumn("_group", F.pmod(F.xxhash64("doc_id", "piece", "start", "ids_crc32"), F.lit(groups)).cast("int"))
-    return dealt.repartition(groups, "_group").sortWithinPartitions("_group", F.desc("length")).mapInArrow(
-        lambda batches: _packed(batches, names, capacity, rule, np.array(weights)),
-        pieces.selectExpr("*", "0L as sequence_id", "0L as offset").schema,
-    )
+
+    @F.arrow_udf("sequence_id long, offset long")
+    def place(columns: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
+        return _places(columns, capacity, rule, np.array(weights))
+
+    # With ids, pieces of one length have a fixed order, so a repeated task places them as before. A place depends on the
+    # pieces ahead of it: called not deterministic, the function lets no filter move below it.
+    ties = ["doc_id", "piece", "start", "ids_crc32"] if with_ids else []
+    ordered = dealt.repartition(groups, "_group").sortWithinPartitions("_group", F.desc("length"), *ties)
+    placed = ordered.withColumn("_place", place.asNondeterministic()("_group", "length"))
+    return placed.select(*pieces.columns, "_place.sequence_id", "_place.offset")
 
 
 def training_sequences(packed: DataFrame) -> DataFrame:
@@ -89,15 +98,15 @@ class _WordIds:
         self._clear()
 
     def _clear(self) -> None:
-        self.hashes, self.number = np.zeros(0, np.uint64), np.zeros(0, np.int64)
+        self.hashes, self.number = np.zeros(0, np.uint64), np.zeros(0, np.int32)
         self.ids, self.begin = np.zeros(0, np.uint32), np.zeros(1, np.int64)
 
     def numbers(self, hashes: np.ndarray, data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-        """Number of each distinct word, given by its hash and its range in ``data``."""
+        """Number of each distinct word, given by its hash, in ascending order, and its range in ``data``."""
         if len(self.hashes) > KNOWN_WORDS:
             self._clear()
-        at = np.minimum(np.searchsorted(self.hashes, hashes), max(0, len(self.hashes) - 1))
-        new = np.flatnonzero(self.hashes[at] != hashes) if len(self.hashes) else np.arange(len(hashes))
+        at = np.searchsorted(self.hashes, hashes)
+        new = np.flatnonzero(self.hashes[np.minimum(at, len(self.hashes) - 1)] != hashes) if len(self.hashes) else np.arange(len(hashes))
         if len(new):
             size = ends[new] - starts[new]
             edges = np.append(0, np.cumsum(size))
@@ -107,9 +116,8 @@ class _WordIds:
             first = len(self.begin) - 1
             self.begin = np.append(self.begin, self.begin[-1] + np.cumsum(sizes))
             self.ids = np.append(self.ids, ids)
-            hashes_now = np.append(self.hashes, hashes[new])
-            order = np.argsort(hashes_now, kind="stable")
-            self.hashes, self.number = hashes_now[order], np.append(self.number, np.arange(first, first + len(new)))[order]
+            self.hashes = np.insert(self.hashes, at[new], hashes[new])
+            self.number = np.insert(self.number, at[new], np.arange(first, first + len(new)))
         return self.number[np.searchsorted(self.hashes, hashes)]
 
     def _coded(self, words: list[str], marked: bool) -> tuple[np.ndarray, np.ndarray]:
@@ -164,13 +172,12 @@ def _pieces(batches: Iterator[pa.RecordBatch], tokenizer_file: str, max_tokens:
             yield pa.RecordBatch.from_arrays(columns, names=names)
 
 
-def _packed(batches: Iterator[pa.RecordBatch], names: list[str], capacity: np.ndarray, rule: str,
-            weights: np.ndarray) -> Iterator[pa.RecordBatch]:
-    for group in sorted_groups(batches, "_group"):
+def _places(columns: Iterator[tuple[pa.Array, pa.Array]], capacity: np.ndarray, rule: str, weights: np.ndarray) -> Iterator[pa.Array]:
+    """Sequence and offset of each piece, from the groups and lengths of pieces; all else of a piece stays with Spark."""
+    for group in sorted_groups((pa.RecordBatch.from_arrays([*c], names=["_group", "length"]) for c in columns), "_group"):
         sequence, offset = _best_fit(group.column("length").to_numpy(), capacity, rule, weights)
         name = sequence + (group.column("_group")[0].as_py() << 32)
-        out = group.select(names).append_column("sequence_id", pa.array(name)).append_column("offset", pa.array(offset))
-        yield from out.combine_chunks().to_batches()
+        yield pa.StructArray.from_arrays([pa.array(name), pa.array(offset)], names=["sequence_id", "offset"])
 
 
 def _best_fit(lengths: np.ndarray, capacity: np.ndarray, rule: str, weights: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

@@ -1,7 +1,11 @@
 from __future__ import annotations
 
 import random
+import tracemalloc
 
+import numpy as np
+
+from brewlake.llm import decontamination
 from brewlake.llm.decontamination import benchmark_leaks, drop_leaking
 
 
@@ -59,3 +63,15 @@ def test_empty_tables(spark, documents):
     some = spark.createDataFrame([(1, "a b c d e")], "item_id long, text string")
     assert benchmark_leaks(documents(["a b c d e"]), none).collect() == []
     assert benchmark_leaks(documents([]), some).collect() == []
+
+
+def test_texts_full_of_known_words_take_little_memory():
+    rng = np.random.default_rng(3)
+    latent, number = rng.normal(size=(500, 256)).astype(np.float32), rng.integers(0, 500, 100_000)
+    head = np.flatnonzero(np.append(True, rng.random(len(number) - 1) < 0.1))
+    want = np.add.reduceat(latent[number], head, axis=0)
+    tracemalloc.start()
+    got = decontamination._sums(latent, number, head)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert (got == want).all() and peak < want.nbytes + latent[number].nbytes / 3

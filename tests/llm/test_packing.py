@@ -2,6 +2,7 @@ from __future__ import annotations
 
 import os
 import random
+import re
 import struct
 import zlib
 from collections import defaultdict
@@ -48,5 +49,21 @@ def test_every_capacity_holds(spark, rule):
     assert all(sum(b) <= 100 and len(b) <= 3 and sum(x * x for x in b) <= 8100 for b in bins.values())
 
 
+def test_token_ids_stay_out_of_python_while_packing(spark):
+    rows = [(i, 0, 0, 1 + i * 37 % 90, i, [i] * (1 + i * 37 % 90)) for i in range(400)]
+    pieces = spark.createDataFrame(rows, "doc_id long, piece int, start long, length long, ids_crc32 long, ids array<int>")
+    packed = pack(pieces, 100)
+    plan = packed._jdf.queryExecution().executedPlan().toString()
+    assert "MapInArrow" not in plan and re.search(r"ArrowEvalPython \[place\(_group#\d+, length#\d+L\)", plan)
+    places = {r.doc_id: (r.sequence_id, r.offset, r.ids) for r in packed.collect()}
+    assert {i: x[2] for i, x in places.items()} == {r[0]: r[5] for r in rows}
+    taken = defaultdict(list)
+    for r in packed.where("doc_id % 2 = 0 and length > 9").collect():  # a later filter must not move any piece
+        taken[r.sequence_id] += range(r.offset, r.offset + r.length)
+    for sequence, offset, ids in places.values():
+        taken[sequence] += [] if ids[0] % 2 == 0 and len(ids) > 9 else range(offset, offset + len(ids))
+    assert all(sorted(x) == list(range(len(x))) for x in taken.values())
+
+
 def test_no_documents(documents, tokenizer_file):
     assert pack(token_pieces(documents([]), tokenizer_file, 64), 64).collect() == []
